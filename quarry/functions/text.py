@@ -25,11 +25,15 @@ def words(c) -> Column:
 
 
 def drop_last(arr, n: int) -> Column:
-    """The array without its last ``n`` elements (empty when it has <= n)."""
+    """The array without its last ``n`` elements (empty when it has <= n).
+
+    ``arr`` should be a column reference, not a costly expression: it is
+    used twice.
+    """
     arr = _col(arr)
     if n <= 0:
         return arr
-    return F.filter(arr, lambda x, i: i < F.size(arr) - F.lit(n))
+    return F.slice(arr, 1, F.greatest(F.size(arr) - F.lit(n), F.lit(0)))
 
 
 def first_letters(arr) -> Column:

@@ -141,11 +141,12 @@ def association_rules(itemsets: DataFrame, total: int, max_items: int = 20) -> D
     conviction = a*(N-b)/N/(a-ab+1).
     """
     sets = itemsets.where((F.col("size") >= 2) & (F.col("size") <= max_items))
-    masks = F.sequence(F.lit(1), F.shiftleft(F.lit(1), F.col("size")) - 2)
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("int") - 2)
     splits = sets.select(F.col("items"), F.col("n").alias("ab"), F.explode(masks).alias("_m"))
 
     def side(bit: int) -> Column:
-        return F.filter(F.col("items"), lambda x, i: F.shiftright(F.col("_m"), i).bitwiseAND(1) == bit)
+        return F.filter(F.col("items"), lambda x, i: (
+            F.col("_m").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0) == F.lit(bit == 1))
 
     splits = splits.select(side(1).alias("antecedent"), side(0).alias("consequent"), "ab")
     counts = itemsets.select(F.col("items"), F.col("n"))

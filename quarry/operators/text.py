@@ -17,8 +17,9 @@ def line_initials(lines: DataFrame, value_col: str = "value", skip_last: int = 5
     Only first letters are exploded, never whole words.
     """
     keep = keep or []
-    initials = first_letters(drop_last(words(normalize_text(F.col(value_col))), skip_last))
-    return lines.select(*keep, F.explode(initials).alias("letter"))
+    split = lines.select(*keep, words(normalize_text(F.col(value_col))).alias("_words"))
+    initials = first_letters(drop_last(F.col("_words"), skip_last))
+    return split.select(*keep, F.explode(initials).alias("letter"))
 
 
 def initial_letter_counts(lines: DataFrame, value_col: str = "value", skip_last: int = 5,

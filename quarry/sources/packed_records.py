@@ -16,7 +16,7 @@ def read_packed_records(lines: DataFrame, names: tuple[str, ...] = ("roll", "sub
     others are dropped. Records are numbered from 1 in line order and their
     fields are trimmed. Null lines give nothing.
     """
-    pieces = F.filter(F.transform(F.split(F.col(value_col), record_sep, -1), F.trim),
+    pieces = F.filter(F.transform(F.split(F.col(value_col), record_sep, -1), lambda x: F.trim(x)),
                       lambda p: p != "")
     records = F.filter(pieces, lambda p: F.size(F.split(p, field_sep, -1)) == len(names))
     exploded = lines.select(id_col, F.posexplode(records).alias("_pos", "_rec"))
@@ -36,7 +36,7 @@ def explode_fields(lines: DataFrame, seps: str = ";,", value_col: str = "value",
     kept tokens of their line.
     """
     pattern = "[" + "".join("\\" + s for s in seps) + "]"
-    tokens = F.filter(F.transform(F.split(F.col(value_col), pattern, -1), F.trim),
+    tokens = F.filter(F.transform(F.split(F.col(value_col), pattern, -1), lambda x: F.trim(x)),
                       lambda t: t != "")
     return (lines.select(id_col, F.posexplode(tokens).alias("_pos", "token"))
             .select(id_col, (F.col("_pos") + 1).cast("int").alias("token_no"), "token"))

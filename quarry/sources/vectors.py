@@ -25,7 +25,7 @@ def parse_vectors(lines: DataFrame, sizes: dict[str, int] | None = None,
     v = F.trim(F.col(value_col))
     enclosed = v.rlike(r"^\(.*\)\z") | v.rlike(r"^\[.*\]\z")
     inner = F.when(enclosed, v.substr(F.lit(2), F.char_length(v) - 2)).otherwise(v)
-    fields = F.transform(F.split(inner, ",", -1), F.trim)
+    fields = F.transform(F.split(inner, ",", -1), lambda x: F.trim(x))
     values = F.transform(fields, lambda f: F.when(f.rlike(_NUMBER), f.try_cast("double")))
     expected = None
     for name, n in sizes.items():
