@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import with_running_total
+from quarry.operators.ordering import range_partition, running_total_of
 
 
 def equal_width_bins(df: DataFrame, col: str, bins: int, out: str | None = None) -> DataFrame:
@@ -29,39 +29,63 @@ def equal_width_bins(df: DataFrame, col: str, bins: int, out: str | None = None)
             .drop("_lo", "_hi"))
 
 
-def equal_frequency_cuts(df: DataFrame, col: str, bins: int) -> list:
-    """Lower bounds of bins 1..bins-1 for near-equal bins that keep ties together.
+def equal_frequency_cuts(df: DataFrame, cols: list[str], bins: int) -> dict[str, list]:
+    """Cut values (lower bounds of bins 1..bins-1) per numeric column.
 
-    Distinct values are taken in ascending order with their row counts. With
-    R rows and B bins left, a bin aims at R / B rows: it always takes its
-    next value, then keeps taking values while that brings its size at least
-    as close to the aim (ties take the value). With a = rows below value v
-    and b = rows through v, a bin starting after C0 rows takes v exactly when
-    ``B * (a + b) <= 2 * (B * C0 + R)``, a test that grows with v, so each cut
-    is one aggregate over the (value, count) table. Only the cut values -
-    at most ``bins - 1`` numbers - reach the driver.
+    Near-equal bins that keep ties together: distinct values are taken in
+    ascending order with their row counts. With R rows and B bins left, a
+    bin aims at R / B rows; it always takes its next value, then keeps
+    taking values while that brings its size at least as close to the aim
+    (ties take the value). With a = rows below value v and b = rows through
+    v, a bin that starts after C0 rows takes v exactly when
+    ``B * (a + b) <= 2 * (B * C0 + R)``; the left side grows with v, so each
+    cut is the least value past the bin's first one that fails the test.
+
+    All columns are handled together: one running total over the
+    (column, value) counts, then one small aggregate per cut. Only the cut
+    values - at most ``bins - 1`` per column - reach the driver.
     """
-    values = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_c")))
-    cum = with_running_total(values, [col], "_c", "_a", "_b")
-    total = cum.agg(F.max("_b")).first()[0] or 0
-    cuts = []
-    start_rows = 0
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols
+    ])).alias("_cell")).select("_cell.*").where(F.col("_v").isNotNull())
+    values = cells.groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = range_partition(values, ["_col", "_v"], None, keep="persist")
+    cum = running_total_of(ranged, ["_col", "_v"], "_c", "_ga", "_gb")
+    # one row per column: its rows before the first value
+    bases = cum.groupBy("_col").agg(F.min("_ga").alias("_base"))
+    cum = cum.join(F.broadcast(bases), "_col").select(
+        "_col", "_v", (F.col("_ga") - F.col("_base")).alias("_a"),
+        (F.col("_gb") - F.col("_base")).alias("_b")).persist()
+    try:
+        return _search_cuts(df.sparkSession, cum, cols, bins)
+    finally:
+        cum.unpersist()
+        ranged.unpersist()
+
+
+def _search_cuts(spark, cum: DataFrame, cols: list[str], bins: int) -> dict[str, list]:
+    state = {r["_col"]: {"total": r["_n"], "start": 0, "open": True}
+             for r in cum.groupBy("_col").agg(F.max("_b").alias("_n")).collect()}
+    cuts: dict[str, list] = {c: [] for c in cols}
     for left in range(bins, 1, -1):
-        remaining = total - start_rows
-        if remaining <= 0:
-            break
-        # the bin's first value is always taken: the cut lies beyond it
-        first_value = cum.where(F.col("_a") >= F.lit(start_rows)).agg(F.min(col)).first()[0]
-        if first_value is None:
+        live = [(c, st["start"], st["total"] - st["start"]) for c, st in state.items()
+                if st["open"] and st["total"] - st["start"] > 0]
+        if not live:
             break
-        grows_past_aim = ((F.lit(left) * (F.col("_a") + F.col("_b")))
-                          > F.lit(2 * (left * start_rows + remaining)))
-        row = (cum.where(grows_past_aim & (F.col(col) > F.lit(first_value)))
-               .agg(F.min_by(F.struct(col, "_a"), F.col(col)).alias("m")).first()["m"])
-        if row is None:
-            break
-        cuts.append(row[0])
-        start_rows = row[1]
+        params = spark.createDataFrame(live, "_col string, _c0 long, _rest long")
+        past_aim = (F.lit(left) * (F.col("_a") + F.col("_b"))
+                    > F.lit(2) * (F.lit(left) * F.col("_c0") + F.col("_rest")))
+        found = (cum.join(F.broadcast(params), "_col")
+                 .where((F.col("_a") > F.col("_c0")) & past_aim)
+                 .groupBy("_col").agg(F.min_by(F.struct("_v", "_a"), F.col("_v")).alias("_m"))
+                 .collect())
+        hit = {r["_col"]: r["_m"] for r in found}
+        for c, _, _ in live:
+            if c in hit:
+                cuts[c].append(hit[c]["_v"])
+                state[c]["start"] = hit[c]["_a"]
+            else:
+                state[c]["open"] = False
     return cuts
 
 
@@ -74,11 +98,12 @@ def bins_from_cuts(col: str, cuts: list, out: str):
     return F.when(x.isNotNull(), expr.cast("int")).alias(out)
 
 
-def equal_frequency_bins(df: DataFrame, col: str, bins: int, out: str | None = None) -> DataFrame:
-    """Add ``<col>_bin``: near-equal-frequency bins that never split ties."""
-    out = out or f"{col}_bin"
-    cuts = equal_frequency_cuts(df, col, bins)
-    return df.withColumn(out, bins_from_cuts(col, cuts, out))
+def equal_frequency_bins(df: DataFrame, cols, bins: int) -> DataFrame:
+    """Add ``<col>_bin`` for each column: near-equal-frequency bins that
+    never split equal values (see ``equal_frequency_cuts``)."""
+    cols = [cols] if isinstance(cols, str) else list(cols)
+    cuts = equal_frequency_cuts(df, cols, bins)
+    return df.withColumns({f"{c}_bin": bins_from_cuts(c, cuts[c], f"{c}_bin") for c in cols})
 
 
 def index_categories(df: DataFrame, cols: list[str], normalize=None) -> DataFrame:

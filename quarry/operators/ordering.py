@@ -16,12 +16,23 @@ from pyspark.sql import functions as F
 from quarry.session import shared_dir
 
 
-def _ranged(df: DataFrame, order_cols: list, partitions: int | None) -> DataFrame:
+def range_partition(df: DataFrame, order_cols: list, partitions: int | None,
+            keep: str = "checkpoint") -> DataFrame:
+    """Range-partition and tag rows with their partition number.
+
+    ``keep="checkpoint"`` saves the result in the shared folder (for frames
+    handed back to callers); ``keep="persist"`` caches it, for callers that
+    consume it fully and then release it with ``unpersist``. A lost cached
+    block is recomputed through the same physical plan, so its range bounds
+    and partition numbers do not change.
+    """
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols)
               .withColumn("_part", F.spark_partition_id()))
+    if keep == "persist":
+        return ranged.persist()
+    shared_dir(spark)
     return ranged.checkpoint(eager=True)
 
 
@@ -39,7 +50,7 @@ def with_position(df: DataFrame, order_cols: list, name: str = "pos",
     ``order_cols`` should make the order total (end with a unique key);
     ties are otherwise numbered in an arbitrary order.
     """
-    ranged = _ranged(df, order_cols, partitions)
+    ranged = range_partition(df, order_cols, partitions)
     offsets = _offsets(ranged, F.lit(1))
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     out = ranged.join(F.broadcast(offsets), "_part")
@@ -53,7 +64,12 @@ def with_running_total(df: DataFrame, order_cols: list, weight: str,
 
     Rows must be unique in ``order_cols``.
     """
-    ranged = _ranged(df, order_cols, partitions)
+    return running_total_of(range_partition(df, order_cols, partitions), order_cols, weight, before, through)
+
+
+def running_total_of(ranged: DataFrame, order_cols: list, weight: str,
+                     before: str = "total_before", through: str = "total_through") -> DataFrame:
+    """Running totals over rows already range-partitioned by ``range_partition``."""
     offsets = _offsets(ranged, F.col(weight))
     frame = (Window.partitionBy("_part").orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -236,9 +236,7 @@ def equal_width_bins(spark: SparkSession, folder: str) -> DataFrame:
 def binned_calls(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
     """Distinct calls with equal-frequency bins (3) of age and balance."""
     calls = distinct_calls(_calls(spark, folder), sorted(set(["age", "balance"] + cols)))
-    calls = checkpointed(calls)
-    calls = freq_bins(calls, "age", 3)
-    return freq_bins(calls, "balance", 3)
+    return freq_bins(checkpointed(calls), ["age", "balance"], 3)
 
 
 def equal_frequency_bins(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.evaluation import with_columns_once
 from quarry.functions.parsing import split_outside_quotes, strip_enclosing
 from quarry.operators.joins import join_small
 
@@ -82,7 +83,7 @@ def arff_cells(lines: DataFrame, file_col: str = "file_id", line_col: str = "lin
     data = data.where(F.col(line_col) > F.col("_data_at"))
     fields = F.transform(split_outside_quotes(F.col("_t"), ",", "'", escape=True),
                          lambda x: strip_enclosing(F.trim(x), "'"))
-    data = data.withColumn("_fields", fields).where(F.size("_fields") == F.size("_attrs"))
+    data = with_columns_once(data, {"_fields": fields}).where(F.size("_fields") == F.size("_attrs"))
     cells = data.select(file_col, line_col, "_attrs",
                         F.posexplode("_fields").alias("_pos", "_v"))
     attr = F.get(F.col("_attrs"), F.col("_pos"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.evaluation import with_columns_once
 from quarry.functions.parsing import (
     drop_trailing_cr, empty_to_null, is_blank, is_strict_int, split_outside_quotes,
     strict_int, strip_enclosing,
@@ -43,7 +44,7 @@ def classify_call_lines(lines: DataFrame, value_col: str = "value") -> DataFrame
     """
     v = drop_trailing_cr(F.col(value_col))
     fields = F.transform(split_outside_quotes(v, ";"), _clean_field)
-    with_fields = lines.withColumn("_line", v).withColumn("fields", fields)
+    with_fields = with_columns_once(lines, {"_line": v, "fields": fields})
     f = F.col("fields")
     ints_ok = F.lit(True)
     for pos, (_, typ) in enumerate(CALL_FIELDS):
@@ -82,7 +83,7 @@ def read_delimited(lines: DataFrame, names: list[tuple[str, str]] | None = None,
     v = drop_trailing_cr(F.col(value_col))
     parts = F.transform(F.split(v, _regex_quote(sep), -1),
                         lambda p: empty_to_null(F.btrim(F.regexp_replace(p, '"', ""), F.lit(" "))))
-    df = lines.withColumn("_line", v).withColumn("_parts", parts)
+    df = with_columns_once(lines, {"_line": v, "_parts": parts})
     cond = ~is_blank(F.col("_line"))
     if header_marker is not None:
         cond = cond & ~F.coalesce(F.get(F.col("_parts"), 0) == header_marker, F.lit(False))

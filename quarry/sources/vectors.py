@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.evaluation import with_columns_once
+
 # Sizes of the vector sets held in the point lines.
 VECTOR_SIZES = {"five": 5, "seven": 7}
 
@@ -33,9 +35,9 @@ def parse_vectors(lines: DataFrame, sizes: dict[str, int] | None = None,
         expected = F.when(cond, F.lit(n)) if expected is None else expected.when(cond, F.lit(n))
     finite = F.forall(F.col("_values"),
                       lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    valid = (v.isNotNull() & (v != "") & ~inner.rlike(r"[\[\]()]")
+    valid = (v.isNotNull() & (v != "") & ~F.col("_inner").rlike(r"[\[\]()]")
              & (F.size(F.col("_values")) == expected) & finite)
-    return (lines.withColumn("_values", values)
+    return (with_columns_once(lines, {"_values": values, "_inner": inner})
             .withColumn("valid", F.coalesce(valid, F.lit(False)))
             .withColumn("features", F.when(F.col("valid"), F.col("_values")))
-            .drop("_values"))
+            .drop("_values", "_inner"))
