@@ -13,13 +13,13 @@ from quarry.functions.parsing import (
     strip_enclosing,
     empty_to_null,
 )
-from quarry.functions.text import normalize_text, words, drop_last, first_letters
+from quarry.functions.text import normalize_text, words, drop_last, first_letters, word_initials
 from quarry.functions.records import grade_points, roll_year2, roll_campus, roll_serial, century_year
 from quarry.functions.formatting import trimmed_decimal_text, whole_number_text, vector_text
 
 __all__ = [
     "drop_trailing_cr", "is_blank", "split_outside_quotes", "strict_int", "is_strict_int",
     "strip_enclosing", "empty_to_null", "normalize_text", "words", "drop_last",
-    "first_letters", "grade_points", "roll_year2", "roll_campus", "roll_serial",
+    "first_letters", "word_initials", "grade_points", "roll_year2", "roll_campus", "roll_serial",
     "century_year", "trimmed_decimal_text", "whole_number_text", "vector_text",
 ]

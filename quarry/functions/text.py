@@ -36,6 +36,16 @@ def drop_last(arr, n: int) -> Column:
     return F.slice(arr, 1, F.greatest(F.size(arr) - F.lit(n), F.lit(0)))
 
 
+def word_initials(normalized) -> Column:
+    """First character of every word of normalised text, in word order.
+
+    For text holding only a-z and spaces a word starts at a letter that
+    follows the start or a space, so this equals ``first_letters(words(x))``
+    without building the word strings.
+    """
+    return F.regexp_extract_all(_col(normalized), F.lit(r"(?:^| )([a-z])"), 1)
+
+
 def first_letters(arr) -> Column:
     """The first character of every element of a string array."""
     return F.transform(_col(arr), lambda w: F.substring(w, 1, 1))

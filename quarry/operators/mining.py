@@ -21,10 +21,22 @@ RULE_COLUMNS = ["antecedent", "consequent", "a", "b", "ab", "confidence", "lift"
                 "leverage", "conviction"]
 
 
+def weighted(baskets: DataFrame, *cols) -> DataFrame:
+    """Identical baskets collapsed to one row with their count ``_w``.
+
+    Baskets draw on a few small-domain columns, so they repeat heavily: the
+    candidate itemsets of a basket are exploded once per distinct basket
+    rather than once per row, and the collapse itself is a partial
+    aggregation inside each task before its shuffle.
+    """
+    return baskets.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+
+
 def item_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
     """Number of baskets holding each item: ``item, n``."""
-    return (baskets.select(F.explode(F.array_distinct(items_col)).alias("item"))
-            .groupBy("item").agg(F.count(F.lit(1)).alias("n")))
+    w = weighted(baskets, items_col)
+    return (w.select(F.explode(F.array_distinct(items_col)).alias("item"), "_w")
+            .groupBy("item").agg(F.sum("_w").cast("long").alias("n")))
 
 
 def _pairs(items: Column) -> Column:
@@ -40,9 +52,10 @@ def item_pair_counts(baskets: DataFrame, items_col: str = "items") -> DataFrame:
     Items keep basket (column) order, so ``item_a`` comes from the earlier
     column. Pairs are generated inside each basket; no self-join.
     """
-    return (baskets.select(F.explode(_pairs(F.col(items_col))).alias("p"))
+    w = weighted(baskets, items_col)
+    return (w.select(F.explode(_pairs(F.col(items_col))).alias("p"), "_w")
             .groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(F.sum("_w").cast("long").alias("n")))
 
 
 def run_shapes(columns: int) -> list[tuple[int, int, int]]:
@@ -68,10 +81,11 @@ def item_run_counts(cells: DataFrame, cells_col: str = "cells", columns: int = 9
     For columns i < j < k a basket holds the itemset of its item in column i
     and its items in columns j..k when all those cells are present.
     """
-    runs = cells.select(F.explode(_run_itemsets(F.col(cells_col), columns)).alias("r"))
+    w = weighted(cells, cells_col)
+    runs = w.select(F.explode(_run_itemsets(F.col(cells_col), columns)).alias("r"), "_w")
     return (runs.groupBy(F.col("r.i").cast("int").alias("i"), F.col("r.j").cast("int").alias("j"),
                          F.col("r.k").cast("int").alias("k"), F.col("r.items").alias("items"))
-            .agg(F.count(F.lit(1)).alias("n")))
+            .agg(F.sum("_w").cast("long").alias("n")))
 
 
 def candidate_itemsets(cells: Column, columns: int) -> Column:
@@ -93,9 +107,9 @@ def chunk_pruned_counts(cells: DataFrame, min_count: int, chunk: Column, chunks:
     counts, a lower bound on the true support, exact when it survives in
     every chunk.
     """
-    cands = cells.select(chunk.alias("_chunk"),
-                         F.explode(candidate_itemsets(F.col(cells_col), columns)).alias("items"))
-    local = cands.groupBy("_chunk", "items").agg(F.count(F.lit(1)).alias("_n"))
+    w = weighted(cells.select(chunk.alias("_chunk"), cells_col), "_chunk", cells_col)
+    cands = w.select("_chunk", F.explode(candidate_itemsets(F.col(cells_col), columns)).alias("items"), "_w")
+    local = cands.groupBy("_chunk", "items").agg(F.sum("_w").alias("_n"))
     kept = local.where(F.col("_n") * F.lit(chunks) > F.lit(min_count))
     return kept.groupBy("items").agg(F.sum("_n").cast("long").alias("n_lower")) \
         .withColumn("size", F.size("items").cast("int")).select("items", "size", "n_lower")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import drop_last, first_letters, normalize_text, words
+from quarry.functions.text import drop_last, normalize_text, word_initials
 
 
 def line_initials(lines: DataFrame, value_col: str = "value", skip_last: int = 5,
@@ -17,9 +17,8 @@ def line_initials(lines: DataFrame, value_col: str = "value", skip_last: int = 5
     Only first letters are exploded, never whole words.
     """
     keep = keep or []
-    split = lines.select(*keep, words(normalize_text(F.col(value_col))).alias("_words"))
-    initials = first_letters(drop_last(F.col("_words"), skip_last))
-    return split.select(*keep, F.explode(initials).alias("letter"))
+    split = lines.select(*keep, word_initials(normalize_text(F.col(value_col))).alias("_initials"))
+    return split.select(*keep, F.explode(drop_last(F.col("_initials"), skip_last)).alias("letter"))
 
 
 def initial_letter_counts(lines: DataFrame, value_col: str = "value", skip_last: int = 5,

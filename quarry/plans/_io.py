@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import read_table, run_dir
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+def table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, name, spread)
 
 
 def output(spark: SparkSession, job: str, out: str | None) -> str:

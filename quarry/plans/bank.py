@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import trimmed_decimal_text
 from quarry.operators.joins import join_small
-from quarry.operators.stats import group_summary, relative_frequency
+from quarry.operators.ordering import with_position
+from quarry.operators.stats import counts_with_marginals, group_summary, relative_frequency
 from quarry.plans._io import output, table
 from quarry.session import checkpointed, run_dir
 from quarry.sources.bank import CALL_FIELDS, classify_call_lines, read_delimited, typed_calls
@@ -58,14 +59,14 @@ def ingest_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bank_lines_incremental_load(spark: SparkSession, folder: str, state: str | None = None,
-                                files_per_batch: int = 8) -> DataFrame:
+                                files_per_batch: int = 16) -> DataFrame:
     """Load call files in batches, resumable after a stop or crash.
 
     ``state`` is the loader's durable folder; a new run on the same folder
     loads only the files not yet committed. Returns the target table.
     """
     loader = IncrementalCallLoader(spark, state or run_dir(spark, "bank_lines_incremental_load"))
-    loader.run(_lines(spark, folder), files_per_batch)
+    loader.run(table(spark, folder, LINES, spread=False), files_per_batch)
     return loader.target()
 
 
@@ -116,6 +117,19 @@ def job_share_within_age_report(spark: SparkSession, folder: str, out: str | Non
     return res
 
 
+def age_job_counts_with_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls per (age, job) plus one total row per age, totals first.
+
+    One grouping-sets aggregation gives both levels; rows are numbered in
+    numeric age order with the age's total first, then jobs, by a global
+    position (range partitioning, no single-partition sort).
+    """
+    calls = valid_calls(spark, folder).where(F.col("age").isNotNull() & F.col("job").isNotNull())
+    counts = counts_with_marginals(calls.select("age", "job"), "age", "job")
+    ranked = with_position(counts, ["age", F.desc("is_total"), "job"], "pos")
+    return ranked.select("pos", "age", "job", "is_total", "n")
+
+
 def bank_file_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, valid, rejected, blank, header, repeated, first arrival.
 

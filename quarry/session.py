@@ -67,9 +67,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str):
-    """Read one Parquet table of an input folder."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True):
+    """Read one Parquet table of an input folder.
+
+    With ``spread`` a table that arrives in fewer splits than the cluster
+    has task slots (a small single file, say) is spread round-robin over
+    the default parallelism, so per-row parsing uses every core. Large
+    tables already have more splits than slots and are left as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def checkpointed(df):

@@ -109,7 +109,14 @@ class IncrementalCallLoader:
         run = f"{self.state}/staging/{uuid.uuid4().hex}"
         keys = {n: file_key(n) for n in names}
         mapping = self.spark.createDataFrame(list(keys.items()), "file_name string, _file_key string")
-        batch = lines.join(F.broadcast(mapping), "file_name")
+        # each task takes the lines of one file (or one slice of a large
+        # file), so a file's rows land in a few output files; the salt
+        # spreads the batch over the cluster even when one file dominates
+        slots = self.spark.sparkContext.defaultParallelism
+        salt = max(1, slots // len(names))
+        batch = (lines.join(F.broadcast(mapping), "file_name")
+                 .repartition(max(slots, len(names)), "_file_key",
+                              F.pmod(F.xxhash64("line_id"), F.lit(salt))))
         cls = classify_call_lines(batch).where(F.col("status").isin("valid", "rejected"))
         staged = cls.select(
             "_file_key", "status", "line_id", "file_name",
