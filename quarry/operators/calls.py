@@ -22,19 +22,22 @@ def distinct_calls(calls: DataFrame, cols: list[str] | None = None,
                    id_col: str = "call_id") -> DataFrame:
     """One row per call id, keeping only ``cols`` (all columns by default).
 
-    Repeated deliveries are exact copies, so any copy represents the call.
-    Projecting first means the shuffle on the id carries only needed columns;
-    the aggregation is partial per task before the shuffle.
+    Repeated deliveries of a call are exact copies of the whole row, so the
+    distinct projected rows are exactly one row per id. Projecting first
+    keeps the shuffle narrow, and ``distinct`` is a hash aggregation with
+    map-side combining (no per-column ``first`` buffers, which would force a
+    sort-based aggregate for string columns).
     """
     if cols is not None:
         calls = calls.select(id_col, *[c for c in cols if c != id_col])
-    return calls.dropDuplicates([id_col])
+    return calls.distinct()
 
 
 def dedup_with_copies(calls: DataFrame, id_col: str = "call_id",
                       count_col: str = "n_copies") -> DataFrame:
-    """One row per id with its columns unchanged and the number of copies."""
-    others = [c for c in calls.columns if c != id_col]
-    agg = calls.groupBy(id_col).agg(F.first(F.struct(*others)).alias("_row"),
-                                    F.count(F.lit(1)).alias(count_col))
-    return agg.select(id_col, "_row.*", count_col)
+    """One row per id with its columns unchanged and the number of copies.
+
+    Copies are whole-row duplicates, so grouping on every column gives one
+    group per id; the count is combined inside each task before the shuffle.
+    """
+    return calls.groupBy(*calls.columns).agg(F.count(F.lit(1)).alias(count_col))

@@ -54,11 +54,13 @@ def running_extreme_summary(df: DataFrame, key: str, value: str, order_by: str,
     window, and the extremes of all earlier chunks of the key come from a
     small per-chunk summary.
     """
-    bounds = df.agg(F.min(order_by).alias("_lo"), F.max(order_by).alias("_hi"))
-    width = ((F.col("_hi") - F.col("_lo")) / F.lit(chunks)).cast("double")
-    chunk = F.when(width > 0, F.least(F.floor((F.col(order_by) - F.col("_lo")) / width),
-                                      F.lit(chunks - 1))).otherwise(F.lit(0)).cast("int")
-    rows = df.crossJoin(F.broadcast(bounds)).withColumn("_chunk", chunk).drop("_lo", "_hi")
+    lo, hi = df.agg(F.min(order_by), F.max(order_by)).first()
+    if lo is None or hi == lo:
+        chunk = F.lit(0)
+    else:
+        width = (float(hi) - float(lo)) / chunks
+        chunk = F.least(F.floor((F.col(order_by) - F.lit(lo)) / F.lit(width)), F.lit(chunks - 1))
+    rows = df.withColumn("_chunk", chunk.cast("int"))
     within = (Window.partitionBy(key, "_chunk").orderBy(order_by)
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = (rows.withColumn("_pmax", F.max(value).over(within))
