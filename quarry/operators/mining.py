@@ -145,7 +145,7 @@ def itemset_level_sizes(itemsets: DataFrame) -> DataFrame:
     return itemsets.groupBy("size").agg(F.count(F.lit(1)).alias("n_itemsets"))
 
 
-def association_rules(itemsets: DataFrame, total: int, max_items: int = 20) -> DataFrame:
+def association_rules(itemsets: DataFrame, total: int) -> DataFrame:
     """Every split of each itemset (2+ items) into two non-empty sides.
 
     Each split is a bit mask 1 .. 2^k - 2 over the sorted items; the counts
@@ -154,13 +154,14 @@ def association_rules(itemsets: DataFrame, total: int, max_items: int = 20) -> D
     lift = ab*N/(a*b), leverage = ab/N - (a/N)(b/N), and
     conviction = a*(N-b)/N/(a-ab+1).
     """
-    sets = itemsets.where((F.col("size") >= 2) & (F.col("size") <= max_items))
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.col("size")).cast("int") - 2)
+    sets = itemsets.where(F.col("size") >= 2)
+    # 64-bit masks: every split of every itemset, with no size cap
+    masks = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.col("size")).cast("long") - 2)
     splits = sets.select(F.col("items"), F.col("n").alias("ab"), F.explode(masks).alias("_m"))
 
     def side(bit: int) -> Column:
         return F.filter(F.col("items"), lambda x, i: (
-            F.col("_m").bitwiseAND(F.pow(F.lit(2), i).cast("int")) != 0) == F.lit(bit == 1))
+            F.col("_m").bitwiseAND(F.pow(F.lit(2), i).cast("long")) != 0) == F.lit(bit == 1))
 
     splits = splits.select(side(1).alias("antecedent"), side(0).alias("consequent"), "ab")
     counts = itemsets.select(F.col("items"), F.col("n"))
