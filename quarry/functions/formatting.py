@@ -39,3 +39,8 @@ def vector_text(cols, brackets: str = "[]") -> Column:
     return F.concat(F.lit(brackets[0]),
                     F.concat_ws(",", *[whole_number_text(c) for c in cols]),
                     F.lit(brackets[1]))
+
+
+def format_report(template: str, *cols) -> Column:
+    """A labelled report line, e.g. ``format_report('Age = %d Balance = %d', 'age', 'b')``."""
+    return F.format_string(template, *[_col(c) for c in cols])

@@ -122,6 +122,20 @@ def index_categories(df: DataFrame, cols: list[str], normalize=None) -> DataFram
     return counts.withColumn("idx", idx.cast("int"))
 
 
+def select_numeric(df: DataFrame, positions: list[int], names: list[str] | None = None) -> DataFrame:
+    """Columns at 0-based ``positions``, cast to double."""
+    cols = [df.columns[p] for p in positions]
+    names = names or cols
+    return df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
+
+
+def assemble_features(df: DataFrame, cols: list[str], out: str = "features",
+                      keep: list[str] | None = None) -> DataFrame:
+    """Pack columns, unscaled, into an ``array<double>`` feature vector."""
+    keep = keep or []
+    return df.select(*keep, F.array(*[F.col(c).cast("double") for c in cols]).alias(out))
+
+
 def tagged_items(cols: list[tuple[str, object]]):
     """An array of 'name=value' items in column order; null cells give no item.
 

@@ -74,3 +74,36 @@ def group_first(records: DataFrame, keys: list[str], value, order_by: list[str],
     return (records.where(value.isNotNull()).groupBy(*keys)
             .agg(F.min(s).alias("_m"))
             .select(*keys, F.col("_m._v").alias(out), *[F.col(f"_m.{c}").alias(c) for c in order_by]))
+
+
+def count_by_id_code(records: DataFrame, id_col: str = "roll", pos: int = 3,
+                     out: str = "campus") -> DataFrame:
+    """Records and distinct ids per id character at ``pos`` (null when shorter)."""
+    code = F.when(F.char_length(id_col) >= pos, F.substring(id_col, pos, 1))
+    return records.groupBy(code.alias(out)).agg(F.count(F.lit(1)).alias("n_records"),
+                                                F.count_distinct(id_col).alias("n_students"))
+
+
+def failure_counts(records: DataFrame, id_col: str = "roll", subject: str = "subject",
+                   grade: str = "grade", fail: str = "F", pos: int = 3) -> DataFrame:
+    """Records whose grade is exactly ``fail`` per (id character at ``pos``, subject)."""
+    code = F.when(F.char_length(id_col) >= pos, F.substring(id_col, pos, 1))
+    return (records.where(F.col(grade) == fail)
+            .groupBy(code.alias("campus"), subject)
+            .agg(F.count(F.lit(1)).alias("n_failures")))
+
+
+def sort_by_id_parts(records: DataFrame, id_col: str = "roll", pivot: int = 95,
+                     tiebreak: list[str] | None = None) -> DataFrame:
+    """Well-formed ids (2 digits, 1 letter, digits) ordered by year, letter, serial.
+
+    Adds ``year``, ``serial`` and a 1-based ``pos`` from a global position.
+    """
+    from quarry.operators.ordering import with_position
+
+    tiebreak = tiebreak or []
+    recs = records.where(F.col(id_col).rlike(r"^[0-9]{2}[A-Za-z][0-9]+\z"))
+    recs = (recs.withColumn("year", century_year(roll_year2(id_col), pivot))
+            .withColumn("_letter", roll_campus(id_col))
+            .withColumn("serial", roll_serial(id_col)))
+    return with_position(recs, ["year", "_letter", "serial", id_col, *tiebreak], "pos").drop("_letter")

@@ -101,3 +101,28 @@ def sentinel_profile(df: DataFrame, cols: list[str], sentinel: str = "unknown",
         F.struct(F.lit(c).alias("column_name"), F.col(f"u_{c}").alias("unknown_count"),
                  F.col(f"z_{c}").alias("null_count")) for c in cols]))
     return wide.select(stacked.alias("s"), "_n").select("s.*", F.col("_n").alias("n_rows"))
+
+
+def group_count(df: DataFrame, keys: list) -> DataFrame:
+    """Rows per group: ``keys..., n``."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def group_min(df: DataFrame, keys: list, value: str) -> DataFrame:
+    """Lowest ``value`` per group."""
+    return df.groupBy(*keys).agg(F.min(value).alias(f"min_{value}"))
+
+
+def group_max(df: DataFrame, keys: list, value: str) -> DataFrame:
+    """Highest ``value`` per group."""
+    return df.groupBy(*keys).agg(F.max(value).alias(f"max_{value}"))
+
+
+def group_avg(df: DataFrame, keys: list, value: str) -> DataFrame:
+    """Mean of ``value`` per group (not truncated)."""
+    return df.groupBy(*keys).agg(F.avg(value).alias(f"avg_{value}"))
+
+
+def segment_counts(df: DataFrame, predicate: Column, key) -> DataFrame:
+    """Rows meeting ``predicate`` per ``key``; the filter runs before the shuffle."""
+    return df.where(predicate).groupBy(key).agg(F.count(F.lit(1)).alias("n"))

@@ -16,14 +16,14 @@ from quarry.operators.calls import (
 )
 from quarry.operators.features import (
     drop_column_ranges as drop_ranges, equal_frequency_bins as freq_bins,
-    equal_width_bins as width_bins, index_categories,
+    equal_width_bins as width_bins, index_categories, assemble_features,
 )
 from quarry.operators.joins import join_small
-from quarry.operators.ordering import with_position
 from quarry.operators.stats import running_extreme_summary, sentinel_profile
 from quarry.plans._io import output, table
 from quarry.session import checkpointed
-from quarry.sources.sinks import write_key_value, write_lines, write_sorted_lines, write_table
+from quarry.sources.arff import arff_lines, write_arff
+from quarry.sources.sinks import write_key_value, write_lines, write_table
 
 CALLS = "marketing_calls"
 
@@ -69,8 +69,7 @@ def seven_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     calls = _calls(spark, folder)
     complete = calls.where(F.greatest(*[F.col(c).isNull() for c in SEVEN_FEATURES]) == F.lit(False))
     calls = distinct_calls(complete, SEVEN_FEATURES)
-    return calls.select("call_id", F.array(*[F.col(c).cast("double") for c in SEVEN_FEATURES])
-                        .alias("features"))
+    return assemble_features(calls, SEVEN_FEATURES, "features", keep=["call_id"])
 
 
 def category_indexes(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,53 +175,20 @@ ARFF_COLUMNS = ["age", "job", "marital", "education", "credit_default", "balance
 ARFF_NUMERIC = {"age", "balance"}
 
 
-def _arff_value(c):
-    """A nominal value as written in a relation file; quoted when needed."""
-    esc = F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), "'", r"\\'")
-    return F.when(c.rlike("[, '\"]"), F.concat(F.lit("'"), esc, F.lit("'"))).otherwise(c)
-
-
 def nominal_arff_export(spark: SparkSession, folder: str, out: str | None = None,
                         relation: str = "calls") -> DataFrame:
-    """The eleven prepared call columns as a relation file (header + data parts).
+    """The eleven prepared call columns as a relation file, header first.
 
-    Domains list each column's values in order of first appearance by call
-    id; they are gathered by one aggregation (value -> first call id) and are
-    the only data that reaches the driver. Data lines are numbered by a
-    global position in call id order.
+    Strings are trimmed and lower-cased; domains list values in order of
+    first appearance by call id; data lines follow in call id order.
     """
     calls = distinct_calls(_calls(spark, folder), ARFF_COLUMNS)
     prepared = calls.select("call_id", *[
         (F.col(c) if c in ARFF_NUMERIC else norm_category(c)).alias(c) for c in ARFF_COLUMNS])
-    nominal = [c for c in ARFF_COLUMNS if c not in ARFF_NUMERIC]
-    cells = prepared.select("call_id", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("col"), F.col(c).alias("v")) for c in nominal])).alias("c")) \
-        .select("call_id", "c.col", "c.v").where(F.col("v").isNotNull())
-    firsts = cells.groupBy("col", "v").agg(F.min("call_id").alias("first_id")) \
-        .withColumn("q", _arff_value(F.col("v")))
-    domains: dict[str, list[tuple[int, str]]] = {c: [] for c in nominal}
-    for r in firsts.collect():
-        domains[r["col"]].append((r["first_id"], r["q"]))
-    header = [f"@relation {relation}", ""]
-    for c in ARFF_COLUMNS:
-        name = "default" if c == "credit_default" else c
-        if c in ARFF_NUMERIC:
-            header.append(f"@attribute {name} numeric")
-        else:
-            values = ",".join(v for _, v in sorted(domains[c]))
-            header.append(f"@attribute {name} {{{values}}}")
-    header += ["", "@data"]
-    data = prepared.select("call_id", F.concat_ws(",", *[
-        F.coalesce(F.col(c).cast("string") if c in ARFF_NUMERIC else _arff_value(F.col(c)),
-                   F.lit("?")) for c in ARFF_COLUMNS]).alias("line"))
-    data = with_position(data, ["call_id"], "pos")
-    data = data.select((F.col("pos") + len(header)).alias("line_no"), "line")
-    path = output(spark, "nominal_arff_export", out)
-    head_df = spark.createDataFrame([(i + 1, t) for i, t in enumerate(header)],
-                                    "line_no bigint, line string")
-    write_lines(head_df.coalesce(1), "line", path + "/header")
-    write_sorted_lines(data, "line", ["line_no"], path + "/data")
-    return head_df.unionByName(data)
+    lines = checkpointed(arff_lines(prepared, relation, "call_id", ARFF_NUMERIC,
+                                    {"credit_default": "default"}))
+    write_arff(lines, output(spark, "nominal_arff_export", out))
+    return lines
 
 
 def equal_width_bins(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.records import grade_points, roll_campus, roll_serial, roll_year2, century_year
+from quarry.functions.records import grade_points, roll_campus
 from quarry.operators.ordering import with_position
 from quarry.operators.records import (
-    filter_id_year, grade_point_average, group_collect, group_first, parse_id, route_by_code,
+    count_by_id_code, failure_counts, filter_id_year, grade_point_average, group_collect,
+    group_first, parse_id, route_by_code, sort_by_id_parts,
 )
 from quarry.plans._io import output, table
 from quarry.session import checkpointed
@@ -62,16 +63,12 @@ def campus_record_split(spark: SparkSession, folder: str, out: str | None = None
 
 def campus_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Kept records and distinct students per campus letter."""
-    kept = filter_id_year(records(spark, folder), "roll").withColumn("campus", roll_campus("roll"))
-    return kept.groupBy("campus").agg(F.count(F.lit(1)).alias("n_records"),
-                                      F.count_distinct("roll").alias("n_students"))
+    return count_by_id_code(filter_id_year(records(spark, folder), "roll"), "roll", 3, "campus")
 
 
 def campus_subject_failures(spark: SparkSession, folder: str, fail: str = "F") -> DataFrame:
     """Records with grade exactly ``fail`` per (campus letter, subject)."""
-    recs = records(spark, folder).where(F.col("grade") == fail)
-    return (recs.groupBy(roll_campus("roll").alias("campus"), "subject")
-            .agg(F.count(F.lit(1)).alias("n_failures")))
+    return failure_counts(records(spark, folder), "roll", "subject", "grade", fail)
 
 
 def records_per_student(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,12 +112,7 @@ def records_sorted_by_roll(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_sorted_by_id_parts(spark: SparkSession, folder: str, pivot: int = 95) -> DataFrame:
     """Well-formed records ordered by year, campus letter, numeric serial."""
-    recs = records(spark, folder).where(F.col("roll").rlike(r"^[0-9]{2}[A-Za-z][0-9]+\z"))
-    recs = (recs.withColumn("year", century_year(roll_year2("roll"), pivot))
-            .withColumn("_letter", roll_campus("roll"))
-            .withColumn("serial", roll_serial("roll")))
-    order = ["year", "_letter", "serial", "roll", "line_id", "rec_no"]
-    ranked = with_position(recs, order, "pos")
+    ranked = sort_by_id_parts(records(spark, folder), "roll", pivot, ["line_id", "rec_no"])
     return ranked.select("pos", "line_id", "rec_no", "roll", "year", "serial")
 
 

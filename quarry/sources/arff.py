@@ -95,3 +95,60 @@ def arff_cells(lines: DataFrame, file_col: str = "file_id", line_col: str = "lin
         value.alias("value"),
         F.when(attr["is_numeric"], value.try_cast("double")).alias("num_value"),
     )
+
+
+def arff_value(c):
+    """A nominal value as written in a relation file; quoted when it holds a
+    comma, space or quote (backslash and single quote escaped)."""
+    esc = F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), "'", r"\\'")
+    return F.when(c.rlike("[, '\"]"), F.concat(F.lit("'"), esc, F.lit("'"))).otherwise(c)
+
+
+def arff_lines(df: DataFrame, relation: str, order_by: str, numeric: set[str],
+               names: dict[str, str] | None = None) -> DataFrame:
+    """A relation file as ``line_no, line`` rows: header, then one data line
+    per row in ``order_by`` order.
+
+    Nominal domains list each column's values in order of first appearance
+    by ``order_by``; one aggregation (value -> first key) gathers them and
+    only the domains reach the driver. Data lines are numbered by a global
+    position, never a single-partition sort.
+    """
+    from quarry.operators.ordering import with_position
+
+    spark = df.sparkSession
+    names = names or {}
+    cols = [c for c in df.columns if c != order_by]
+    nominal = [c for c in cols if c not in numeric]
+    domains: dict[str, list] = {c: [] for c in nominal}
+    if nominal:
+        cells = df.select(order_by, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("v")) for c in nominal
+        ])).alias("c")).select(order_by, "c.col", "c.v").where(F.col("v").isNotNull())
+        firsts = cells.groupBy("col", "v").agg(F.min(order_by).alias("first")) \
+            .withColumn("q", arff_value(F.col("v")))
+        for r in firsts.collect():
+            domains[r["col"]].append((r["first"], r["q"]))
+    header = [f"@relation {relation}", ""]
+    for c in cols:
+        name = names.get(c, c)
+        if c in numeric:
+            header.append(f"@attribute {name} numeric")
+        else:
+            header.append(f"@attribute {name} {{{','.join(v for _, v in sorted(domains[c]))}}}")
+    header += ["", "@data"]
+    data = df.select(order_by, F.concat_ws(",", *[
+        F.coalesce(F.col(c).cast("string") if c in numeric else arff_value(F.col(c).cast("string")),
+                   F.lit("?")) for c in cols]).alias("line"))
+    data = with_position(data, [order_by], "pos")
+    data = data.select((F.col("pos") + len(header)).cast("long").alias("line_no"), "line")
+    head = spark.createDataFrame([(i + 1, t) for i, t in enumerate(header)], "line_no bigint, line string")
+    return head.unionByName(data)
+
+
+def write_arff(lines: DataFrame, path: str, mode: str = "error") -> None:
+    """Write ``arff_lines`` output as text parts sorted by line number, so the
+    parts read in name order form the relation file (header first)."""
+    from quarry.sources.sinks import write_sorted_lines
+
+    write_sorted_lines(lines, "line", ["line_no"], path, mode)

@@ -30,3 +30,12 @@ def split_document_lines(docs: DataFrame, id_col: str = "doc_id",
     lines = F.slice(parts, 1, keep)
     return (docs.select(id_col, F.posexplode(lines).alias("pos", "value"))
             .select(id_col, (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Delimited files with a header row, types inferred from the values.
+
+    Inference reads the data once more; for large recurring loads prefer
+    ``read_delimited`` with a declared schema.
+    """
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=True)

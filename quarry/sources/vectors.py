@@ -41,3 +41,17 @@ def parse_vectors(lines: DataFrame, sizes: dict[str, int] | None = None,
             .withColumn("valid", F.coalesce(valid, F.lit(False)))
             .withColumn("features", F.when(F.col("valid"), F.col("_values")))
             .drop("_values", "_inner"))
+
+
+def read_vectors(spark, path: str, set_name: str, size: int) -> DataFrame:
+    """Vector text lines of one set from a text file or folder.
+
+    Each line gets an id that grows with its position in the input (the
+    line order inside each split is kept). Returns ``line_id, set_name,
+    features`` for the valid lines.
+    """
+    lines = (spark.read.text(path)
+             .select(F.monotonically_increasing_id().alias("line_id"),
+                     F.lit(set_name).alias("set_name"), "value"))
+    parsed = parse_vectors(lines, {set_name: size})
+    return parsed.where("valid").select("line_id", "set_name", "features")
