@@ -24,6 +24,7 @@ def equal_width_bins(df: DataFrame, col: str, bins: int, out: str | None = None)
     span = F.col("_hi") - F.col("_lo")
     greater = sum((F.when(x > F.col("_lo") + (F.lit(float(i)) * span) / F.lit(float(bins)), F.lit(1))
                    .otherwise(F.lit(0)) for i in range(1, bins)), F.lit(0))
+    # stats is a single row
     return (df.crossJoin(F.broadcast(stats))
             .withColumn(out, F.when(F.col(col).isNotNull(), greater.cast("int")))
             .drop("_lo", "_hi"))
@@ -75,6 +76,7 @@ def _search_cuts(spark, cum: DataFrame, cols: list[str], bins: int) -> dict[str,
         params = spark.createDataFrame(live, "_col string, _c0 long, _rest long")
         past_aim = (F.lit(left) * (F.col("_a") + F.col("_b"))
                     > F.lit(2) * (F.lit(left) * F.col("_c0") + F.col("_rest")))
+        # params: one row per column still being cut
         found = (cum.join(F.broadcast(params), "_col")
                  .where((F.col("_a") > F.col("_c0")) & past_aim)
                  .groupBy("_col").agg(F.min_by(F.struct("_v", "_a"), F.col("_v")).alias("_m"))

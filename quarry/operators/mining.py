@@ -249,6 +249,7 @@ def search_support(baskets: DataFrame, metric: str, minimum: float, n: int = 100
     rules = association_rules(itemsets, total).where(F.col(metric) >= minimum).persist()
     try:
         step_df = spark.createDataFrame(plan, "cycles int, min_support double, min_count long")
+        # step_df: one row per support step
         per_step = (rules.select("ab").join(F.broadcast(step_df), F.col("ab") >= F.col("min_count"))
                     .groupBy("cycles").agg(F.count(F.lit(1)).alias("_rules")))
         counts = {r["cycles"]: r["_rules"] for r in per_step.collect()}

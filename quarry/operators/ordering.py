@@ -53,7 +53,7 @@ def with_position(df: DataFrame, order_cols: list, name: str = "pos",
     ranged = range_partition(df, order_cols, partitions)
     offsets = _offsets(ranged, F.lit(1))
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
-    out = ranged.join(F.broadcast(offsets), "_part")
+    out = ranged.join(F.broadcast(offsets), "_part")  # one row per partition
     return out.withColumn(name, (F.col("_offset") + local).cast("long")).drop("_part", "_offset")
 
 
@@ -73,7 +73,7 @@ def running_total_of(ranged: DataFrame, order_cols: list, weight: str,
     offsets = _offsets(ranged, F.col(weight))
     frame = (Window.partitionBy("_part").orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = ranged.join(F.broadcast(offsets), "_part")
+    out = ranged.join(F.broadcast(offsets), "_part")  # one row per partition
     thru = (F.col("_offset") + F.sum(weight).over(frame)).cast("long")
     return (out.withColumn(through, thru)
             .withColumn(before, (F.col(through) - F.col(weight)).cast("long"))

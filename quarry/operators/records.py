@@ -28,11 +28,12 @@ def route_by_code(df: DataFrame, code_col: str, codes: DataFrame, code_key: str
                   bucket_col: str = "bucket", overflow: int | None = None) -> DataFrame:
     """Bucket of each row from a small code table; unknown codes overflow.
 
-    The code table is a fixed, tiny route list, so it is broadcast.
-    ``overflow`` defaults to the number of listed codes.
+    The code table is joined with a size-checked broadcast.
     """
+    from quarry.operators.joins import join_small
+
     routes = codes.select(F.col(code_key).alias("_code"), F.col(bucket_col).alias("_bucket"))
-    joined = df.join(F.broadcast(routes), F.col(code_col) == F.col("_code"), "left")
+    joined = join_small(df, routes, F.col(code_col) == F.col("_code"), "left")
     fallback = F.lit(overflow) if overflow is not None else F.lit(None)
     return joined.withColumn(bucket_col, F.coalesce(F.col("_bucket"), fallback).cast("int")) \
         .drop("_code", "_bucket")

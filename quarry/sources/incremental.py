@@ -114,7 +114,7 @@ class IncrementalCallLoader:
         # spreads the batch over the cluster even when one file dominates
         slots = self.spark.sparkContext.defaultParallelism
         salt = max(1, slots // len(names))
-        batch = (lines.join(F.broadcast(mapping), "file_name")
+        batch = (lines.join(F.broadcast(mapping), "file_name")  # one row per batch file
                  .repartition(max(slots, len(names)), "_file_key",
                               F.pmod(F.xxhash64("line_id"), F.lit(salt))))
         cls = classify_call_lines(batch).where(F.col("status").isin("valid", "rejected"))
