@@ -127,7 +127,8 @@ def calls_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     calls = _calls(spark, folder)
     ids = calls.select("call_id").distinct().orderBy("call_id").limit(n)
     rows = (calls.select("call_id", "age", "job", "balance")
-            .join(F.broadcast(ids), "call_id", "left_semi")  # at most n ids.dropDuplicates(["call_id"]))
+            .join(F.broadcast(ids), "call_id", "left_semi")  # at most n ids
+            .dropDuplicates(["call_id"]))
     pos = F.row_number().over(Window.orderBy("call_id")).cast("int")
     return rows.select(pos.alias("pos"), "call_id", "age", "job", "balance")
 
