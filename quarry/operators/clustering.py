@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import run_dir
 
 
 def sample_centers(points: DataFrame, k: int, id_col: str = "line_id", seed: int = 0,
@@ -141,6 +140,3 @@ def kmeans_fit(points: DataFrame, k: int = 6, max_iter: int = 20, seed: int = 0,
         model.write().save(model_path)
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
-
-def model_dir(spark: SparkSession, job: str) -> str:
-    return run_dir(spark, job) + "/model"
