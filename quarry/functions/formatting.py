@@ -44,3 +44,9 @@ def vector_text(cols, brackets: str = "[]") -> Column:
 def format_report(template: str, *cols) -> Column:
     """A labelled report line, e.g. ``format_report('Age = %d Balance = %d', 'age', 'b')``."""
     return F.format_string(template, *[_col(c) for c in cols])
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.formatting import utc_date
 from quarry.functions.records import roll_campus
 from quarry.operators.text import line_initials
 from quarry.sources.bank import CALL_FIELDS, classify_call_lines, typed_calls
@@ -57,7 +58,7 @@ def stream_bank_ingest(spark: SparkSession, source: str, out: str, checkpoint: s
             typed_calls(cls).select(*_TYPED_COLUMNS).write.mode("overwrite") \
                 .parquet(f"{out}/typed/batch={batch_id}")
             status = F.col("status")
-            counts = cls.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+            counts = cls.groupBy(utc_date("arrived_at").alias("arrival_date")).agg(
                 F.count_if(status == "valid").alias("valid_lines"),
                 F.count_if(status == "rejected").alias("rejected_lines"),
                 F.count_if(status.isin("blank", "header")).alias("skipped_lines"))
@@ -129,7 +130,7 @@ def stream_campus_counts(spark: SparkSession, source: str, out: str, checkpoint:
                          max_files: int | None = None, wait: bool = True) -> StreamingQuery:
     """Records per (arrival date, campus letter) over a stream of record lines."""
     lines = _source(spark, source, max_files)
-    recs = read_packed_records(lines.withColumn("_day", F.to_date("arrived_at")),
+    recs = read_packed_records(lines.withColumn("_day", utc_date("arrived_at")),
                                value_col="value", id_col="_day")
     rows = recs.select(F.col("_day").alias("arrival_date"), roll_campus("roll").alias("campus"))
     return stream_running_counts(spark, rows, ["arrival_date", "campus"], out, checkpoint, wait)
