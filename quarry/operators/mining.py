@@ -63,15 +63,62 @@ def run_shapes(columns: int) -> list[tuple[int, int, int]]:
     return list(combinations(range(1, columns + 1), 3))
 
 
-def _run_itemsets(cells: Column, columns: int) -> Column:
-    """Structs (i, j, k, items) for every item-plus-run shape present in a basket."""
-    shapes = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                       for i, j, k in run_shapes(columns)])
-    with_items = F.transform(shapes, lambda s: F.struct(
-        s["i"].alias("i"), s["j"].alias("j"), s["k"].alias("k"),
-        F.concat(F.array(F.get(cells, s["i"] - 1)),
-                 F.slice(cells, s["j"], s["k"] - s["j"] + 1)).alias("items")))
-    return F.filter(with_items, lambda r: F.forall(r["items"], lambda x: x.isNotNull()))
+def _shape(first: int, start: int, length: int, i: int = 0, j: int = 0, k: int = 0) -> Column:
+    """One candidate shape over a basket's column slots (1-based).
+
+    The itemset is the item in slot ``first`` plus the ``length`` items from
+    slot ``start``; ``req`` is the bit mask of the slots that must be present.
+    """
+    slots = [first] + list(range(start, start + length))
+    req = sum(1 << (p - 1) for p in slots)
+    return F.struct(F.lit(first).alias("a"), F.lit(start).alias("s"), F.lit(length).alias("n"),
+                    F.lit(req).alias("req"), F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
+
+
+def single_shapes(columns: int) -> list[Column]:
+    return [_shape(p, 1, 0) for p in range(1, columns + 1)]
+
+
+def pair_shapes(columns: int) -> list[Column]:
+    return [_shape(p, q, 1) for p, q in combinations(range(1, columns + 1), 2)]
+
+
+def item_run_shapes(columns: int) -> list[Column]:
+    return [_shape(i, j, k - j + 1, i, j, k) for i, j, k in run_shapes(columns)]
+
+
+def presence_mask(cells: Column, columns: int) -> Column:
+    """Bit p-1 set when slot p of the basket holds an item."""
+    return sum((F.when(F.get(cells, p).isNotNull(), F.lit(1 << p)).otherwise(F.lit(0))
+                for p in range(columns)), F.lit(0))
+
+
+def shaped_itemsets(df: DataFrame, cells_col: str, columns: int, shapes: list[Column],
+                    keep: list[str]) -> DataFrame:
+    """One row per (row of ``df``, shape present in it) with the shape's items.
+
+    Shapes are a literal array exploded per row; a shape is present when the
+    row's presence mask covers the shape's slots. Only plain expressions
+    are used (no lambda functions), so the work stays in generated code.
+    """
+    cells = F.col(cells_col)
+    rows = df.select(*keep, cells_col, presence_mask(cells, columns).alias("_mask"),
+                     F.explode(F.array(*shapes)).alias("_s"))
+    rows = rows.where(F.col("_mask").bitwiseAND(F.col("_s.req")) == F.col("_s.req"))
+    items = F.concat(F.array(F.get(cells, F.col("_s.a") - 1)),
+                     F.slice(cells, F.col("_s.s"), F.col("_s.n")))
+    return rows.select(*keep, F.col("_s.i").alias("_i"), F.col("_s.j").alias("_j"),
+                       F.col("_s.k").alias("_k"), items.alias("items"))
+
+
+def item_pair_counts_from_cells(cells: DataFrame, cells_col: str = "cells",
+                                columns: int = 9) -> DataFrame:
+    """Baskets holding each pair of items from two column slots: ``item_a, item_b, n``."""
+    w = weighted(cells, cells_col)
+    pairs = shaped_itemsets(w, cells_col, columns, pair_shapes(columns), ["_w"])
+    return (pairs.groupBy(F.get(F.col("items"), 0).alias("item_a"),
+                          F.get(F.col("items"), 1).alias("item_b"))
+            .agg(F.sum("_w").cast("long").alias("n")))
 
 
 def item_run_counts(cells: DataFrame, cells_col: str = "cells", columns: int = 9) -> DataFrame:
@@ -82,37 +129,37 @@ def item_run_counts(cells: DataFrame, cells_col: str = "cells", columns: int = 9
     and its items in columns j..k when all those cells are present.
     """
     w = weighted(cells, cells_col)
-    runs = w.select(F.explode(_run_itemsets(F.col(cells_col), columns)).alias("r"), "_w")
-    return (runs.groupBy(F.col("r.i").cast("int").alias("i"), F.col("r.j").cast("int").alias("j"),
-                         F.col("r.k").cast("int").alias("k"), F.col("r.items").alias("items"))
+    runs = shaped_itemsets(w, cells_col, columns, item_run_shapes(columns), ["_w"])
+    return (runs.groupBy(F.col("_i").cast("int").alias("i"), F.col("_j").cast("int").alias("j"),
+                         F.col("_k").cast("int").alias("k"), "items")
             .agg(F.sum("_w").cast("long").alias("n")))
 
 
-def candidate_itemsets(cells: Column, columns: int) -> Column:
-    """Single items, column pairs and item-plus-run itemsets of a basket."""
-    present = F.array_compact(cells)
-    singles = F.transform(present, lambda x: F.array(x))
-    pairs = F.transform(_pairs(present), lambda p: F.array(p["a"], p["b"]))
-    runs = F.transform(_run_itemsets(cells, columns), lambda r: r["items"])
-    return F.concat(singles, pairs, runs)
-
-
 def chunk_pruned_counts(cells: DataFrame, min_count: int, chunk: Column, chunks: int = 5,
                         cells_col: str = "cells", columns: int = 9) -> DataFrame:
     """Candidate counts kept per chunk when above ``min_count / chunks``, summed.
 
+    Candidates are single items, column pairs and item-plus-run itemsets.
     This is the first pass of a partitioned (SON-style) itemset search: a
     candidate survives a chunk when its local count is strictly greater than
     the chunk's share of the threshold. ``n_lower`` sums the surviving chunk
     counts, a lower bound on the true support, exact when it survives in
     every chunk.
     """
-    w = weighted(cells.select(chunk.alias("_chunk"), cells_col), "_chunk", cells_col)
-    cands = w.select("_chunk", F.explode(candidate_itemsets(F.col(cells_col), columns)).alias("items"), "_w")
-    local = cands.groupBy("_chunk", "items").agg(F.sum("_w").alias("_n"))
-    kept = local.where(F.col("_n") * F.lit(chunks) > F.lit(min_count))
-    return kept.groupBy("items").agg(F.sum("_n").cast("long").alias("n_lower")) \
-        .withColumn("size", F.size("items").cast("int")).select("items", "size", "n_lower")
+    # one row per distinct basket with its count in every chunk, so each
+    # basket's candidates are exploded once, not once per chunk
+    tagged = cells.select(chunk.alias("_chunk"), cells_col)
+    weights = [f"_w{c}" for c in range(chunks)]
+    per_chunk = tagged.groupBy(cells_col).agg(*[
+        F.count_if(F.col("_chunk") == c).alias(f"_w{c}") for c in range(chunks)])
+    shapes = single_shapes(columns) + pair_shapes(columns) + item_run_shapes(columns)
+    cands = shaped_itemsets(per_chunk, cells_col, columns, shapes, weights)
+    local = cands.groupBy("items").agg(*[F.sum(f"_w{c}").alias(f"_n{c}") for c in range(chunks)])
+    kept = sum((F.when(F.col(f"_n{c}") * F.lit(chunks) > F.lit(min_count), F.col(f"_n{c}"))
+                .otherwise(F.lit(0)) for c in range(chunks)), F.lit(0))
+    out = local.select("items", kept.cast("long").alias("n_lower"))
+    return (out.where(F.col("n_lower") > 0)
+            .select("items", F.size("items").cast("int").alias("size"), "n_lower"))
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, items_col: str = "items",

@@ -49,7 +49,7 @@ def item_supports(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_pair_supports(spark: SparkSession, folder: str) -> DataFrame:
     """Baskets holding each pair of items from two columns."""
-    return m.item_pair_counts(baskets(spark, folder))
+    return m.item_pair_counts_from_cells(baskets(spark, folder), "cells", len(BASKET_COLUMNS))
 
 
 def item_run_supports(spark: SparkSession, folder: str) -> DataFrame:

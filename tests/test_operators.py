@@ -179,6 +179,9 @@ def test_pairs_runs_and_chunk_lower_bound(spark):
         for x, y in itertools.combinations(items, 2):
             want[(x, y)] = want.get((x, y), 0) + 1
     assert pairs == want
+    from_cells = {(r["item_a"], r["item_b"]): r["n"]
+                  for r in m.item_pair_counts_from_cells(df, "cells", 5).collect()}
+    assert from_cells == want
     runs = {(r["i"], r["j"], r["k"], tuple(r["items"])): r["n"] for r in m.item_run_counts(df, "cells", 5).collect()}
     want_runs = {}
     for _, _, cells in rows:
