@@ -40,7 +40,7 @@ def counts_with_marginals(df: DataFrame, outer: str, inner: str) -> DataFrame:
 
 
 def running_extreme_summary(df: DataFrame, key: str, value: str, order_by: str,
-                            chunks: int = 64) -> DataFrame:
+                            chunks: int | None = None) -> DataFrame:
     """Per key: max, min, and the truncated mean of the rows that count.
 
     A row counts when it is the first of its key in ``order_by`` order, or
@@ -52,8 +52,12 @@ def running_extreme_summary(df: DataFrame, key: str, value: str, order_by: str,
     a large share of the rows is spread over many tasks: rows are cut into
     ``chunks`` ranges of ``order_by``; each (key, chunk) is scanned with a
     window, and the extremes of all earlier chunks of the key come from a
-    small per-chunk summary.
+    small per-chunk summary. By default there are four chunks per shuffle
+    partition (at least 64), so a hot key is cut into pieces about the size
+    of a partition's share of the data.
     """
+    if chunks is None:
+        chunks = max(64, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     lo, hi = df.agg(F.min(order_by), F.max(order_by)).first()
     if lo is None or hi == lo:
         chunk = F.lit(0)
