@@ -108,13 +108,16 @@ class IncrementalCallLoader:
             return
         run = f"{self.state}/staging/{uuid.uuid4().hex}"
         keys = {n: file_key(n) for n in names}
-        mapping = self.spark.createDataFrame(list(keys.items()), "file_name string, _file_key string")
+        # the batch's files as a pushed-down IN filter: Parquet statistics and
+        # dictionaries let the scan skip row groups of other files
+        key_of = F.create_map(*[x for n, k in keys.items() for x in (F.lit(n), F.lit(k))])
         # each task takes the lines of one file (or one slice of a large
         # file), so a file's rows land in a few output files; the salt
         # spreads the batch over the cluster even when one file dominates
         slots = self.spark.sparkContext.defaultParallelism
         salt = max(1, slots // len(names))
-        batch = (lines.join(F.broadcast(mapping), "file_name")  # one row per batch file
+        batch = (lines.where(F.col("file_name").isin(list(keys)))
+                 .withColumn("_file_key", key_of[F.col("file_name")])
                  .repartition(max(slots, len(names)), "_file_key",
                               F.pmod(F.xxhash64("line_id"), F.lit(salt))))
         cls = classify_call_lines(batch).where(F.col("status").isin("valid", "rejected"))
