@@ -127,3 +127,16 @@ def test_no_python_udf_in_plans(spark):
     plan = classify_call_lines(df.withColumn("file_name", F.lit("f")))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from quarry.functions.formatting import utc_date
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        df = spark.createDataFrame([(1,)], "x int").select(
+            F.to_timestamp(F.lit("2026-01-01 23:30:00+00:00")).alias("t"))
+        assert str(df.select(utc_date("t")).first()[0]) == "2026-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
