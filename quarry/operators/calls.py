@@ -18,6 +18,14 @@ def norm_category(c) -> Column:
     return F.lower(F.trim(c))
 
 
+def all_present(cols: list[str]) -> Column:
+    """True when none of ``cols`` is null."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def distinct_calls(calls: DataFrame, cols: list[str] | None = None,
                    id_col: str = "call_id") -> DataFrame:
     """One row per call id, keeping only ``cols`` (all columns by default).

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import vector_text
 from quarry.operators.calls import (
-    CATEGORY_COLUMNS, SEVEN_FEATURES, dedup_with_copies, distinct_calls, norm_category,
+    CATEGORY_COLUMNS, SEVEN_FEATURES, all_present, dedup_with_copies, distinct_calls, norm_category,
 )
 from quarry.operators.features import (
     drop_column_ranges as drop_ranges, equal_frequency_bins as freq_bins,
@@ -67,7 +67,7 @@ def unknown_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 def seven_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """One unscaled vector of the seven numeric columns per complete call."""
     calls = _calls(spark, folder)
-    complete = calls.where(F.greatest(*[F.col(c).isNull() for c in SEVEN_FEATURES]) == F.lit(False))
+    complete = calls.where(all_present(SEVEN_FEATURES))
     calls = distinct_calls(complete, SEVEN_FEATURES)
     return assemble_features(calls, SEVEN_FEATURES, "features", keep=["call_id"])
 
@@ -82,7 +82,7 @@ def five_feature_export(spark: SparkSession, folder: str, out: str | None = None
     """'(age,balance,job idx,marital idx,education idx)' per complete call; written as text."""
     cols = ["age", "balance", "job", "marital", "education"]
     calls = _calls(spark, folder)
-    calls = distinct_calls(calls.where(F.greatest(*[F.col(c).isNull() for c in cols]) == F.lit(False)),
+    calls = distinct_calls(calls.where(all_present(cols)),
                            cols)
     idx = category_indexes(spark, folder).persist()
     try:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as k
-from quarry.operators.calls import SEVEN_FEATURES, distinct_calls, norm_category
+from quarry.operators.calls import SEVEN_FEATURES, all_present, distinct_calls, norm_category
 from quarry.plans._io import output, table
 from quarry.session import checkpointed, run_dir
 from quarry.sources.sinks import write_table
@@ -85,7 +85,7 @@ def kmeans_lloyd_five_features(spark: SparkSession, folder: str, k_: int = K, to
 
 def _seven_vectors(spark: SparkSession, folder: str) -> DataFrame:
     calls = table(spark, folder, "marketing_calls")
-    complete = calls.where(F.greatest(*[F.col(c).isNull() for c in SEVEN_FEATURES]) == F.lit(False))
+    complete = calls.where(all_present(SEVEN_FEATURES))
     calls = distinct_calls(complete, SEVEN_FEATURES + ["job"])
     return calls.select("call_id", norm_category("job").alias("job"),
                         F.array(*[F.col(c).cast("double") for c in SEVEN_FEATURES]).alias("features"))
