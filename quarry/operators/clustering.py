@@ -37,6 +37,9 @@ def _sq_distance(features: Column, center: list[float]) -> Column:
 
 def nearest_center(features: Column, centers: list[list[float]]) -> Column:
     """Struct (sq_distance, cluster) of the nearest centre; lowest index on ties."""
+    if not centers:
+        return F.struct(F.lit(None).cast("double").alias("sq_distance"),
+                        F.lit(None).cast("int").alias("cluster"))
     options = [F.struct(_sq_distance(features, c).alias("sq_distance"), F.lit(i).alias("cluster"))
                for i, c in enumerate(centers)]
     return F.array_min(F.array(*options))
@@ -129,12 +132,15 @@ def kmeans_fit(points: DataFrame, k: int = 6, max_iter: int = 20, seed: int = 0,
                features_col: str = "features", model_path: str | None = None):
     """Fit MLlib k-means on unscaled features; returns the centres (k lists).
 
-    The fitted model is saved to ``model_path`` when given.
+    The fitted model is saved to ``model_path`` when given. Without points
+    there is nothing to fit and no centre is returned.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     data = points.select(array_to_vector(F.col(features_col)).alias("fv"))
+    if data.limit(1).count() == 0:
+        return []
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="fv").fit(data)
     if model_path:
         model.write().save(model_path)

@@ -49,12 +49,15 @@ def bank_lines_ingest(spark: SparkSession, folder: str, out: str | None = None)
           .alias(n) for i, (n, t) in enumerate(CALL_FIELDS)])
     staged.write.partitionBy("status").parquet(path)
     cols = ["line_id", "file_name"] + [n for n, _ in CALL_FIELDS]
-    return spark.read.parquet(path).where(F.col("status") == "valid").select(*cols)
+    # the schema is given so that an input without valid lines reads back empty
+    return (spark.read.schema(staged.schema).parquet(path)
+            .where(F.col("status") == "valid").select(*cols))
 
 
 def ingest_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines written by ``bank_lines_ingest`` at ``path``."""
-    return (spark.read.parquet(path).where(F.col("status") == "rejected")
+    schema = "line_id bigint, file_name string, value string, status string"
+    return (spark.read.schema(schema).parquet(path).where(F.col("status") == "rejected")
             .select("line_id", "file_name", "value"))
 
 

@@ -78,3 +78,30 @@ def test_lloyd_cost_never_rises(spark, data_root):
         costs.append(k.clustering_cost(points, centers).first()["cost"])
         centers = [row[2] for row in k.update_centers(points, centers)]
     assert all(b <= a * (1 + 1e-12) for a, b in zip(costs, costs[1:]))
+
+
+@pytest.fixture(scope="module")
+def empty_folder(spark, data_root):
+    """Every input table with its schema and no rows (the two fixed route
+    tables keep their rows), written as Parquet folders."""
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(data_root, "sf0.001")
+    for name in ("marketing_calls", "bank_lines", "roll_lines", "corpus_lines", "point_lines",
+                 "arff_lines", "documents", "job_routes", "campus_codes"):
+        df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        if name not in ("job_routes", "campus_codes"):
+            df = df.limit(0)
+        df.write.parquet(os.path.join(out, f"{name}.parquet"))
+    return out
+
+
+# jobs whose result has fixed rows even without input: one row per profiled
+# column, the relation header, and the single cost row
+FIXED_ROWS = {"unknown_value_profile": 10, "nominal_arff_export": 15, "clustering_cost": 1}
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()) + NO_SQL)
+def test_jobs_accept_empty_tables(spark, empty_folder, name):
+    assert job(name)(spark, empty_folder).count() == FIXED_ROWS.get(name, 0)
