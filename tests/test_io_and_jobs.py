@@ -189,3 +189,17 @@ def test_sample_centers_repeatable(spark, data_root):
     a = [tuple(r) for r in job("sample_centers")(spark, folder).orderBy("cluster").collect()]
     b = [tuple(r) for r in job("sample_centers")(spark, folder).orderBy("cluster").collect()]
     assert a == b and len(a) == 6 and len({r[1] for r in a}) == 6
+
+
+def test_letter_stream_restart_keeps_state(spark, data_root, scratch):
+    corpus = spark.read.parquet(os.path.join(_folder(data_root), "corpus_lines.parquet"))
+    src = os.path.join(scratch, "corpus")
+    first, rest = corpus.where("line_id % 2 = 0"), corpus.where("line_id % 2 = 1")
+    first.repartition(2).write.parquet(src)
+    out, ck = os.path.join(scratch, "hist"), os.path.join(scratch, "ck")
+    stream_letter_histogram(spark, src, out, ck, max_files=1)
+    rest.repartition(2).write.mode("append").parquet(src)
+    stream_letter_histogram(spark, src, out, ck, max_files=1)      # restart from the checkpoint
+    got = {r["letter"]: r["n"] for r in latest_totals(spark, out, "letter string, n bigint").collect()}
+    want = {r["letter"]: r["n"] for r in job("letter_histogram_report")(spark, _folder(data_root)).collect()}
+    assert got == want
