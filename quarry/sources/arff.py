@@ -152,3 +152,10 @@ def write_arff(lines: DataFrame, path: str, mode: str = "error") -> None:
     from quarry.sources.sinks import write_sorted_lines
 
     write_sorted_lines(lines, "line", ["line_no"], path, mode)
+
+
+def read_arff(spark, path: str) -> DataFrame:
+    """Relation files at ``path`` (a file or folder) as one row per data cell."""
+    from quarry.sources.text_lines import read_line_table
+
+    return arff_cells(read_line_table(spark, path).select("file_id", "line_no", "value"))

@@ -39,3 +39,24 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     ``read_delimited`` with a declared schema.
     """
     return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
+
+
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``file_id, file_name, line_no, value`` with 1-based line numbers.
+
+    Rows are ordered by (file, split start, position inside the split), which
+    is file order, and numbered by a global position; each file's first
+    position is subtracted. No file is read whole or by a single task.
+    """
+    from quarry.operators.ordering import with_position
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        "value")
+    ranked = with_position(lines, ["file_name", "_block", "_row"], "_pos")
+    firsts = ranked.groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    out = ranked.join(firsts, "file_name")
+    return out.select(F.xxhash64("file_name").alias("file_id"), "file_name",
+                      (F.col("_pos") - F.col("_first") + 1).cast("int").alias("line_no"), "value")

@@ -88,3 +88,38 @@ def test_relation_file_round_trip(spark, scratch):
     assert schema["note"] == ["a,b", "x", "it\\'s"]
     cells = {(r["line_no"], r["attribute"]): r["value"] for r in arff_cells(as_lines).collect()}
     assert cells[(len(text), "job")] == "blue collar" and cells[(len(text) - 2, "age")] is None
+
+
+def test_read_line_table_and_arff_files(spark, scratch):
+    from quarry.sources.arff import read_arff
+    from quarry.sources.text_lines import read_line_table
+
+    folder = os.path.join(scratch, "rel")
+    os.makedirs(folder)
+    # two made-up relation files
+    texts = {
+        "a.arff": ["% made up", "@relation a", "@attribute x numeric", "@attribute y {p,q}", "@data",
+                   "1,p", "2,'q'", "?,p"],
+        "b.arff": ["@RELATION b", "", "@ATTRIBUTE z numeric", "@DATA"] + [str(i) for i in range(500)],
+    }
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    # tiny splits, so the long file is read by many tasks
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        table = read_line_table(spark, folder).collect()
+        splits = spark.read.text(folder).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert splits > 4
+    by_file = {}
+    for r in table:
+        by_file.setdefault(os.path.basename(r["file_name"]), {})[r["line_no"]] = r["value"]
+    for name, lines in texts.items():
+        assert by_file[name] == {i + 1: v for i, v in enumerate(lines)}
+    cells = read_arff(spark, folder).collect()
+    assert len(cells) == 3 * 2 + 500
+    a_x = sorted((r["line_no"], r["num_value"]) for r in cells if r["attribute"] == "x")
+    assert a_x == [(6, 1.0), (7, 2.0), (8, None)]
