@@ -58,13 +58,13 @@ def equal_frequency_cuts(df: DataFrame, cols: list[str], bins: int) -> dict[str,
         "_col", "_v", (F.col("_ga") - F.col("_base")).alias("_a"),
         (F.col("_gb") - F.col("_base")).alias("_b")).persist()
     try:
-        return _search_cuts(df.sparkSession, cum, cols, bins)
+        return _search_cuts(cum, cols, bins)
     finally:
         cum.unpersist()
         ranged.unpersist()
 
 
-def _search_cuts(spark, cum: DataFrame, cols: list[str], bins: int) -> dict[str, list]:
+def _search_cuts(cum: DataFrame, cols: list[str], bins: int) -> dict[str, list]:
     state = {r["_col"]: {"total": r["_n"], "start": 0, "open": True}
              for r in cum.groupBy("_col").agg(F.max("_b").alias("_n")).collect()}
     cuts: dict[str, list] = {c: [] for c in cols}
@@ -73,12 +73,14 @@ def _search_cuts(spark, cum: DataFrame, cols: list[str], bins: int) -> dict[str,
                 if st["open"] and st["total"] - st["start"] > 0]
         if not live:
             break
-        params = spark.createDataFrame(live, "_col string, _c0 long, _rest long")
+        # per-column start and remaining rows as literal maps (a few entries)
+        c0 = F.create_map(*[x for c, start, _ in live for x in (F.lit(c), F.lit(start))])
+        rest = F.create_map(*[x for c, _, r in live for x in (F.lit(c), F.lit(r))])
+        start_rows, left_rows = c0[F.col("_col")], rest[F.col("_col")]
         past_aim = (F.lit(left) * (F.col("_a") + F.col("_b"))
-                    > F.lit(2) * (F.lit(left) * F.col("_c0") + F.col("_rest")))
-        # params: one row per column still being cut
-        found = (cum.join(F.broadcast(params), "_col")
-                 .where((F.col("_a") > F.col("_c0")) & past_aim)
+                    > F.lit(2) * (F.lit(left) * start_rows + left_rows))
+        found = (cum.where(F.col("_col").isin([c for c, _, _ in live]))
+                 .where((F.col("_a") > start_rows) & past_aim)
                  .groupBy("_col").agg(F.min_by(F.struct("_v", "_a"), F.col("_v")).alias("_m"))
                  .collect())
         hit = {r["_col"]: r["_m"] for r in found}
