@@ -30,9 +30,17 @@ def sample_centers(points: DataFrame, k: int, id_col: str = "line_id", seed: int
 
 
 def _sq_distance(features: Column, center: list[float]) -> Column:
-    diffs = F.zip_with(features, F.array(*[F.lit(float(v)) for v in center]),
-                       lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+    """Squared Euclidean distance, summed over dimensions from the first.
+
+    Written per dimension (the centre's length is known) so it compiles to
+    plain arithmetic rather than an interpreted array lambda.
+    """
+    total = None
+    for d, v in enumerate(center):
+        diff = F.get(features, d) - F.lit(float(v))
+        term = diff * diff
+        total = term if total is None else total + term
+    return total if total is not None else F.lit(0.0)
 
 
 def nearest_center(features: Column, centers: list[list[float]]) -> Column:
