@@ -46,6 +46,19 @@ def word_initials(normalized) -> Column:
     return F.regexp_extract_all(_col(normalized), F.lit(r"(?:^| )([a-z])"), 1)
 
 
+def initials_text(normalized, skip_last: int = 0) -> Column:
+    """The first letter of every word of normalised text, as one string.
+
+    Each run of letters becomes its first letter and spaces are removed, so
+    character i is the initial of word i; ``skip_last`` drops the initials of
+    the last words.
+    """
+    s = F.array_join(word_initials(normalized), "")
+    if skip_last > 0:
+        s = s.substr(F.lit(1), F.greatest(F.length(s) - F.lit(skip_last), F.lit(0)))
+    return s
+
+
 def first_letters(arr) -> Column:
     """The first character of every element of a string array."""
     return F.transform(_col(arr), lambda w: F.substring(w, 1, 1))

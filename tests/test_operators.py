@@ -243,3 +243,26 @@ def test_kmeans_laws(spark):
     assert step[3][1] == 0 and step[3][2] == [1000.0, 1000.0]
     tie = spark.createDataFrame([(1, [0.0, 0.0])], "line_id long, features array<double>")
     assert k.assign_clusters(tie, [[1.0, 0.0], [-1.0, 0.0]]).first()["cluster"] == 0
+
+
+@pytest.mark.parametrize("skip", [0, 2, 5])
+def test_initial_letter_counts_match_brute_force(spark, skip):
+    from quarry.operators.text import initial_letter_counts
+
+    # made-up text lines with tabs, hyphens, digits, accents, runs of spaces
+    lines = ["Alpha beta\\tgamma-delta  épsilon 42 zeta", "", None, "one", "a b c d e f g h",
+             "   Leading and trailing   ", "Über naïve café x-ray"]
+    rows = [(i % 3, v) for i, v in enumerate(lines)]
+    df = spark.createDataFrame(rows, "doc int, value string")
+    want, want_doc = {}, {}
+    for doc, v in rows:
+        if v is None:
+            continue
+        norm = "".join(ch for ch in v if ("a" <= ch.lower() <= "z" and ch.isascii()) or ch == " ").lower()
+        words = norm.split()
+        for w in words[:max(len(words) - skip, 0)]:
+            want[w[0]] = want.get(w[0], 0) + 1
+            want_doc[(doc, w[0])] = want_doc.get((doc, w[0]), 0) + 1
+    got = {r["letter"]: r["n"] for r in initial_letter_counts(df, skip_last=skip).collect()}
+    got_doc = {(r["doc"], r["letter"]): r["n"] for r in initial_letter_counts(df, skip_last=skip, by=["doc"]).collect()}
+    assert got == want and got_doc == want_doc
