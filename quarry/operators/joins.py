@@ -1,22 +1,20 @@
-"""Joins against small tables with a checked size bound."""
+"""Joins of a large table against a compact derived one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by ``join_small``.
-BROADCAST_ROW_LIMIT = 2_000_000
+from quarry.session import run_dir
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when it is small.
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` to a derived lookup table that is expected to be compact.
 
-    The size of ``small`` is counted first (it is a derived, compact table);
-    above ``max_rows`` the join falls back to a shuffle join, where adaptive
-    execution can still split skewed keys.
+    The lookup is written to the shared folder and read back, so the planner
+    knows its size in bytes. Spark then broadcasts it below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides above.
     """
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+    spark = big.sparkSession
+    path = run_dir(spark, "lookup")
+    lookup.write.parquet(path)
+    return big.join(spark.read.schema(lookup.schema).parquet(path), on, how)

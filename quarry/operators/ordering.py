@@ -44,17 +44,25 @@ def _offsets(ranged: DataFrame, weight) -> DataFrame:
 
 
 def with_position(df: DataFrame, order_cols: list, name: str = "pos",
-                  partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position in the total order ``order_cols``.
+                  partitions: int | None = None, start: int = 1) -> DataFrame:
+    """Add a position, counted from ``start``, in the total order ``order_cols``.
 
     ``order_cols`` should make the order total (end with a unique key);
-    ties are otherwise numbered in an arbitrary order.
+    ties are otherwise numbered in an arbitrary order. The rows are shuffled
+    once: each range is sorted and numbered where it lies, and the sizes of
+    the earlier ranges are added.
     """
-    ranged = range_partition(df, order_cols, partitions)
-    offsets = _offsets(ranged, F.lit(1))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
-    out = ranged.join(F.broadcast(offsets), "_part")  # one row per partition
-    return out.withColumn(name, (F.col("_offset") + local).cast("long")).drop("_part", "_offset")
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    # the generated id holds the partition number above its 33 low bits, which count the rows
+    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True))
+    part = F.shiftright("_at", 33)
+    offsets = _offsets(ranged.select(part.alias("_part")), F.lit(1))
+    row = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    out = ranged.withColumn("_part", part).join(F.broadcast(offsets), "_part")  # one row per partition
+    return out.withColumn(name, (F.col("_offset") + row + start).cast("long")).drop("_part", "_offset", "_at")
 
 
 def with_running_total(df: DataFrame, order_cols: list, weight: str,
@@ -78,9 +86,3 @@ def running_total_of(ranged: DataFrame, order_cols: list, weight: str,
     return (out.withColumn(through, thru)
             .withColumn(before, (F.col(through) - F.col(weight)).cast("long"))
             .drop("_part", "_offset"))
-
-
-def first_n(df: DataFrame, order_cols: list, n: int, name: str = "pos") -> DataFrame:
-    """The first ``n`` rows in order, numbered from 1 (a top-k, then n rows)."""
-    top = df.orderBy(*order_cols).limit(n)
-    return top.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("int"))

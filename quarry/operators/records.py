@@ -30,10 +30,10 @@ def route_by_code(df: DataFrame, code_col: str, codes: DataFrame, code_key: str
 
     The code table is joined with a size-checked broadcast.
     """
-    from quarry.operators.joins import join_small
+    from quarry.operators.joins import join_lookup
 
     routes = codes.select(F.col(code_key).alias("_code"), F.col(bucket_col).alias("_bucket"))
-    joined = join_small(df, routes, F.col(code_col) == F.col("_code"), "left")
+    joined = join_lookup(df, routes, F.col(code_col) == F.col("_code"), "left")
     fallback = F.lit(overflow) if overflow is not None else F.lit(None)
     return joined.withColumn(bucket_col, F.coalesce(F.col("_bucket"), fallback).cast("int")) \
         .drop("_code", "_bucket")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import trimmed_decimal_text
-from quarry.operators.joins import join_small
+from quarry.operators.joins import join_lookup
 from quarry.operators.ordering import with_position
 from quarry.operators.stats import counts_with_marginals, group_summary, relative_frequency
 from quarry.plans._io import output, table
@@ -69,7 +69,7 @@ def bank_lines_incremental_load(spark: SparkSession, folder: str, state: str | N
     loads only the files not yet committed. Returns the target table.
     """
     loader = IncrementalCallLoader(spark, state or run_dir(spark, "bank_lines_incremental_load"))
-    loader.run(table(spark, folder, LINES, spread=False), files_per_batch)
+    loader.run(table(spark, folder, LINES), files_per_batch)
     return loader.target()
 
 
@@ -98,7 +98,7 @@ def job_bucket_split(spark: SparkSession, folder: str, out: str | None = None,
     calls = valid_calls(spark, folder).select("line_id", "job", "age", "balance")
     routes = table(spark, folder, "job_routes").select(F.col("job").alias("_route"),
                                                        F.col("bucket").alias("_bucket"))
-    routed = join_small(calls, routes, F.col("job") == F.col("_route"), "left")
+    routed = join_lookup(calls, routes, F.col("job") == F.col("_route"), "left")
     line = F.concat(_or_empty("job"), F.lit("\tAge = "), _or_empty("age"), F.lit(" Balance = "),
                     _or_empty("balance"))
     res = checkpointed(routed.select("line_id", "job",

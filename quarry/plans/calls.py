@@ -18,7 +18,7 @@ from quarry.operators.features import (
     drop_column_ranges as drop_ranges, equal_frequency_bins as freq_bins,
     equal_width_bins as width_bins, index_categories, assemble_features,
 )
-from quarry.operators.joins import join_small
+from quarry.operators.joins import join_lookup
 from quarry.operators.stats import running_extreme_summary, sentinel_profile
 from quarry.plans._io import output, table
 from quarry.session import checkpointed
@@ -89,7 +89,7 @@ def five_feature_export(spark: SparkSession, folder: str, out: str | None = None
         for c in ("job", "marital", "education"):
             look = idx.where(F.col("column_name") == c).select(
                 F.col("value").alias(f"_{c}_v"), F.col("idx").alias(f"{c}_idx"))
-            calls = join_small(calls.withColumn(f"_{c}_k", norm_category(c)), look,
+            calls = join_lookup(calls.withColumn(f"_{c}_k", norm_category(c)), look,
                                F.col(f"_{c}_k") == F.col(f"_{c}_v"), "inner")
         res = checkpointed(calls.select("call_id", vector_text(
             ["age", "balance", "job_idx", "marital_idx", "education_idx"], "()").alias("line")))

@@ -1,8 +1,8 @@
 """Session helpers: a tuned SparkSession and the shared work folder.
 
 Jobs that must cut lineage or write intermediate tables use the folder named
-by ``spark.checkpoint.dir``. On a cluster that setting names a shared file
-system; it is only filled in here when it is unset (local runs and tests).
+by ``spark.checkpoint.dir``. On a cluster that setting must name a folder that
+every executor shares; only a local session may go without it.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "quarry",
@@ -42,9 +42,10 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set - a local session - a fresh folder is made and
-    registered as the checkpoint folder.
+    Reads the context's checkpoint folder or ``spark.checkpoint.dir``. A local
+    session with neither gets a fresh temporary folder. Any other session
+    raises an error: a machine-local folder would lose the data of executors
+    on other machines.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,11 +53,18 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not is_local(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="quarry-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def is_local(master: str) -> bool:
+    """Whether the session's tasks run inside the driver's own process."""
+    return master == "local" or master.startswith("local[")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark).rstrip('/')}/runs/{job}/{uuid.uuid4().hex}"
@@ -67,23 +75,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True):
-    """Read one Parquet table of an input folder.
-
-    With ``spread`` a table that arrives in fewer splits than the cluster
-    has task slots (a small single file, say) is spread round-robin over
-    the default parallelism, so per-row parsing uses every core. Large
-    tables already have more splits than slots and are left as they are.
-    """
-    df = spark.read.parquet(table_path(folder, name))
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one Parquet table of an input folder."""
+    return spark.read.parquet(table_path(folder, name))
 
 
-def checkpointed(df):
+def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder and cut its lineage.
 
     Used where one result feeds several outputs (a written copy and the

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.evaluation import with_columns_once
 from quarry.functions.parsing import split_outside_quotes, strip_enclosing
-from quarry.operators.joins import join_small
+from quarry.operators.joins import join_lookup
 
 _NUMERIC_TYPES = ("numeric", "real", "integer")
 
@@ -79,7 +79,7 @@ def arff_cells(lines: DataFrame, file_col: str = "file_id", line_col: str = "lin
     heads = body.where(F.lower(F.col("_t")).rlike(r"^@data\b")).groupBy(file_col).agg(
         F.min(line_col).alias("_data_at"))
     layout = layout.join(heads, file_col)
-    data = join_small(body, layout, file_col, "inner")
+    data = join_lookup(body, layout, file_col, "inner")
     data = data.where(F.col(line_col) > F.col("_data_at"))
     fields = F.transform(split_outside_quotes(F.col("_t"), ",", "'", escape=True),
                          lambda x: strip_enclosing(F.trim(x), "'"))
