@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,22 +34,55 @@ TABLE_FRAME = b"Q*M\x18"
 MAGIC = b"TOKENSEEK1".ljust(16, b"\0")
 #: Ids of one frame at least, unless the file ends; a longer document is one frame.
 FRAME_IDS = 1 << 18
+#: Words passed to the tokenizer in one string.
+TOGETHER = 64
+#: A letter before a mark other than an apostrophe: tokenizers that split words from marks split here.
+BEFORE_MARK = r"(\p{L})([!-&(-/:-@\[-`{-~])"
 
 
 def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[list[int]]]:
-    """Ids of single words by a tokenizers file, without special tokens."""
+    """Ids of single words by a tokenizers file, without special tokens.
+
+    Words of letters alone are passed on many at a time where the file marks the
+    last id of a word, which tells them apart again.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    last[[i for t, i in tokenizer.get_vocab().items() if mark and t.endswith(mark)]] = True
+
+    def ids(words: list[str]) -> list[list[int]]:
+        return [e.ids for k in range(0, len(words), 4096) for e in tokenizer.encode_batch_fast(words[k:k + 4096], add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = [i for i, w in enumerate(words) if mark and w.isalpha()]
+        other = sorted(set(range(len(words))) - set(plain))
+        out = [[]] * len(words)
+        for i, found in zip(other, ids([words[i] for i in other])):
+            out[i] = found
+        for k in range(0, len(plain), TOGETHER):
+            part = plain[k:k + TOGETHER]
+            found = ids([" ".join(words[i] for i in part)])[0]
+            cuts = (np.flatnonzero(last[found]) + 1).tolist()
+            if len(cuts) != len(part):  # a letter for Python that the tokenizer splits off
+                for i, alone in zip(part, ids([words[i] for i in part])):
+                    out[i] = alone
+                continue
+            for i, start, end in zip(part, [0, *cuts], cuts):
+                out[i] = found[start:end]
+        return out
+
+    return encode
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text", frame_ids: int = FRAME_IDS) -> None:
     """Encode every whole text, append ``end_id`` and write the ids in ascending order of document id.
 
-    The tokenizer must lower-case A-Z and drop white space. Null and empty texts
+    The tokenizer must lower-case A-Z, drop white space and split letters from marks. Null and empty texts
     become the end id alone. Rows that repeat an id are written one after
     the other; rows with a null id are refused, as nothing could ask for them.
     """
@@ -66,10 +100,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 def _encoded(batches: Iterator[pa.RecordBatch], words: WordIds, end_id: int) -> Iterator[tuple]:
     """Document ids, id counts and ids, step by step."""
-    for batch in steps(batches, "text"):
+    for batch in steps(batches, "text", 4 << 20):
         coded = code_words(column_of(batch, "text"))
-        ends, ids = words.learn(coded.vocabulary)(coded.codes)
-        bounds = ends[coded.bounds]
+        # words become parts, so that the tokenizer meets a word once whatever marks follow it
+        parts = pc.split_pattern(pc.replace_substring_regex(coded.vocabulary, BEFORE_MARK, r"\1 \2"), " ")
+        distinct = parts.flatten().dictionary_encode()
+        ends, flat = words.learn(distinct.dictionary)(distinct.indices.to_numpy())
+        limits = ends[parts.offsets.to_numpy()]
+        counts = np.diff(limits)[coded.codes]
+        ids = flat[spans(limits[:-1][coded.codes], counts)]
+        bounds = np.concatenate([[0], np.cumsum(counts)])[coded.bounds]
         out = np.insert(ids, bounds[1:], end_id).astype("<u4")
         yield batch.column("id").to_numpy(), np.diff(bounds) + 1, out
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from quarry.llm.words import spans
 
 #: Words whose ids a task remembers; beyond it the memory is emptied and fills again.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 class WordIds:
