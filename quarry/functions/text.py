@@ -62,3 +62,8 @@ def initials_text(normalized, skip_last: int = 0) -> Column:
 def first_letters(arr) -> Column:
     """The first character of every element of a string array."""
     return F.transform(_col(arr), lambda w: F.substring(w, 1, 1))
+
+
+def strip_space(c) -> Column:
+    """``c`` without white space of any kind (tabs and carriage returns too) at its ends."""
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")

@@ -16,8 +16,8 @@ from quarry.operators.ordering import with_position
 from quarry.operators.stats import counts_with_marginals, group_summary, relative_frequency
 from quarry.plans._io import output, table
 from quarry.session import checkpointed, run_dir
-from quarry.sources.bank import CALL_FIELDS, classify_call_lines, read_delimited, typed_calls
-from quarry.sources.incremental import IncrementalCallLoader
+from quarry.sources.bank import classify_call_lines, read_delimited, typed_calls, write_call_tables
+from quarry.sources.incremental import TARGET_SCHEMA, IncrementalCallLoader
 from quarry.sources.sinks import write_by_bucket, write_sorted_lines
 
 LINES = "bank_lines"
@@ -35,41 +35,24 @@ def valid_calls(spark: SparkSession, folder: str) -> DataFrame:
 def bank_lines_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse call files into typed rows and quarantine invalid lines.
 
-    One pass writes a dataset partitioned by status: ``status=valid`` holds
-    the typed rows, ``status=rejected`` the rejected lines (line_id,
-    file_name, value). Blank and header lines are skipped. Returns the
-    typed rows, read back from the written table.
+    ``<out>/rows`` gets the typed rows, ``<out>/rejects`` the rejected lines
+    (line_id, file_name, value). Blank and header lines are skipped. Returns
+    the typed rows, read back from the written table.
     """
     path = output(spark, "bank_lines_ingest", out)
-    cls = classify_call_lines(_lines(spark, folder)).where(F.col("status").isin("valid", "rejected"))
-    staged = cls.select(
-        "status", "line_id", "file_name",
-        F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
-        *[(F.get(F.col("fields"), i).try_cast("int") if t == "int" else F.get(F.col("fields"), i))
-          .alias(n) for i, (n, t) in enumerate(CALL_FIELDS)])
-    staged.write.partitionBy("status").parquet(path)
-    cols = ["line_id", "file_name"] + [n for n, _ in CALL_FIELDS]
-    # the schema is given so that an input without valid lines reads back empty
-    return (spark.read.schema(staged.schema).parquet(path)
-            .where(F.col("status") == "valid").select(*cols))
-
-
-def ingest_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined lines written by ``bank_lines_ingest`` at ``path``."""
-    schema = "line_id bigint, file_name string, value string, status string"
-    return (spark.read.schema(schema).parquet(path).where(F.col("status") == "rejected")
-            .select("line_id", "file_name", "value"))
+    write_call_tables(_lines(spark, folder), f"{path}/rows", f"{path}/rejects")
+    return spark.read.schema(TARGET_SCHEMA).parquet(f"{path}/rows")
 
 
 def bank_lines_incremental_load(spark: SparkSession, folder: str, state: str | None = None,
-                                files_per_batch: int = 16) -> DataFrame:
+                                lines_per_batch: int = 1_000_000) -> DataFrame:
     """Load call files in batches, resumable after a stop or crash.
 
     ``state`` is the loader's durable folder; a new run on the same folder
     loads only the files not yet committed. Returns the target table.
     """
     loader = IncrementalCallLoader(spark, state or run_dir(spark, "bank_lines_incremental_load"))
-    loader.run(table(spark, folder, LINES), files_per_batch)
+    loader.run(table(spark, folder, LINES), lines_per_batch)
     return loader.target()
 
 
@@ -162,3 +145,12 @@ def bank_file_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 def read_delimited_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Positional split of call lines (quotes removed, headers dropped)."""
     return read_delimited(_lines(spark, folder))
+
+
+def job_route_bucket_counts(spark: SparkSession, folder: str, catch_all: int = 11) -> DataFrame:
+    """Call lines per output bucket and job, and routes without lines, to check a route table before a split."""
+    jobs = valid_calls(spark, folder).groupBy("job").agg(F.count("*").alias("n_lines"))
+    routes = table(spark, folder, "job_routes").select(F.col("job").alias("_route"), F.col("bucket").alias("_bucket"))
+    both = jobs.join(routes, F.col("job") == F.col("_route"), "full")
+    return both.select(F.coalesce("_bucket", F.lit(catch_all)).cast("int").alias("bucket"), F.coalesce("job", "_route").alias("job"),
+                       F.col("_route").isNotNull().alias("has_route"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))

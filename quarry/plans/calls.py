@@ -24,6 +24,7 @@ from quarry.plans._io import output, table
 from quarry.session import checkpointed
 from quarry.sources.arff import arff_lines, write_arff
 from quarry.sources.sinks import write_key_value, write_lines, write_table
+from quarry.sources.text_lines import read_csv_inferred, write_csv
 
 CALLS = "marketing_calls"
 
@@ -209,3 +210,25 @@ def binned_calls(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame
 def equal_frequency_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Age and balance in three near-equal bins that never split equal values."""
     return binned_calls(spark, folder, []).select("call_id", "age_bin", "balance_bin")
+
+
+def calls_csv_export_reload(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """All calls written as ';'-separated text with a header and read back with inferred column types."""
+    path = output(spark, "calls_csv_export_reload", out)
+    calls = table(spark, folder, "marketing_calls")
+    write_csv(calls, path)
+    return read_csv_inferred(spark, path, known=dict(calls.dtypes))
+
+
+def subscription_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per value of each category: calls, subscriptions, their rate, and the rate against that of all calls."""
+    columns = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month", "poutcome"]
+    calls = table(spark, folder, "marketing_calls").select("call_id", *columns, "y").dropDuplicates(["call_id"])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), norm_category(c).alias("value")) for c in columns])
+    counts = (calls.select(F.inline(cells), (norm_category("y") == "yes").alias("_yes"))
+              .groupBy("column_name", "value").agg(F.count("*").alias("n_calls"), F.count_if("_yes").alias("n_subscribed")))
+    # every call has one value per column, so any one column's counts are those of all calls
+    one = Window.partitionBy("column_name")
+    base = F.sum("n_subscribed").over(one) / F.sum("n_calls").over(one)
+    rate = F.col("n_subscribed") / F.col("n_calls")
+    return counts.select("*", rate.alias("rate"), F.when(base > 0, rate / base).alias("lift"))

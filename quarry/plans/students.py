@@ -132,3 +132,10 @@ def approx_distinct_students_by_campus(spark: SparkSession, folder: str,
     kept = filter_id_year(records(spark, folder), "roll")
     return kept.groupBy(roll_campus("roll").alias("campus")).agg(
         F.approx_count_distinct("roll", rsd).alias("approx_students"))
+
+
+def student_retake_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per student and subject: attempts with different grades, and the best points reached."""
+    recs = records(spark, folder).select("roll", F.upper("subject").alias("subject"), F.upper("grade").alias("grade")).distinct()
+    return recs.groupBy("roll", "subject").agg(F.count("*").alias("attempts"),
+                                               F.max(grade_points("grade")).cast("int").alias("best_points"))

@@ -96,3 +96,13 @@ def read_delimited(lines: DataFrame, names: list[tuple[str, str]] | None = None,
 
 def _regex_quote(sep: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in sep)
+
+
+def write_call_tables(lines: DataFrame, rows_path: str, rejects_path: str) -> None:
+    """Write valid lines as typed rows and rejected ones as (line_id, file_name, value); lines are parsed once."""
+    found = classify_call_lines(lines).persist()
+    try:
+        typed_calls(found).select("line_id", "file_name", *[n for n, _ in CALL_FIELDS]).write.parquet(rows_path)
+        found.where(F.col("status") == "rejected").select("line_id", "file_name", "value").write.parquet(rejects_path)
+    finally:
+        found.unpersist()

@@ -1,177 +1,86 @@
-"""Restartable, file-at-a-time loading of raw call files.
-
-Files become visible in batches. Each batch is parsed by one Spark job that
-writes every file's valid rows and rejected lines, partitioned by file,
-into a private staging folder. Each file is then committed by one rename of
-its folder into ``committed/`` - the commit is atomic, so a file is either
-wholly present or absent - and recorded in ``ledger/``. A restart reads the
-ledger (and any committed folder the ledger missed because the run stopped
-right after the rename) and skips those files, so no line is lost or loaded
-twice. Nothing is ever deleted: staging folders of a killed run are left
-for the operator to remove.
+"""Restartable loading of raw call files in batches.
+
+A batch parses some files and writes their typed rows, rejected lines and names
+into a folder of its own. The batch counts once an empty marker file named after
+it exists, which is created last. Readers and restarts look only at marked
+batches, so a file is wholly there or not at all, and a folder that a killed run
+left behind is never read. Nothing is deleted or moved.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.bank import CALL_FIELDS, classify_call_lines
+from quarry.operators.ordering import with_running_total
+from quarry.session import checkpointed
+from quarry.sources.bank import CALL_FIELDS, write_call_tables
 
-TARGET_SCHEMA = "line_id bigint, file_name string, " + ", ".join(
-    f"{n} {t}" for n, t in CALL_FIELDS)
+TARGET_SCHEMA = "line_id bigint, file_name string, " + ", ".join(f"{n} {t}" for n, t in CALL_FIELDS)
 REJECT_SCHEMA = "line_id bigint, file_name string, value string"
-
-
-def file_key(name: str) -> str:
-    """A folder-safe, stable key for a file name."""
-    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:20]
-
-
-class _FS:
-    """The few Hadoop file system calls the loader needs (works on any
-    Hadoop-compatible store the cluster is configured for)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(root).getFileSystem(self._conf)
-
-    def path(self, p: str):
-        return self._Path(p)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs.exists(self.path(p)))
-
-    def mkdirs(self, p: str) -> None:
-        self._fs.mkdirs(self.path(p))
-
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self.path(src), self.path(dst)))
-
-    def children(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [str(s.getPath().getName()) for s in self._fs.listStatus(self.path(p))]
-
-    def write_text(self, p: str, text: str) -> None:
-        out = self._fs.create(self.path(p), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
+FILE_SCHEMA = "file_name string"
 
 
 class IncrementalCallLoader:
-    """Loads call files into ``<state>/committed`` with a durable ledger."""
+    """Loads call files into the folder ``state_dir``, each file once over any number of runs."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state = state_dir.rstrip("/")
-        self.fs = _FS(spark, self.state)
-
-    # -- durable record -------------------------------------------------
-    def finished(self) -> set[str]:
-        """Keys of files already committed (ledger entries and committed folders)."""
-        done = {n[:-5] for n in self.fs.children(f"{self.state}/ledger") if n.endswith(".json")}
-        for key in self.fs.children(f"{self.state}/committed"):
-            if key not in done and not key.startswith("_") and not key.startswith("."):
-                self._record(key, None)
-                done.add(key)
-        return done
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.state).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _record(self, key: str, name: str | None) -> None:
-        entry = f"{self.state}/ledger/{key}.json"
-        if not self.fs.exists(entry):
-            self.fs.mkdirs(f"{self.state}/ledger")
-            self.fs.write_text(entry, json.dumps({"key": key, "file_name": name}))
-
-    # -- loading --------------------------------------------------------
-    def pending(self, lines: DataFrame) -> list[str]:
-        """Visible files not yet committed, earliest arrival first.
-
-        Only the per-file summary (name, first arrival) reaches the driver.
-        """
-        done = self.finished()
-        files = (lines.groupBy("file_name").agg(F.min("arrived_at").alias("first"))
-                 .orderBy("first", "file_name").collect())
-        return [r["file_name"] for r in files if file_key(r["file_name"]) not in done]
-
-    def load_batch(self, lines: DataFrame, names: list[str]) -> None:
-        """Parse one batch of files and commit each file atomically."""
-        if not names:
-            return
-        run = f"{self.state}/staging/{uuid.uuid4().hex}"
-        keys = {n: file_key(n) for n in names}
-        # the batch's files as a pushed-down IN filter: Parquet statistics and
-        # dictionaries let the scan skip row groups of other files
-        key_of = F.create_map(*[x for n, k in keys.items() for x in (F.lit(n), F.lit(k))])
-        # each task takes the lines of one file (or one slice of a large
-        # file), so a file's rows land in a few output files; the salt
-        # spreads the batch over the cluster even when one file dominates
-        slots = self.spark.sparkContext.defaultParallelism
-        salt = max(1, slots // len(names))
-        batch = (lines.where(F.col("file_name").isin(list(keys)))
-                 .withColumn("_file_key", key_of[F.col("file_name")])
-                 .repartition(max(slots, len(names)), "_file_key",
-                              F.pmod(F.xxhash64("line_id"), F.lit(salt))))
-        cls = classify_call_lines(batch).where(F.col("status").isin("valid", "rejected"))
-        staged = cls.select(
-            "_file_key", "status", "line_id", "file_name",
-            F.when(F.col("status") == "rejected", F.col("value")).alias("value"),
-            *[(F.get(F.col("fields"), i).try_cast("int") if t == "int"
-               else F.get(F.col("fields"), i)).alias(n) for i, (n, t) in enumerate(CALL_FIELDS)])
-        staged.write.partitionBy("_file_key", "status").parquet(f"{run}/data")
-        for name, key in keys.items():
-            self._commit(run, name, key)
-
-    def _commit(self, run: str, name: str, key: str) -> None:
-        final = f"{self.state}/committed/{key}"
-        if self.fs.exists(final):
-            self._record(key, name)
-            return
-        pack = f"{run}/pack/{key}"
-        self.fs.mkdirs(pack)
-        for status, sub in (("valid", "rows"), ("rejected", "rejects")):
-            src = f"{run}/data/_file_key={key}/status={status}"
-            if self.fs.exists(src):
-                self.fs.rename(src, f"{pack}/{sub}")
-            else:
-                self.fs.mkdirs(f"{pack}/{sub}")
-        self.fs.mkdirs(f"{self.state}/committed")
-        if self.fs.rename(pack, final):
-            self._record(key, name)
-
-    def run(self, lines: DataFrame, files_per_batch: int = 8, max_batches: int | None = None) -> int:
+    def batches(self) -> list[str]:
+        """Names of the committed batches."""
+        folder = self._path(f"{self.state}/committed")
+        if not self._fs.exists(folder):
+            return []
+        return sorted(str(f.getPath().getName()) for f in self._fs.listStatus(folder))
+
+    def _read(self, part: str, schema: str) -> DataFrame:
+        paths = [f"{self.state}/batches/{b}/{part}" for b in self.batches()]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def pending(self, lines: DataFrame, lines_per_batch: int) -> DataFrame:
+        """(file_name, batch) of the files that no committed batch holds, by arrival, in batches of about equal size."""
+        files = lines.groupBy("file_name").agg(F.min("arrived_at").alias("first"), F.count("*").alias("n"))
+        new = files.join(self._read("files", FILE_SCHEMA), "file_name", "left_anti")
+        placed = with_running_total(new, ["first", "file_name"], "n")
+        return placed.select("file_name", F.floor(F.col("total_before") / lines_per_batch).alias("batch"))
+
+    def load_batch(self, lines: DataFrame, files: DataFrame) -> None:
+        """Write the lines of ``files`` (file_name) as one batch, then commit it."""
+        name = uuid.uuid4().hex
+        folder = f"{self.state}/batches/{name}"
+        write_call_tables(lines.join(files, "file_name", "left_semi"), f"{folder}/rows", f"{folder}/rejects")
+        files.select("file_name").write.parquet(f"{folder}/files")
+        self.commit(name)
+
+    def commit(self, name: str) -> None:
+        """Make a written batch count; an error leaves it uncommitted, and its files pending."""
+        if not self._fs.createNewFile(self._path(f"{self.state}/committed/{name}")):
+            raise OSError(f"batch {name} could not be committed")
+
+    def run(self, lines: DataFrame, lines_per_batch: int = 1_000_000, max_batches: int | None = None) -> int:
         """Load pending files in batches; returns the number of batches run."""
-        todo = self.pending(lines)
-        batches = 0
-        for start in range(0, len(todo), files_per_batch):
-            if max_batches is not None and batches >= max_batches:
+        todo = checkpointed(self.pending(lines, lines_per_batch))
+        last = todo.agg(F.max("batch")).first()[0]
+        done = 0
+        for number in range(0 if last is None else last + 1):
+            if max_batches is not None and done >= max_batches:
                 break
-            self.load_batch(lines, todo[start:start + files_per_batch])
-            batches += 1
-        return batches
-
-    # -- results --------------------------------------------------------
-    def _read(self, sub: str, schema: str, cols: list[str]) -> DataFrame:
-        paths = [f"{self.state}/committed/{k}/{sub}" for k in self.fs.children(f"{self.state}/committed")]
-        paths = [p for p in paths if any(c.endswith(".parquet") for c in self.fs.children(p))]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(
-            schema if sub == "rejects" else schema + ", value string").parquet(*paths).select(*cols)
+            files = todo.where(F.col("batch") == number).select("file_name")
+            if not files.isEmpty():  # a file larger than a batch leaves numbers without files
+                self.load_batch(lines, files)
+                done += 1
+        return done
 
     def target(self) -> DataFrame:
-        """The loaded typed rows of all committed files."""
-        cols = ["line_id", "file_name"] + [n for n, _ in CALL_FIELDS]
-        return self._read("rows", TARGET_SCHEMA, cols)
+        """The typed rows of all committed files."""
+        return self._read("rows", TARGET_SCHEMA)
 
     def quarantine(self) -> DataFrame:
-        """Rejected lines of all committed files."""
-        return self._read("rejects", REJECT_SCHEMA, ["line_id", "file_name", "value"])
+        """The rejected lines of all committed files."""
+        return self._read("rejects", REJECT_SCHEMA)

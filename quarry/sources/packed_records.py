@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import strip_space
+
 
 def read_packed_records(lines: DataFrame, names: tuple[str, ...] = ("roll", "subject", "grade"),
                         record_sep: str = ";", field_sep: str = ",",
@@ -16,7 +18,7 @@ def read_packed_records(lines: DataFrame, names: tuple[str, ...] = ("roll", "sub
     others are dropped. Records are numbered from 1 in line order and their
     fields are trimmed. Null lines give nothing.
     """
-    pieces = F.filter(F.transform(F.split(F.col(value_col), record_sep, -1), lambda x: F.trim(x)),
+    pieces = F.filter(F.transform(F.split(F.col(value_col), record_sep, -1), strip_space),
                       lambda p: p != "")
     records = F.filter(pieces, lambda p: F.size(F.split(p, field_sep, -1)) == len(names))
     exploded = lines.select(id_col, F.posexplode(records).alias("_pos", "_rec"))
@@ -24,7 +26,7 @@ def read_packed_records(lines: DataFrame, names: tuple[str, ...] = ("roll", "sub
     return exploded.select(
         id_col,
         (F.col("_pos") + 1).cast("int").alias("rec_no"),
-        *[F.trim(F.get(parts, i)).alias(n) for i, n in enumerate(names)],
+        *[strip_space(F.get(parts, i)).alias(n) for i, n in enumerate(names)],
     )
 
 
@@ -36,7 +38,7 @@ def explode_fields(lines: DataFrame, seps: str = ";,", value_col: str = "value",
     kept tokens of their line.
     """
     pattern = "[" + "".join("\\" + s for s in seps) + "]"
-    tokens = F.filter(F.transform(F.split(F.col(value_col), pattern, -1), lambda x: F.trim(x)),
+    tokens = F.filter(F.transform(F.split(F.col(value_col), pattern, -1), strip_space),
                       lambda t: t != "")
     return (lines.select(id_col, F.posexplode(tokens).alias("_pos", "token"))
             .select(id_col, (F.col("_pos") + 1).cast("int").alias("token_no"), "token"))

@@ -32,13 +32,27 @@ def split_document_lines(docs: DataFrame, id_col: str = "doc_id",
             .select(id_col, (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+#: Keeps quotes, spaces, nulls and empty strings apart in delimited text.
+CSV_RULES = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";", known: dict[str, str] | None = None) -> DataFrame:
     """Delimited files with a header row, types inferred from the values.
 
-    Inference reads the data once more; for large recurring loads prefer
-    ``read_delimited`` with a declared schema.
+    ``known`` names the types of columns whose values could suggest another,
+    such as codes of digits. Inference reads the data once more; for large
+    recurring loads prefer ``read_delimited`` with a declared schema.
     """
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
+    inferred = spark.read.csv(path, sep=sep, inferSchema=True, **CSV_RULES)
+    if not known:
+        return inferred
+    schema = ", ".join(f"`{n}` {known.get(n, t)}" for n, t in inferred.dtypes)
+    return spark.read.csv(path, sep=sep, schema=schema, **CSV_RULES)
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
+    """Delimited text with a header row, readable by ``read_csv_inferred``."""
+    df.write.csv(path, sep=sep, **CSV_RULES)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from quarry.functions.evaluation import with_columns_once
 # Sizes of the vector sets held in the point lines.
 VECTOR_SIZES = {"five": 5, "seven": 7}
 
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_vectors(lines: DataFrame, sizes: dict[str, int] | None = None,

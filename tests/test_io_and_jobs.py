@@ -56,18 +56,21 @@ def test_incremental_load_resumes_without_loss_or_duplicates(spark, data_root, s
     expected = job("bank_lines_ingest")(spark, _folder(data_root)).select("line_id").collect()
     state = os.path.join(scratch, "state")
     loader = IncrementalCallLoader(spark, state)
-    assert loader.run(lines, files_per_batch=1, max_batches=1) == 1      # stop after one batch
+    assert loader.run(lines, lines_per_batch=200, max_batches=1) == 1     # stop after one batch
     first = {r["line_id"] for r in loader.target().select("line_id").collect()}
     assert 0 < len(first) < len(expected)
-    # a crash right after a commit rename, before its ledger entry: the
-    # restart must see the committed folder and not load the file again
-    pending = loader.pending(lines)
-    loader.load_batch(lines, pending[:1])
-    from quarry.sources.incremental import file_key
-    os.rename(os.path.join(state, "ledger", file_key(pending[0]) + ".json"),
-              os.path.join(scratch, "moved-ledger-entry.json"))
+
+    def fail(name):
+        raise OSError(name)
+
+    # a crash after a batch was written but before it was committed: it must not be read, and its files load again
+    broken = IncrementalCallLoader(spark, state)
+    broken.commit = fail
+    with pytest.raises(OSError):
+        broken.run(lines, lines_per_batch=300)
     restarted = IncrementalCallLoader(spark, state)
-    restarted.run(lines, files_per_batch=2)
+    assert {r["line_id"] for r in restarted.target().select("line_id").collect()} == first
+    restarted.run(lines, lines_per_batch=500)
     assert restarted.run(lines) == 0                                      # nothing new: no change
     got = [r["line_id"] for r in restarted.target().select("line_id").collect()]
     assert len(got) == len(set(got)) and set(got) == {r["line_id"] for r in expected}
@@ -75,6 +78,22 @@ def test_incremental_load_resumes_without_loss_or_duplicates(spark, data_root, s
     assert len(rejected) == len(set(rejected)) > 0
 
 
+def test_ingest_writes_typed_rows_and_a_three_column_quarantine(spark, data_root, scratch):
+    out = os.path.join(scratch, "ingest")
+    rows = job("bank_lines_ingest")(spark, _folder(data_root), out=out)
+    rejects = spark.read.parquet(out + "/rejects")
+    assert "value" not in spark.read.parquet(out + "/rows").columns
+    assert rejects.columns == ["line_id", "file_name", "value"] and rejects.count() > 0
+    assert rows.join(rejects, "line_id").count() == 0
+
+
+def test_split_writes_each_line_to_the_folder_of_its_bucket(spark, data_root, scratch):
+    out = os.path.join(scratch, "split")
+    rows = job("job_bucket_split")(spark, _folder(data_root), out=out).select("bucket", "line").collect()
+    written = spark.read.text(out).select("bucket", "value").collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, written))
+
+
 def test_stream_ingest_restarts_over_new_files(spark, data_root, scratch):
     src = os.path.join(scratch, "incoming")
     lines = spark.read.parquet(os.path.join(_folder(data_root), "bank_lines.parquet"))

@@ -140,3 +140,15 @@ def test_utc_date_ignores_session_zone(spark):
         assert str(df.select(utc_date("t")).first()[0]) == "2026-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_packed_records_lose_all_white_space_around_fields(spark):
+    lines = spark.createDataFrame([(1, "05L1\t,MATH ,\tA;06K2,ART,B\r")], "line_id long, value string")  # made up for the test
+    got = [tuple(r)[2:] for r in read_packed_records(lines).orderBy("rec_no").collect()]
+    assert got == [("05L1", "MATH", "A"), ("06K2", "ART", "B")]
+
+
+def test_vector_numbers_start_with_a_digit(spark):
+    lines = spark.createDataFrame([(1, "s", "(.5,1.0)"), (2, "s", "(0.5,-1e2)")], "line_id long, set_name string, value string")
+    got = {r["line_id"]: r["features"] for r in parse_vectors(lines, {"s": 2}).collect()}
+    assert got == {1: None, 2: [0.5, -100.0]}
