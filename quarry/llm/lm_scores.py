@@ -45,10 +45,10 @@ def sequences(words: Words, ends: np.ndarray, ids: np.ndarray) -> tuple[np.ndarr
 
 
 def fit_attention(texts: list[str], model_file: str) -> attention_lm.AttentionModel:
-    """Train the attention part on whole texts."""
+    """Train the attention part on whole texts; without any, on the empty one."""
     import sentencepiece
 
-    words = code_words(pa.array(texts, pa.string()))
+    words = code_words(pa.array(texts or [""], pa.string()))
     inputs, targets, bounds = sequences(words, *subwords(model_file).learn(words.vocabulary)(words.codes))
     size = sentencepiece.SentencePieceProcessor(model_file=model_file).get_piece_size()
     return attention_lm.train(inputs, targets, bounds, size)

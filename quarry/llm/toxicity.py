@@ -48,6 +48,8 @@ def tag_words(features: np.ndarray, codes: np.ndarray, bounds: np.ndarray, label
     passages that several documents copy count once. It marks a word if toxic
     documents hold it far more often than their share of all words explains.
     """
+    if not len(codes):
+        return np.zeros(0, bool)
     doc = np.repeat(np.arange(len(labels)), np.diff(bounds))
     around = np.roll(codes, 1).astype(np.int64) * 0x9E3779B1 + np.roll(codes, -1) & (1 << 40) - 1
     strong = np.zeros((1 << HASH_BITS, features.shape[1]), bool)

@@ -264,3 +264,12 @@ def test_whole_tables_of_odd_rows(docs, empty):
     tagger = toxicity.train(["good words here", "bad bad"], np.array([0.0, 1.0]))
     assert toxicity.score_toxicity(docs, tagger).count() == len(TEXTS)
     assert quality.score_quality(empty, model).count() == toxicity.score_toxicity(empty, tagger).count() == 0
+
+
+def test_models_learn_from_nothing_without_failing(empty):
+    from pyspark.sql import functions as F
+
+    labels = empty.select("doc_id", F.lit(1).alias("toxic"), F.lit(1).alias("quality"))
+    assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels)).count() == 0
+    assert quality.score_quality(empty, quality.fit_quality(empty, labels)).count() == 0
+    assert lm_scores.score_documents(empty, F.lit(False), tokenizer("piece_bpe_32k.model")).count() == 0
