@@ -154,3 +154,9 @@ def kmeans_fit(points: DataFrame, k: int = 6, max_iter: int = 20, seed: int = 0,
         model.write().save(model_path)
     return [[float(x) for x in c] for c in model.clusterCenters()]
 
+
+def saved_centers(model_path: str) -> list[list[float]]:
+    """The centres of a model that ``kmeans_fit`` saved."""
+    from pyspark.ml.clustering import KMeansModel
+
+    return [[float(x) for x in c] for c in KMeansModel.load(model_path).clusterCenters()]

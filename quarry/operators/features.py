@@ -10,24 +10,26 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import range_partition, running_total_of
 
 
-def equal_width_bins(df: DataFrame, col: str, bins: int, out: str | None = None) -> DataFrame:
-    """Bin ``col`` into ``bins`` equal intervals between its min and max.
+def equal_width_bins(df: DataFrame, bins: dict[str, int], measured: DataFrame | None = None) -> DataFrame:
+    """Add ``<col>_bin`` for each column of ``bins``: equal intervals between its min and max.
 
     Cuts are ``lo + i * (hi - lo) / bins``; the bin is the number of cuts the
     value is strictly greater than, so intervals are right-closed and a
-    constant column is all bin 0. Nulls get a null bin. The min and max are
-    one global aggregate joined back as a single broadcast row.
+    constant column is all bin 0. Nulls get a null bin. One aggregate over
+    ``measured`` (``df`` by default) finds the limits of all columns. Repeated
+    rows do not change them, so it may be the table before de-duplication.
     """
-    out = out or f"{col}_bin"
-    stats = df.agg(F.min(col).cast("double").alias("_lo"), F.max(col).cast("double").alias("_hi"))
-    x = F.col(col).cast("double")
-    span = F.col("_hi") - F.col("_lo")
-    greater = sum((F.when(x > F.col("_lo") + (F.lit(float(i)) * span) / F.lit(float(bins)), F.lit(1))
-                   .otherwise(F.lit(0)) for i in range(1, bins)), F.lit(0))
-    # stats is a single row
-    return (df.crossJoin(F.broadcast(stats))
-            .withColumn(out, F.when(F.col(col).isNotNull(), greater.cast("int")))
-            .drop("_lo", "_hi"))
+    limits = (df if measured is None else measured).agg(
+        *[F.min(c).cast("double").alias(f"{c}_lo") for c in bins],
+        *[F.max(c).cast("double").alias(f"{c}_hi") for c in bins]).first()
+    added = {}
+    for c, n in bins.items():
+        lo, hi = limits[f"{c}_lo"], limits[f"{c}_hi"]
+        cuts = [] if lo is None else [lo + i * (hi - lo) / n for i in range(1, n)]
+        x = F.col(c).cast("double")
+        greater = sum((F.when(x > F.lit(cut), F.lit(1)).otherwise(F.lit(0)) for cut in cuts), F.lit(0))
+        added[f"{c}_bin"] = F.when(x.isNotNull(), greater.cast("int"))
+    return df.withColumns(added)
 
 
 def equal_frequency_cuts(df: DataFrame, cols: list[str], bins: int) -> dict[str, list]:

@@ -60,12 +60,12 @@ def group_collect(records: DataFrame, keys: list[str], value, order_by: list[str
     """Per group, the values (nulls left out) in ``order_by`` order.
 
     Meant for groups of bounded size, such as the records of one student;
-    the sort runs on the collected structs inside each group.
+    the sort runs on the collected structs inside each group. Rows without a
+    value are not gathered; a group of such rows alone has an empty list.
     """
-    s = F.struct(*[F.col(c) for c in order_by], value.alias("_v"))
+    s = F.when(value.isNotNull(), F.struct(*[F.col(c) for c in order_by], value.alias("_v")))
     agg = records.groupBy(*keys).agg(F.array_sort(F.collect_list(s)).alias("_s"))
-    vals = F.filter(F.transform(F.col("_s"), lambda x: x["_v"]), lambda v: v.isNotNull())
-    return agg.select(*keys, vals.alias(out))
+    return agg.select(*keys, F.transform(F.col("_s"), lambda x: x["_v"]).alias(out))
 
 
 def group_first(records: DataFrame, keys: list[str], value, order_by: list[str],

@@ -84,9 +84,8 @@ def job_bucket_split(spark: SparkSession, folder: str, out: str | None = None,
     routed = join_lookup(calls, routes, F.col("job") == F.col("_route"), "left")
     line = F.concat(_or_empty("job"), F.lit("\tAge = "), _or_empty("age"), F.lit(" Balance = "),
                     _or_empty("balance"))
-    res = checkpointed(routed.select("line_id", "job",
-                                     F.coalesce("_bucket", F.lit(catch_all)).cast("int").alias("bucket"),
-                                     line.alias("line")))
+    res = routed.select("line_id", "job", F.coalesce("_bucket", F.lit(catch_all)).cast("int").alias("bucket"),
+                        line.alias("line"))
     write_by_bucket(res, "bucket", "line", output(spark, "job_bucket_split", out))
     return res
 
@@ -119,14 +118,12 @@ def age_job_counts_with_totals(spark: SparkSession, folder: str) -> DataFrame:
 def bank_file_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, valid, rejected, blank, header, repeated, first arrival.
 
-    Lines are first grouped by (file, value): a line's class depends only on
-    its text, so each distinct line is classified once, and every copy after
-    the first is a repeat.
+    Every copy of a line after the first in its file is a repeat. Copies meet
+    by the SHA-256 digest of the line, so the shuffle carries no text.
     """
-    lines = _lines(spark, folder)
-    distinct = lines.groupBy("file_name", "value").agg(
-        F.count(F.lit(1)).alias("_c"), F.min("arrived_at").alias("_first"))
-    cls = classify_call_lines(distinct)
+    cls = (classify_call_lines(_lines(spark, folder))
+           .groupBy("file_name", "status", F.unhex(F.sha2("value", 256)).alias("_digest"))
+           .agg(F.count(F.lit(1)).alias("_c"), F.min("arrived_at").alias("_first")))
 
     def per(status: str):
         return F.sum(F.when(F.col("status") == status, F.col("_c")).otherwise(0))

@@ -81,21 +81,21 @@ def category_indexes(spark: SparkSession, folder: str) -> DataFrame:
 
 def five_feature_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """'(age,balance,job idx,marital idx,education idx)' per complete call; written as text."""
-    cols = ["age", "balance", "job", "marital", "education"]
-    calls = _calls(spark, folder)
-    calls = distinct_calls(calls.where(all_present(cols)),
-                           cols)
-    idx = category_indexes(spark, folder).persist()
+    categories = ["job", "marital", "education"]
+    cols = ["age", "balance", *categories]
+    raw = _calls(spark, folder)
+    calls = distinct_calls(raw.where(all_present(cols)), cols)
+    idx = index_categories(distinct_calls(raw, categories), categories, norm_category).persist()
     try:
-        for c in ("job", "marital", "education"):
+        for c in categories:
             look = idx.where(F.col("column_name") == c).select(
                 F.col("value").alias(f"_{c}_v"), F.col("idx").alias(f"{c}_idx"))
             calls = join_lookup(calls.withColumn(f"_{c}_k", norm_category(c)), look,
                                F.col(f"_{c}_k") == F.col(f"_{c}_v"), "inner")
-        res = checkpointed(calls.select("call_id", vector_text(
-            ["age", "balance", "job_idx", "marital_idx", "education_idx"], "()").alias("line")))
     finally:
         idx.unpersist()
+    res = calls.select("call_id", vector_text(
+        ["age", "balance", "job_idx", "marital_idx", "education_idx"], "()").alias("line"))
     write_lines(res, "line", output(spark, "five_feature_export", out))
     return res
 
@@ -105,9 +105,7 @@ def seven_feature_export(spark: SparkSession, folder: str, out: str | None = Non
     vec = seven_feature_vectors(spark, folder)
     res = vec.select("call_id", vector_text([F.col("features")[i] for i in range(7)], "[]")
                      .alias("line"))
-    res = checkpointed(res)
-    path = output(spark, "seven_feature_export", out)
-    write_lines(res, "line", path)
+    write_lines(res, "line", output(spark, "seven_feature_export", out))
     return res
 
 
@@ -187,18 +185,16 @@ def nominal_arff_export(spark: SparkSession, folder: str, out: str | None = None
     calls = distinct_calls(_calls(spark, folder), ARFF_COLUMNS)
     prepared = calls.select("call_id", *[
         (F.col(c) if c in ARFF_NUMERIC else norm_category(c)).alias(c) for c in ARFF_COLUMNS])
-    lines = checkpointed(arff_lines(prepared, relation, "call_id", ARFF_NUMERIC,
-                                    {"credit_default": "default"}))
+    lines = arff_lines(prepared, relation, "call_id", ARFF_NUMERIC, {"credit_default": "default"})
     write_arff(lines, output(spark, "nominal_arff_export", out))
     return lines
 
 
 def equal_width_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Age in three and balance in five equal-width bins per call."""
-    calls = distinct_calls(_calls(spark, folder), ["age", "balance"])
-    calls = width_bins(calls, "age", 3)
-    calls = width_bins(calls, "balance", 5)
-    return calls.select("call_id", "age_bin", "balance_bin")
+    calls = _calls(spark, folder)
+    binned = width_bins(distinct_calls(calls, ["age", "balance"]), {"age": 3, "balance": 5}, measured=calls)
+    return binned.select("call_id", "age_bin", "balance_bin")
 
 
 def binned_calls(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:

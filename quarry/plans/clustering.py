@@ -22,7 +22,7 @@ SEED = 42
 
 def read_vectors(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Valid vectors of the point lines; invalid lines go to a quarantine table."""
-    parsed = checkpointed(parse_vectors(table(spark, folder, "point_lines")))
+    parsed = parse_vectors(table(spark, folder, "point_lines"))
     bad = parsed.where(~F.col("valid") & F.col("value").isNotNull() & (F.trim("value") != ""))
     write_table(bad.select("line_id", "set_name", "value"),
                 output(spark, "read_vectors", out) + "/quarantine")
@@ -72,7 +72,7 @@ def kmeans_lloyd_five_features(spark: SparkSession, folder: str, k_: int = K, to
 
     The movement of every round is logged and written to ``<out>/rounds``.
     """
-    pts = checkpointed(points(spark, folder, "five"))
+    pts = points(spark, folder, "five")
     start = [list(r["center"]) for r in k.sample_centers(pts, k_, "line_id", seed).collect()]
     rows, history = k.kmeans_lloyd(pts, start, tol, max_iter)
     for rnd, moved in history:
@@ -92,7 +92,9 @@ def _seven_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_seven(spark: SparkSession, folder: str, out: str | None):
-    vecs = checkpointed(_seven_vectors(spark, folder))
+    # the seeded start of k-means depends on where rows lie, so each call gets a fixed place
+    places = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vecs = checkpointed(_seven_vectors(spark, folder).repartition(places, "call_id").sortWithinPartitions("call_id"))
     model_path = (out or run_dir(spark, "kmeans_seven_features_cost")) + "/model"
     centers = k.kmeans_fit(vecs, K, 20, SEED, model_path=model_path)
     return vecs, centers
@@ -110,9 +112,16 @@ def kmeans_seven_features_cost(spark: SparkSession, folder: str, out: str | None
     return spark.createDataFrame(rows, "cluster int, center array<double>, size bigint, cost double")
 
 
-def cluster_job_shares(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Share of each job among the calls of each fitted cluster."""
-    vecs, centers = _fit_seven(spark, folder, out)
+def cluster_job_shares(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Share of each job among the calls of each fitted cluster.
+
+    ``model`` is the model folder that ``kmeans_seven_features_cost`` saved;
+    without it the same fit is made again.
+    """
+    if model:
+        vecs, centers = _seven_vectors(spark, folder), k.saved_centers(model)
+    else:
+        vecs, centers = _fit_seven(spark, folder, None)
     assigned = k.assign_clusters(vecs, centers)
     counts = assigned.groupBy("cluster", "job").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("cluster"))

@@ -30,7 +30,7 @@ def _cells(spark: SparkSession, folder: str) -> list[tuple[str, object]]:
 
 
 def baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """call_id, items (present cells) and cells (one slot per column)."""
+    """call_id, items (present cells) and cells (one slot per column), as a per-row view of the saved binned calls."""
     calls = binned_calls(spark, folder, BASKET_COLUMNS)
     cols = _cells(spark, folder)
     return calls.select("call_id", tagged_items(cols).alias("items"),
@@ -60,7 +60,7 @@ def item_run_supports(spark: SparkSession, folder: str) -> DataFrame:
 def chunk_pruned_itemset_job(spark: SparkSession, folder: str, out: str | None = None,
                              chunks: int = 5) -> DataFrame:
     """Chunk-pruned candidate counts (a support lower bound), written as text."""
-    b = checkpointed(baskets(spark, folder))
+    b = baskets(spark, folder)
     min_count = rounded_min_count(MIN_SUPPORT, b.count())
     res = checkpointed(m.chunk_pruned_counts(b, min_count, F.pmod(F.col("call_id"), F.lit(chunks)),
                                              chunks, "cells", len(BASKET_COLUMNS)))
@@ -71,7 +71,7 @@ def chunk_pruned_itemset_job(spark: SparkSession, folder: str, out: str | None =
 
 
 def _itemsets(spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT):
-    b = checkpointed(baskets(spark, folder).select("items"))
+    b = baskets(spark, folder).select("items")
     total = b.count()
     sets = m.frequent_itemsets(b, rounded_min_count(min_support, total))
     return checkpointed(sets), total
@@ -110,11 +110,11 @@ def top_rules_by_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def apriori_high_confidence_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Support lowered in steps of 0.05 until 100 rules reach confidence 0.8."""
-    b = checkpointed(baskets(spark, folder).select("items"))
+    b = baskets(spark, folder).select("items")
     return m.search_support(b, "confidence", 0.8, 100, 20, 0.1)
 
 
 def apriori_high_lift_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Support lowered in steps of 0.05 until 100 rules reach lift 1.2."""
-    b = checkpointed(baskets(spark, folder).select("items"))
+    b = baskets(spark, folder).select("items")
     return m.search_support(b, "lift", 1.2, 100, 20, 0.1)

@@ -16,7 +16,6 @@ from quarry.operators.records import (
     group_first, parse_id, route_by_code, sort_by_id_parts,
 )
 from quarry.plans._io import output, table
-from quarry.session import checkpointed
 from quarry.sources.packed_records import explode_fields, read_packed_records as parse_records
 from quarry.sources.sinks import write_by_bucket
 
@@ -55,7 +54,7 @@ def campus_record_split(spark: SparkSession, folder: str, out: str | None = None
     kept = filter_id_year(records(spark, folder), "roll").withColumn("campus", roll_campus("roll"))
     codes = table(spark, folder, "campus_codes")
     routed = route_by_code(kept, "campus", codes, "code", "bucket", overflow)
-    res = checkpointed(routed.select("line_id", "rec_no", "roll", "campus", "bucket"))
+    res = routed.select("line_id", "rec_no", "roll", "campus", "bucket")
     lines = res.withColumn("_line", F.concat(F.lit("("), F.col("roll"), F.lit(",1)")))
     write_by_bucket(lines, "bucket", "_line", output(spark, "campus_record_split", out))
     return res

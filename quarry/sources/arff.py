@@ -8,12 +8,13 @@ which carry the volume, are parsed by per-row expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.evaluation import with_columns_once
 from quarry.functions.parsing import split_outside_quotes, strip_enclosing
 from quarry.operators.joins import join_lookup
+from quarry.sources.sinks import write_lines
 
 _NUMERIC_TYPES = ("numeric", "real", "integer")
 
@@ -24,9 +25,43 @@ def _content(lines: DataFrame, value_col: str) -> DataFrame:
             .where(F.col("_t").isNotNull() & (F.col("_t") != "") & ~F.col("_t").startswith("%")))
 
 
-def _unquote_list(inner) -> "F.Column":
-    items = split_outside_quotes(inner, ",", "'", escape=True)
-    return F.transform(items, lambda x: strip_enclosing(F.trim(x), "'"))
+def _unquoted(c) -> Column:
+    """A trimmed field without enclosing single quotes and without the backslashes that escape characters in them."""
+    t = F.trim(c)
+    inner = strip_enclosing(t, "'")
+    return F.when(inner == t, t).otherwise(F.regexp_replace(inner, r"\\(.)", "$1"))
+
+
+def _unquoted_fields(c) -> Column:
+    return F.transform(split_outside_quotes(c, ",", "'", escape=True), _unquoted)
+
+
+def _headers(lines: DataFrame, file_col: str, line_col: str, value_col: str) -> DataFrame:
+    """One row per file: relation, the line of ``@data`` and the attributes declared before it, in line order.
+
+    All come from one aggregation over the lines that start with ``@``.
+    """
+    t, line = F.col("_t"), F.col(line_col)
+    heads = _content(lines, value_col).where(t.startswith("@"))
+    heads = heads.withColumn("_kw", F.lower(F.regexp_extract(t, r"^@([A-Za-z]+)", 1)))
+    m = r"(?i)^@attribute\s+('(?:[^'\\]|\\.)*'|\S+)\s*(.*)$"
+    typ = F.trim(F.regexp_extract(t, m, 2))
+    is_domain = typ.startswith("{") & typ.endswith("}")
+    inner = typ.substr(F.lit(2), F.char_length(typ) - 2)
+    attribute = F.struct(line.alias("line"), _unquoted(F.regexp_extract(t, m, 1)).alias("attribute"),
+                         F.lower(typ).isin(*_NUMERIC_TYPES).alias("is_numeric"),
+                         F.when(is_domain, _unquoted_fields(inner)).alias("domain"))
+    relation = _unquoted(F.regexp_extract(t, r"(?i)^@relation\s+(.*)$", 1))
+
+    def of(keyword: str, value: Column) -> Column:
+        return F.when(F.col("_kw") == keyword, value)
+
+    found = heads.groupBy(file_col).agg(
+        F.min(of("data", line)).alias("_data_at"),
+        F.min_by(of("relation", relation), of("relation", line)).alias("relation"),
+        F.array_sort(F.collect_list(of("attribute", attribute))).alias("_attrs"))
+    before_data = F.filter("_attrs", lambda a: F.col("_data_at").isNull() | (a["line"] < F.col("_data_at")))
+    return found.withColumn("_attrs", before_data)
 
 
 def arff_schemas(lines: DataFrame, file_col: str = "file_id", line_col: str = "line_no",
@@ -37,31 +72,10 @@ def arff_schemas(lines: DataFrame, file_col: str = "file_id", line_col: str = "l
     domain (the ``{...}`` values in declared order, null for numeric).
     Comment and blank lines are ignored; keywords match in any case.
     """
-    body = _content(lines, value_col)
-    heads = body.where(F.col("_t").startswith("@"))
-    kw = F.lower(F.regexp_extract(F.col("_t"), r"^@([A-Za-z]+)", 1))
-    heads = heads.withColumn("_kw", kw)
-    per_file = heads.groupBy(file_col).agg(
-        F.min(F.when(F.col("_kw") == "data", F.col(line_col))).alias("_data_at"),
-        F.min_by(F.when(F.col("_kw") == "relation", F.col("_t")),
-                 F.when(F.col("_kw") == "relation", F.col(line_col))).alias("_rel"),
-    )
-    rel_name = strip_enclosing(F.trim(F.regexp_extract(F.col("_rel"), r"(?i)^@relation\s+(.*)$", 1)), "'")
-    per_file = per_file.select(file_col, "_data_at", rel_name.alias("relation"))
-    attrs = heads.where(F.col("_kw") == "attribute")
-    m = r"(?i)^@attribute\s+('(?:[^'\\]|\\.)*'|\S+)\s*(.*)$"
-    name = strip_enclosing(F.regexp_extract(F.col("_t"), m, 1), "'")
-    typ = F.trim(F.regexp_extract(F.col("_t"), m, 2))
-    is_domain = typ.startswith("{") & typ.endswith("}")
-    inner = typ.substr(F.lit(2), F.char_length(typ) - 2)
-    attrs = attrs.select(file_col, line_col, name.alias("attribute"),
-                         F.lower(typ).isin(*_NUMERIC_TYPES).alias("is_numeric"),
-                         F.when(is_domain, _unquote_list(inner)).alias("domain"))
-    joined = attrs.join(per_file, file_col)
-    joined = joined.where(F.col("_data_at").isNull() | (F.col(line_col) < F.col("_data_at")))
-    pos = F.row_number().over(Window.partitionBy(file_col).orderBy(line_col)).cast("int")
-    return joined.select(file_col, "relation", pos.alias("attr_pos"), "attribute",
-                         "is_numeric", "domain")
+    attrs = _headers(lines, file_col, line_col, value_col).select(
+        file_col, "relation", F.posexplode("_attrs").alias("_pos", "_attr"))
+    return attrs.select(file_col, "relation", (F.col("_pos") + 1).cast("int").alias("attr_pos"),
+                        "_attr.attribute", "_attr.is_numeric", "_attr.domain")
 
 
 def arff_cells(lines: DataFrame, file_col: str = "file_id", line_col: str = "line_no",
@@ -72,18 +86,12 @@ def arff_cells(lines: DataFrame, file_col: str = "file_id", line_col: str = "lin
     fields are trimmed and unquoted, '?' is null. Lines whose field count
     differs from the attribute count are left out.
     """
-    schemas = arff_schemas(lines, file_col, line_col, value_col)
-    layout = schemas.groupBy(file_col).agg(
-        F.array_sort(F.collect_list(F.struct("attr_pos", "attribute", "is_numeric"))).alias("_attrs"))
-    body = _content(lines, value_col)
-    heads = body.where(F.lower(F.col("_t")).rlike(r"^@data\b")).groupBy(file_col).agg(
-        F.min(line_col).alias("_data_at"))
-    layout = layout.join(heads, file_col)
-    data = join_lookup(body, layout, file_col, "inner")
+    layout = _headers(lines, file_col, line_col, value_col).select(
+        file_col, "_data_at", F.transform("_attrs", lambda a: F.struct(a["attribute"].alias("attribute"),
+                                                                       a["is_numeric"].alias("is_numeric"))).alias("_attrs"))
+    data = join_lookup(_content(lines, value_col), layout, file_col, "inner")
     data = data.where(F.col(line_col) > F.col("_data_at"))
-    fields = F.transform(split_outside_quotes(F.col("_t"), ",", "'", escape=True),
-                         lambda x: strip_enclosing(F.trim(x), "'"))
-    data = with_columns_once(data, {"_fields": fields}).where(F.size("_fields") == F.size("_attrs"))
+    data = with_columns_once(data, {"_fields": _unquoted_fields(F.col("_t"))}).where(F.size("_fields") == F.size("_attrs"))
     cells = data.select(file_col, line_col, "_attrs",
                         F.posexplode("_fields").alias("_pos", "_v"))
     attr = F.get(F.col("_attrs"), F.col("_pos"))
@@ -143,15 +151,16 @@ def arff_lines(df: DataFrame, relation: str, order_by: str, numeric: set[str],
     data = with_position(data, [order_by], "pos")
     data = data.select((F.col("pos") + len(header)).cast("long").alias("line_no"), "line")
     head = spark.createDataFrame([(i + 1, t) for i, t in enumerate(header)], "line_no bigint, line string")
-    return head.unionByName(data)
+    return head.coalesce(1).unionByName(data)
 
 
 def write_arff(lines: DataFrame, path: str, mode: str = "error") -> None:
-    """Write ``arff_lines`` output as text parts sorted by line number, so the
-    parts read in name order form the relation file (header first)."""
-    from quarry.sources.sinks import write_sorted_lines
+    """Write the result of ``arff_lines`` as text parts that form the relation file when read in name order.
 
-    write_sorted_lines(lines, "line", ["line_no"], path, mode)
+    Its partitions already hold the header and then the sorted ranges of the
+    data lines, so they are written where they lie.
+    """
+    write_lines(lines, "line", path, mode)
 
 
 def read_arff(spark, path: str) -> DataFrame:

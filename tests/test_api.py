@@ -69,7 +69,7 @@ def test_format_report(spark):
 
 def test_relation_file_round_trip(spark, scratch):
     # made-up rows with values that need quoting, and nulls
-    rows = [(3, 30, "blue collar", "it's"), (1, None, "admin.", "a,b"), (2, 45, None, "x")]
+    rows = [(3, 30, "blue collar", "it's"), (1, None, "admin.", "a,b"), (2, 45, None, "x"), (0, 7, r"c:\d", r"\ 'q'\,")]
     df = spark.createDataFrame(rows, "id long, age int, job string, note string")
     lines = arff_lines(df, "made_up", "id", {"age"})
     out = os.path.join(scratch, "rel")
@@ -79,14 +79,16 @@ def test_relation_file_round_trip(spark, scratch):
         with open(os.path.join(out, part)) as fh:
             text += [x.rstrip("\n") for x in fh]
     assert text[0] == "@relation made_up" and text[2] == "@attribute age numeric"
-    assert text[3] == "@attribute job {admin.,'blue collar'}"
-    assert text[4] == "@attribute note {'a,b',x,'it\\'s'}"
+    assert text[3] == r"@attribute job {c:\d,admin.,'blue collar'}"
+    assert text[4] == r"@attribute note {'\\ \'q\'\\,','a,b',x,'it\'s'}"
     assert text[-3:] == ["?,admin.,'a,b'", "45,?,x", "30,'blue collar','it\\'s'"]
     as_lines = spark.createDataFrame([(7, i + 1, t) for i, t in enumerate(text)],
                                      "file_id long, line_no int, value string")
     schema = {r["attribute"]: r["domain"] for r in arff_schemas(as_lines).collect()}
-    assert schema["note"] == ["a,b", "x", "it\\'s"]
+    assert schema["note"] == [r"\ 'q'\,", "a,b", "x", "it's"]
     cells = {(r["line_no"], r["attribute"]): r["value"] for r in arff_cells(as_lines).collect()}
+    for key, _, role, note in rows:
+        assert (cells[(len(text) - 3 + key, "job")], cells[(len(text) - 3 + key, "note")]) == (role, note)
     assert cells[(len(text), "job")] == "blue collar" and cells[(len(text) - 2, "age")] is None
 
 

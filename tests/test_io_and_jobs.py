@@ -94,6 +94,72 @@ def test_split_writes_each_line_to_the_folder_of_its_bucket(spark, data_root, sc
     assert sorted(map(tuple, rows)) == sorted(map(tuple, written))
 
 
+def _written(path: str) -> list[str]:
+    """Lines of the text parts of a folder, read in name order."""
+    lines = []
+    for part in sorted(p for p in os.listdir(path) if p.startswith("part-")):
+        with open(os.path.join(path, part)) as fh:
+            lines += fh.read().splitlines()
+    return lines
+
+
+def test_reports_are_written_in_order(spark, data_root, scratch):
+    folder = _folder(data_root)
+    reports = {"age_balance_report": (["age"], lambda r: f"{r['age']}\t{r['line']}"),
+               "job_share_within_age_report": (["age", "job"], lambda r: r["line"]),
+               "letter_histogram_report": (["letter"], lambda r: f"{r['letter']}\t{r['n']}")}
+    for name, (order, line) in reports.items():
+        out = os.path.join(scratch, name)
+        rows = job(name)(spark, folder, out=out).collect()
+        assert _written(out) == [line(r) for r in sorted(rows, key=lambda r: [r[c] for c in order])], name
+
+
+def test_exports_write_one_line_per_row(spark, data_root, scratch):
+    folder = _folder(data_root)
+    exports = {"five_feature_export": lambda r: r["line"], "seven_feature_export": lambda r: r["line"],
+               "chunk_pruned_itemset_job": lambda r: f"{', '.join(r['items'])}\t{r['n_lower']}"}
+    for name, line in exports.items():
+        out = os.path.join(scratch, name)
+        rows = job(name)(spark, folder, out=out).collect()
+        assert rows and sorted(_written(out)) == sorted(line(r) for r in rows), name
+
+
+def test_relation_export_is_written_in_line_order(spark, data_root, scratch):
+    out = os.path.join(scratch, "rel")
+    rows = job("nominal_arff_export")(spark, _folder(data_root), out=out).orderBy("line_no").collect()
+    assert [r["line_no"] for r in rows] == list(range(1, len(rows) + 1))
+    assert _written(out) == [r["line"] for r in rows]
+
+
+def test_campus_split_writes_each_record_to_the_folder_of_its_bucket(spark, data_root, scratch):
+    out = os.path.join(scratch, "split")
+    rows = job("campus_record_split")(spark, _folder(data_root), out=out).collect()
+    written = spark.read.text(out).select("bucket", "value").collect()
+    assert rows and sorted((r["bucket"], f"({r['roll']},1)") for r in rows) == sorted(map(tuple, written))
+
+
+def test_vector_reader_quarantines_the_other_lines(spark, data_root, scratch):
+    folder, out = _folder(data_root), os.path.join(scratch, "vectors")
+    valid = {r["line_id"] for r in job("read_vectors")(spark, folder, out=out).collect()}
+    bad = spark.read.parquet(out + "/quarantine")
+    lines = spark.read.parquet(os.path.join(folder, "point_lines.parquet")).where("trim(value) != ''")
+    assert bad.columns == ["line_id", "set_name", "value"]
+    ids = {r["line_id"] for r in bad.collect()}
+    assert ids and not ids & valid and ids | valid == {r["line_id"] for r in lines.collect()}
+
+
+def test_stream_job_resumes_midway(spark, data_root, scratch):
+    lines = spark.read.parquet(os.path.join(_folder(data_root), "roll_lines.parquet"))
+    source, out = os.path.join(scratch, "roll_lines.parquet"), os.path.join(scratch, "counts")
+    lines.where("line_id % 2 = 0").repartition(3).write.parquet(source)
+    half = job("campus_counts_stream")(spark, scratch, out=out, files_per_batch=1).agg(F.sum("n_records")).first()[0]
+    lines.where("line_id % 2 = 1").repartition(2).write.mode("append").parquet(source)
+    resumed = job("campus_counts_stream")(spark, scratch, out=out, files_per_batch=1)
+    whole = job("campus_counts_stream")(spark, _folder(data_root))
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, whole.collect()))
+    assert 0 < half < whole.agg(F.sum("n_records")).first()[0]
+
+
 def test_stream_ingest_restarts_over_new_files(spark, data_root, scratch):
     src = os.path.join(scratch, "incoming")
     lines = spark.read.parquet(os.path.join(_folder(data_root), "bank_lines.parquet"))
@@ -191,6 +257,8 @@ def test_seven_feature_kmeans_laws(spark, data_root, scratch):
     for c, rs in per.items():
         assert math.isclose(sum(r["share"] for r in rs), 1.0)
         assert sum(r["n"] for r in rs) == sizes[c]
+    saved = job("cluster_job_shares")(spark, folder, model=os.path.join(scratch, "model")).collect()
+    assert sorted(map(str, saved)) == sorted(map(str, shares))
 
 
 def test_lloyd_five_features_laws(spark, data_root, scratch):

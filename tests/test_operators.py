@@ -57,11 +57,11 @@ def test_equal_frequency_cuts_match_brute_force(spark, values, bins):
 
 def test_equal_width_bins_edges(spark):
     df = spark.createDataFrame([(0,), (10,), (5,), (None,), (3,)], "x int")
-    got = {r["x"]: r["x_bin"] for r in equal_width_bins(df, "x", 2).collect()}
+    got = {r["x"]: r["x_bin"] for r in equal_width_bins(df, {"x": 2}).collect()}
     # cut at 5.0; a value on the cut falls in the lower bin
     assert got == {0: 0, 10: 1, 5: 0, None: None, 3: 0}
     const = spark.createDataFrame([(4,), (4,)], "x int")
-    assert {r["x_bin"] for r in equal_width_bins(const, "x", 3).collect()} == {0}
+    assert {r["x_bin"] for r in equal_width_bins(const, {"x": 3}).collect()} == {0}
 
 
 def test_running_extremes_match_brute_force(spark):
