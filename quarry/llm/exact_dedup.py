@@ -36,6 +36,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all its columns, without the rows whose text stays in another row."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    """One row of ``docs`` for each text, with all its columns: the one with the largest id.
+
+    The stages are those of ``exact_duplicates``, but whole rows travel with
+    their text, so nothing is joined back. Of rows that repeat an id and a text
+    one stays; a row with a null id stays only if no equal text has an id. If
+    null and empty texts meet, the row that stays keeps the form it had.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    # the id is wrapped because max_by skips rows whose order is null
+    rows = docs.select(F.unhex(F.sha2(text, 256)).alias("digest"), salt_of(id_col).alias("salt"), text.alias("text"),
+                       F.struct(F.col(id_col).alias("id")).alias("rank"),
+                       F.struct(F.col(text_col).isNull().alias("null_text"), F.struct(*others).alias("others")).alias("row"))
+    winners = rows.groupBy("digest", "salt", "text").agg(F.max_by("row", "rank").alias("row"), F.max("rank").alias("rank"))
+    kept = winners.groupBy("digest", "text").agg(F.max_by("row", "rank").alias("row"))
+    same_text = F.when(~F.col("row.null_text"), F.col("text")).cast(docs.schema[text_col].dataType).alias(text_col)
+    return kept.select(*[same_text if c == text_col else F.col("row.others")[c].alias(c) for c in docs.columns])

@@ -51,7 +51,13 @@ def test_exact_duplicates_match_brute_force(docs, empty):
     assert {r[0]: tuple(r)[1:] for r in exact_dedup.exact_duplicates(docs).collect()} == want
     left = exact_dedup.drop_exact_duplicates(docs)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {max(g) for g in groups.values()}
-    assert exact_dedup.exact_duplicates(empty).count() == 0
+    assert exact_dedup.exact_duplicates(empty).count() == exact_dedup.drop_exact_duplicates(empty).count() == 0
+
+
+def test_one_row_of_each_text_stays_when_ids_repeat_or_are_null(spark):
+    rows = [(5, "a", 1), (5, "a", 1), (5, "b", 2), (7, "b", 3), (None, "a", 4), (None, "c", 5), (None, "c", 5), (8, None, 6), (3, "", 7), (9, "d", None)]
+    left = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string, digest int"))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [(5, "a", 1), (7, "b", 3), (None, "c", 5), (8, None, 6), (9, "d", None)]))
 
 
 def test_fingerprint_links_match_all_pairs(spark):
