@@ -14,23 +14,24 @@ import numpy as np
 
 from quarry.llm.words import spans
 
-#: A window scores SCORED tokens and sees CONTEXT more before them.
-SCORED, CONTEXT = 12, 4
+#: A window scores SCORED tokens and sees CONTEXT more before them; training scores whole windows.
+SCORED, CONTEXT = 32, 16
 WIDTH = SCORED + CONTEXT
 EMBED, KEY, HIDDEN = 24, 7, 32
 #: Windows that are scored at once.
-WINDOWS = 128
+WINDOWS = 64
 PAD = 0
+#: Weights that do not belong to one id.
+OTHER = "qkvxhd"
 
 
 @dataclass
 class AttentionModel:
     """Per-id tables of a trained model: everything that depends on one id alone is computed once.
 
-    Row 0 of the tables is padding, row 1 stands for ids that training did not see.
+    Row 0 of the tables is padding, row i + 1 stands for id i.
     """
 
-    rows: np.ndarray
     query: np.ndarray
     key: np.ndarray
     value: np.ndarray
@@ -41,37 +42,37 @@ class AttentionModel:
     share: np.ndarray
 
 
-def windows_of(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows_of(bounds: np.ndarray, scored: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start of each window, start and end of its sequence; every token lies in the scored part of one window."""
-    counts = -(-np.diff(bounds) // SCORED)
+    counts = -(-np.diff(bounds) // scored)
     first = np.repeat(bounds[:-1], counts)
-    return first + spans(np.zeros(len(counts), np.int64), counts) * SCORED, first, np.repeat(bounds[1:], counts)
+    return first + spans(np.zeros(len(counts), np.int64), counts) * scored, first, np.repeat(bounds[1:], counts)
 
 
-def gather(rows: np.ndarray, start: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def gather(rows: np.ndarray, start: np.ndarray, first: np.ndarray, last: np.ndarray, scored: int) -> np.ndarray:
     """Table rows of whole windows, padding outside their sequence."""
-    at = start[:, None] + np.arange(-CONTEXT, SCORED)
+    at = start[:, None] + np.arange(scored - WIDTH, scored)
     found = np.take(rows, at, mode="clip")
     found[(at < first[:, None]) | (at >= last[:, None])] = PAD
     return found
 
 
-def distance_mask(distance: np.ndarray) -> np.ndarray:
+def distance_mask(distance: np.ndarray, scored: int) -> np.ndarray:
     """Score added for each scored token and each token of its window: by distance, and never ahead."""
-    gap = np.arange(CONTEXT, WIDTH)[:, None] - np.arange(WIDTH)
+    gap = np.arange(WIDTH - scored, WIDTH)[:, None] - np.arange(WIDTH)
     return np.where(gap >= 0, distance[np.clip(gap, 0, WIDTH - 1)], -1e4).astype(np.float32)
 
 
 def log_probabilities(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Natural log probability of each target id after the inputs up to its place in the same sequence."""
-    start, first, last = windows_of(bounds)
-    rows, goals = np.take(model.rows, inputs), np.take(model.rows, targets)
-    mask, ones, steps = distance_mask(model.distance), np.ones((WIDTH, 1), np.float32), np.arange(SCORED)
+    start, first, last = windows_of(bounds, SCORED)
+    rows, goals = inputs.astype(np.int64) + 1, targets.astype(np.int64) + 1
+    mask, ones, steps = distance_mask(model.distance, SCORED), np.ones((WIDTH, 1), np.float32), np.arange(SCORED)
     take = lambda table, at: np.take(table, at, axis=0, mode="clip")
     out = np.empty(len(inputs), np.float32)
     for a in range(0, len(start), WINDOWS):
         part = slice(a, a + WINDOWS)
-        ids = gather(rows, start[part], first[part], last[part])
+        ids = gather(rows, start[part], first[part], last[part], SCORED)
         now = ids[:, CONTEXT:]
         weight = take(model.query, now) @ np.ascontiguousarray(take(model.key, ids).transpose(0, 2, 1))
         weight += mask
@@ -90,74 +91,181 @@ def log_probabilities(model: AttentionModel, inputs: np.ndarray, targets: np.nda
     return out
 
 
-def train(inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray, ids: int, passes: int = 2,
-          batch: int = 128, rate: float = 2e-2) -> AttentionModel:
-    """Fit a model for ``ids`` possible ids to sequences by Adam steps on the exact gradient."""
-    seed = np.random.default_rng(0)
-    seen = np.union1d(inputs, targets)
-    rows = np.ones(ids, np.int32)
-    rows[seen] = np.arange(2, len(seen) + 2)
-    n, x, y = len(seen) + 2, rows[inputs], rows[targets]
-    counts = np.bincount(y, minlength=n) + 0.1
-    counts[PAD], counts[1] = 0, 0.1  # each id that training did not see
-    share = (counts / (counts.sum() + 0.1 * (ids - len(seen)))).astype(np.float32)
+def shares(counts: np.ndarray) -> np.ndarray:
+    """The smoothed share of each table row in all targets, from (inputs, targets) counts of the rows."""
+    smooth = counts[:, 1] + 0.1
+    smooth[PAD] = 0
+    return (smooth / smooth.sum()).astype(np.float32)
+
+
+def first_weights(share: np.ndarray) -> dict:
+    """Random weights to start from, the same ones for the same shares."""
+    seed, n = np.random.default_rng(0), len(share)
     p = {"e": seed.normal(0, 0.3, (n, EMBED)), "q": seed.normal(0, 0.2, (EMBED, KEY)), "k": seed.normal(0, 0.2, (EMBED, KEY)),
          "v": seed.normal(0, 0.2, (EMBED, HIDDEN)), "x": seed.normal(0, 0.3, (EMBED, HIDDEN)), "h": seed.normal(0, 0.5, HIDDEN),
-         "d": np.zeros(WIDTH), "o": seed.normal(0, 0.3, (n, HIDDEN)) * np.sqrt(share)[:, None] + 0.3 * np.sqrt(share)[:, None]}
-    p = {k: v.astype(np.float32) for k, v in p.items()}
-    moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
-    start, first, last = windows_of(bounds)
-    batches = -(-len(start) // batch)
-    step = 0
-    for _ in range(passes):
-        for part in np.array_split(seed.permutation(len(start)), batches):
-            step += 1
-            at = start[part][:, None] + np.arange(SCORED)
-            grad = _gradient(p, gather(x, start[part], first[part], last[part]), np.take(y, at, mode="clip"),
-                             at < last[part][:, None], share)
-            pace = rate * min(1, step / 50) * (1 - step / (passes * batches + 1))
-            for k, (m, s) in moment.items():
-                m += 0.1 * (grad[k] - m)
-                s += 0.01 * (grad[k] * grad[k] - s)
-                p[k] -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-7)
-    p["o"][:2] = 0
-    query = np.column_stack([p["e"] @ p["q"], np.ones(n)]).astype(np.float32)
-    key = np.column_stack([p["e"] @ p["k"], np.where(np.arange(n) == PAD, -1e4, 0)]).astype(np.float32)  # rules out padding
-    return AttentionModel(rows, query, key, p["e"] @ p["v"], p["e"] @ p["x"] + p["h"], p["d"], p["o"], p["o"].T @ p["o"], share)
-
-
-def _gradient(p: dict, w: np.ndarray, goal: np.ndarray, real: np.ndarray, share: np.ndarray) -> dict:
-    """Gradient of the mean loss of one batch of windows ``w`` towards the ids ``goal``."""
+         "d": np.zeros(WIDTH), "o": (seed.normal(0, 0.3, (n, HIDDEN)) + 0.3) * np.sqrt(share)[:, None]}
+    return {k: v.astype(np.float32) for k, v in p.items()}
+
+
+class Learner:
+    """Moves a copy of given weights by Adam steps on the exact gradient, and counts the rows it met."""
+
+    def __init__(self, weights: dict, share: np.ndarray):
+        self.weights, self.share, self.step = {k: v.copy() for k, v in weights.items()}, share, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
+        self.counts = np.zeros((len(share), 2))
+        self.seed = np.random.default_rng(0)
+
+    def read(self, inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray, batch: int, rate: float, fade: bool = False) -> None:
+        """Learn from each token of some sequences once, ``batch`` windows a step; with ``fade`` the steps shrink to nothing.
+
+        Steps hold fewer windows where there would be less than a hundred steps.
+        Rows that do not occur stay as they are, so only the others are worked on.
+        """
+        x, y = inputs.astype(np.int64) + 1, targets.astype(np.int64) + 1
+        self.counts += np.stack([np.bincount(v, minlength=len(self.share)) for v in (x, y)], axis=1)
+        start, first, last = windows_of(bounds, WIDTH)
+        batch = max(min(batch, 32), min(batch, len(start) // 100))
+        parts = np.array_split(self.seed.permutation(len(start)), -(-len(start) // batch))
+        met = np.flatnonzero(np.bincount(np.concatenate([[PAD], x, y])))
+        place = np.zeros(len(self.share), np.int64)
+        place[met] = np.arange(len(met))
+        x, y, share = place[x], place[y], self.share[met]
+        all_weights, all_moments = self.weights, self.moments
+        self.weights = p = {k: v[met] if k in "eo" else v for k, v in all_weights.items()}
+        self.moments = {k: tuple(v[met] if k in "eo" else v for v in pair) for k, pair in all_moments.items()}
+        others = all_weights["o"].T @ all_weights["o"] - p["o"].T @ p["o"]
+        for k, part in enumerate(parts):
+            at = start[part][:, None] + np.arange(WIDTH)
+            grad = _gradient(p, gather(x, start[part], first[part], last[part], WIDTH), np.take(y, at, mode="clip"),
+                             at < last[part][:, None], share, others)
+            self._move(grad, rate * (1 - k / len(parts) if fade else 1))
+        for k in "eo":
+            all_weights[k][met] = p[k]
+            for old, new in zip(all_moments[k], self.moments[k]):
+                old[met] = new
+        self.weights, self.moments = all_weights, all_moments
+
+    def _move(self, grad: dict, rate: float) -> None:
+        self.step += 1
+        pace = rate * min(1, self.step / 50) * (1 - 0.99 ** self.step) ** 0.5 / (1 - 0.9 ** self.step)
+        for k, (m, s) in self.moments.items():
+            g = grad[k]  # reused for each product, as the tables are large
+            m *= 0.9
+            m += 0.1 * g
+            g *= g
+            g *= 0.01
+            s *= 0.99
+            s += g
+            np.sqrt(s, out=g)
+            g += 1e-8
+            np.divide(m, g, out=g)
+            g *= pace
+            self.weights[k] -= g
+
+
+def packed(weights: dict) -> np.ndarray:
+    """All weights in one table: a row for each row of the tables of ids, then the other weights."""
+    other = np.concatenate([weights[k].ravel() for k in OTHER])
+    other = np.pad(other, (0, -len(other) % (EMBED + HIDDEN))).reshape(-1, EMBED + HIDDEN)
+    return np.concatenate([np.column_stack([weights["e"], weights["o"]]), other])
+
+
+def moved(weights: dict, table: np.ndarray) -> dict:
+    """The weights after adding a table of the layout of ``packed``."""
+    n = len(weights["e"])
+    out = {"e": weights["e"] + table[:n, :EMBED], "o": weights["o"] + table[:n, EMBED:]}
+    other, at = table[n:].ravel(), 0
+    for k in OTHER:
+        out[k] = weights[k] + other[at:at + weights[k].size].reshape(weights[k].shape)
+        at += weights[k].size
+    return {k: out[k].astype(np.float32) for k in weights}
+
+
+def mean_move(moves: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of several learners' moves, each row weighted by how often a learner met it, and the summed counts."""
+    total, out = sum(counts), np.zeros(moves[0].shape, np.float32)
+    for move, met in zip(moves, counts):
+        out += move * np.repeat(met / np.maximum(total, 1), [EMBED, HIDDEN], axis=1).astype(np.float32)
+    return out, total
+
+
+def finished(p: dict, counts: np.ndarray) -> AttentionModel:
+    """The model of trained weights. Ids that training never met are neutral as inputs and have their smoothed share as targets."""
+    e, o = (np.where(counts[:, k:k + 1] > 0, p[name], 0).astype(np.float32) for k, name in enumerate("eo"))
+    query = np.column_stack([e @ p["q"], np.ones(len(e))]).astype(np.float32)
+    key = np.column_stack([e @ p["k"], np.where(np.arange(len(e)) == PAD, -1e4, 0)]).astype(np.float32)  # rules out padding
+    return AttentionModel(query, key, e @ p["v"], e @ p["x"] + p["h"], p["d"], o, o.T @ o, shares(counts))
+
+
+def warm_up(inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray, ids: int, passes: int = 2, batch: int = 32,
+            rate: float = 2e-2) -> Learner:
+    """A learner for ``ids`` possible ids that has read a few sequences ``passes`` times in small steps."""
+    counts = np.stack([np.bincount(v.astype(np.int64) + 1, minlength=ids + 1) for v in (inputs, targets)], axis=1)
+    share = shares(counts)
+    learner = Learner(first_weights(share), share)
+    for k in range(passes):
+        learner.read(inputs, targets, bounds, batch, rate / (1 + k), fade=k == passes - 1)
+    learner.counts = counts.astype(np.float64)
+    return learner
+
+
+def train(inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray, ids: int) -> AttentionModel:
+    """Fit a model for ``ids`` possible ids to a few sequences."""
+    learner = warm_up(inputs, targets, bounds, ids)
+    return finished(learner.weights, learner.counts)
+
+
+def _gradient(p: dict, w: np.ndarray, goal: np.ndarray, real: np.ndarray, share: np.ndarray, others: np.ndarray) -> dict:
+    """Gradient of the mean loss of one batch of windows ``w`` towards the ids ``goal``; ``others`` is G of the rows outside ``p``."""
     flat = lambda m: m.reshape(-1, m.shape[-1])
-    e = p["e"][w]
-    now = e[:, CONTEXT:]
-    q, k, v = now @ p["q"], e @ p["k"], e @ p["v"]
-    a = q @ k.transpose(0, 2, 1) + distance_mask(p["d"]) - 1e4 * (w == PAD)[:, None, :]
-    a = np.exp(a - a.max(axis=2, keepdims=True))
-    a /= a.sum(axis=2, keepdims=True)
-    z = np.tanh(a @ v + now @ p["x"] + p["h"])
-    h, o, part = flat(z), p["o"], (real / max(real.sum(), 1)).reshape(-1, 1).astype(np.float32)
+    e = np.take(p["e"], w, axis=0)
+    rows = flat(e)
+    q, k, v = ((rows @ p[name]).reshape(*w.shape, -1) for name in "qkv")
+    a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
+    a += distance_mask(p["d"], WIDTH)
+    a += np.where(w == PAD, np.float32(-1e4), np.float32(0))[:, None, :]
+    np.exp(np.minimum(a, 60, out=a), out=a)
+    a /= a.sum(axis=2, keepdims=True) + np.float32(1e-30)
+    z = a @ v
+    h = flat(z)
+    h += rows @ p["x"]
+    h += p["h"]
+    np.tanh(h, out=h)
+    part = (real / max(real.sum(), 1)).reshape(-1, 1).astype(np.float32)
     goal = goal.ravel()
-    chosen = (h * o[goal]).sum(axis=1, keepdims=True)
-    spread = h @ (o.T @ o)
-    pull = part * 2 * chosen / (chosen * chosen + share[goal, None] + 1e-12)
-    push = part * 2 / ((spread * h).sum(axis=1, keepdims=True) + 1)
-    dz = ((push * spread - pull * o[goal]) * (1 - h * h)).reshape(z.shape)
-    dv, da = a.transpose(0, 2, 1) @ dz, dz @ v.transpose(0, 2, 1)
-    da = a * (da - (da * a).sum(axis=2, keepdims=True))
-    dq, dk = da @ k, da.transpose(0, 2, 1) @ q
-    de = dv @ p["v"].T + dk @ p["k"].T
-    de[:, CONTEXT:] += dz @ p["x"].T + dq @ p["q"].T
-    gap = np.clip(np.arange(CONTEXT, WIDTH)[:, None] - np.arange(WIDTH), 0, WIDTH - 1)
-    return {"o": o @ (h.T @ (push * h)) - _sum_by(goal, pull * h, len(o)), "e": _sum_by(w.ravel(), flat(de), len(o)),
-            "h": dz.sum(axis=(0, 1)), "x": flat(now).T @ flat(dz), "v": flat(e).T @ flat(dv), "q": flat(now).T @ flat(dq),
-            "k": flat(e).T @ flat(dk), "d": np.bincount(gap.ravel(), da.sum(axis=0).ravel(), WIDTH).astype(np.float32)}
-
-
-def _sum_by(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """The sum of ``values`` for each of ``n`` rows."""
-    order = np.argsort(rows, kind="stable")
-    ids, cuts = np.unique(rows[order], return_index=True)
-    out = np.zeros((n, values.shape[1]), np.float32)
-    out[ids] = np.add.reduceat(values[order], cuts, axis=0)
-    return out
+    o = p["o"]
+    out = np.take(o, goal, axis=0)
+    chosen = np.einsum("ij,ij->i", h, out)[:, None]
+    spread = h @ (o.T @ o + others)
+    pull = part * 2 * chosen / (chosen * chosen + share[goal, None] + np.float32(1e-12))
+    push = part * 2 / (np.einsum("ij,ij->i", spread, h)[:, None] + 1)
+    spread *= push
+    out *= pull
+    spread -= out
+    spread *= 1 - h * h
+    dz = spread.reshape(z.shape)
+    dv = np.ascontiguousarray(a.transpose(0, 2, 1)) @ dz
+    da = dz @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    da -= np.einsum("ijk,ijk->ij", da, a)[:, :, None]
+    da *= a
+    dq, dk = da @ k, np.ascontiguousarray(da.transpose(0, 2, 1)) @ q
+    de = flat(dv) @ p["v"].T
+    de += flat(dk) @ p["k"].T
+    de += spread @ p["x"].T
+    de += flat(dq) @ p["q"].T
+    gap = np.clip(np.arange(WIDTH)[:, None] - np.arange(WIDTH), 0, WIDTH - 1)
+    grad = {"o": o @ (h.T @ (push * h)), "e": np.zeros_like(p["e"]), "h": spread.sum(axis=0), "x": rows.T @ spread,
+            "v": rows.T @ flat(dv), "q": rows.T @ flat(dq), "k": rows.T @ flat(dk),
+            "d": np.bincount(gap.ravel(), da.sum(axis=0).ravel(), WIDTH).astype(np.float32)}
+    _add_by(grad["e"], w.ravel(), de)
+    _add_by(grad["o"], goal, -pull * h)
+    return grad
+
+
+def _add_by(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row of ``table``."""
+    order = np.argsort(rows.astype(np.min_scalar_type(len(table))), kind="stable")
+    found = rows[order]
+    cuts = np.flatnonzero(np.diff(found, prepend=-1))
+    table[found[cuts]] += np.add.reduceat(values[order], cuts, axis=0)

@@ -2,24 +2,28 @@
 
 The model predicts each word in two ways and mixes them evenly: by its subwords
 after the text before it (``attention_lm``), and by its share in all words of the
-training documents. Word counts cover the whole corpus. They are joined back by
-blocks of documents: a block sends each of its distinct words once, and gets its
+training documents. Both parts learn from every training document: learners in
+all tasks move the same weights, and the mean of their moves is where the next
+round starts. Word counts are joined back by blocks of documents: a block sends each of its distinct words once, and gets its
 count back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import attention_lm
 from quarry.llm.labels import sampled_texts
 from quarry.llm.word_ids import WordIds
-from quarry.llm.words import Words, code_words, column_of, sums
+from quarry.llm.words import Words, code_words, column_of, steps, sums
 from quarry.session import checkpointed
 
 #: Bytes of text in one block of documents, about.
@@ -27,6 +31,12 @@ BLOCK_BYTES = 8 << 20
 #: Words whose subwords are scored at once.
 PART_WORDS = 1 << 18
 START_ID, END_ID = 1, 2
+#: Rounds of training; each document teaches in one of them.
+ROUNDS = 2
+#: Windows of one training step, and its size.
+BATCH, RATE = 256, 7e-3
+#: Parts in which weights travel, and tasks whose weights are averaged at once.
+SLICES, TEAM = 16, 64
 
 
 def subwords(model_file: str) -> WordIds:
@@ -44,14 +54,62 @@ def sequences(words: Words, ends: np.ndarray, ids: np.ndarray) -> tuple[np.ndarr
             bounds + np.arange(len(bounds)))
 
 
-def fit_attention(texts: list[str], model_file: str) -> attention_lm.AttentionModel:
-    """Train the attention part on whole texts; without any, on the empty one."""
+def first_learner(texts: list[str], model_file: str) -> attention_lm.Learner:
+    """The attention part after a few whole texts; without any, after the empty one."""
     import sentencepiece
 
     words = code_words(pa.array(texts or [""], pa.string()))
     inputs, targets, bounds = sequences(words, *subwords(model_file).learn(words.vocabulary)(words.codes))
     size = sentencepiece.SentencePieceProcessor(model_file=model_file).get_piece_size()
-    return attention_lm.train(inputs, targets, bounds, size)
+    return attention_lm.warm_up(inputs, targets, bounds, size)
+
+
+def fit_attention(rows: DataFrame, first: attention_lm.Learner, model_file: str) -> attention_lm.AttentionModel:
+    """Train the attention part on the whole text of all ``rows`` (id, text), from the weights of a first learner."""
+    weights, counts, known = first.weights, first.counts, 0
+    for k in range(ROUNDS):
+        part = rows.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == k).select("text")
+        moves = part.mapInArrow(_learn(weights, attention_lm.shares(counts), model_file), "team long, slice long, move binary, met binary")
+        for keys in (["team", "slice"], ["slice"]):
+            moves = moves.groupBy(*keys).applyInArrow(_average, moves.schema)
+        found = sorted(moves.collect(), key=lambda r: r["slice"])  # one copy of the weights
+        if found:
+            move, met = (np.concatenate(x) for x in zip(*(_read_move(r["move"], r["met"]) for r in found)))
+            weights, known = attention_lm.moved(weights, move), known + met[:len(counts)]
+            counts = known
+    return attention_lm.finished(weights, counts)
+
+
+def _learn(weights: dict, share: np.ndarray, model_file: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = attention_lm.Learner(weights, share)
+        for batch in steps(batches, "text"):
+            words = code_words(column_of(batch, "text"))
+            ids = subwords_once(model_file).learn(words.vocabulary)
+            learner.read(*sequences(words, *ids(words.codes)), BATCH, RATE)
+        if learner.step:
+            move = attention_lm.packed(learner.weights) - attention_lm.packed(weights)
+            met = np.concatenate([learner.counts, np.full((len(move) - len(share), 2), learner.counts[:, 1].sum())])
+            yield from _moves(TaskContext.get().partitionId() // TEAM, range(SLICES), np.array_split(move, SLICES),
+                              np.array_split(met, SLICES)).to_batches()
+
+    return run
+
+
+def _average(table: pa.Table) -> pa.Table:
+    moves, met = zip(*map(_read_move, table["move"].to_pylist(), table["met"].to_pylist()))
+    move, total = attention_lm.mean_move(moves, met)
+    return _moves(table["team"][0].as_py(), [table["slice"][0].as_py()], [move], [total])
+
+
+def _moves(team: int, slices, moves: list[np.ndarray], met: list[np.ndarray]) -> pa.Table:
+    return pa.table({"team": pa.array([team] * len(moves), pa.int64()), "slice": pa.array(slices, pa.int64()),
+                     "move": [m.astype(np.float16).tobytes() for m in moves], "met": [m.tobytes() for m in met]})
+
+
+def _read_move(move: bytes, met: bytes) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.frombuffer(met, np.float64).reshape(-1, 2)
+    return np.frombuffer(move, np.float16).reshape(len(counts), -1).astype(np.float32), counts
 
 
 def word_marks(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,16 +128,17 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, sample_r
     Words are runs of characters other than ASCII white space, with A-Z
     lower-cased; an end follows the last word and counts as one. ``base_score``
     is the log10 probability by smoothed word counts alone, ``score`` that of
-    the whole model. Rows with ``held_out`` true teach the model nothing; the
-    attention part learns from at most ``sample_rows`` others of at most
-    ``sample_bytes`` bytes. Null and empty texts are the end alone. Words are
+    the whole model. Rows with ``held_out`` true teach the model nothing, all
+    others teach both of its parts. The attention part starts from weights fitted
+    to at most ``sample_rows`` of them of at most ``sample_bytes`` bytes. Null and empty texts are the end alone. Words are
     told apart by a 64-bit hash.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = blocks = size // BLOCK_BYTES + 1
-    model = fit_attention(sampled_texts(rows.where("NOT held_out"), sample_rows, sample_bytes, "id"), model_file)
+    teaching = rows.where("NOT held_out")
+    model = fit_attention(teaching, first_learner(sampled_texts(teaching, sample_rows, sample_bytes, "id"), model_file), model_file)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "held_out"), F.lit(blocks)))
 
     def ask(table: pa.Table) -> pa.Table:

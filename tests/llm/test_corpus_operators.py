@@ -264,6 +264,19 @@ def test_language_model_counts_match_brute_force(docs):
         assert (got[i].n_tokens, got[i].n_known) == (len(ws), sum(counts[w] > 0 for w in ws)) and np.isfinite(got[i].score)
 
 
+def test_language_model_learns_word_order_from_long_documents(spark):
+    from pyspark.sql import functions as F
+
+    def score(order):
+        # made-up texts with equal word counts
+        rows = [(1, "red green blue black white"), *((i, " ".join([order] * 1500)) for i in range(2, 42))]
+        frame = spark.createDataFrame(rows, "doc_id long, text string")
+        return lm_scores.score_documents(frame, F.col("doc_id") == 1, tokenizer("piece_bpe_32k.model")).where("held_out").first()
+
+    same, other = score("red green blue black white"), score("white black blue green red")
+    assert same.base_score == pytest.approx(other.base_score) and same.score > other.score + 0.5
+
+
 def test_whole_tables_of_odd_rows(docs, empty):
     model = quality.train(["good words here", "bad!! bad!!"], np.array([1.0, 0.0]), 0.5)
     assert quality.keep_good(docs, model).columns == docs.columns and quality.score_quality(docs, model).count() == len(TEXTS)
