@@ -23,11 +23,14 @@ MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textare
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no article text, and words in class, id or role that say the same of any element.
+#: Elements that hold no article text, and whole names in class, id or role that say the same of any element.
 ASIDE = frozenset("nav footer aside form button menu dialog iframe head".split())
-ASIDE_WORDS = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|"
+ASIDE_WORDS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"'>]*\s)?)?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|"
                          r"breadcrumbs?|footer|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|comments?|disqus|replies|share|"
-                         r"social|related|widgets?|complementary|contentinfo|search|dialog)(?![a-z])", re.I)
+                         r"social|related|widgets?|complementary|contentinfo|search|dialog)(?![^\s\"'>])", re.I)
+#: Elements besides INLINE that a paragraph can hold; any other tag ends it.
+IN_PARAGRAPH = INLINE | (VOID - {"hr"}) | frozenset("audio button canvas iframe map object output picture ruby rp rt video".split())
+LISTS = frozenset("ul ol menu".split())
 #: Pages of one step of the pairing.
 GROUP = 64
 
@@ -36,10 +39,12 @@ def blocks(page: str) -> list[tuple[str, bool]]:
     """Blocks of text outside menus, footers and the like, and whether each stands in an article element.
 
     Character references are decoded and white space runs become one space.
-    A side element ends with its own end tag; unclosed paragraphs are fine.
+    A side element ends with its own end tag, an unclosed paragraph or list item
+    also where the next block or item begins. The page's main element or first
+    article is read even inside a side element.
     """
     out, text, at = [], [], 0
-    aside, depth, article = "", 0, 0
+    aside, depth, article, lists, articles = "", 0, 0, 0, 0
 
     def close() -> None:
         words = " ".join(html.unescape("".join(text)).split())
@@ -55,7 +60,14 @@ def blocks(page: str) -> list[tuple[str, bool]]:
         if not name:
             continue
         if aside:
-            if name == aside and name not in VOID:
+            if name in LISTS:
+                lists += -1 if tag[2] else 1
+            if (not tag[2] and (name == "main" or name == "article" and not articles)
+                    or aside == "p" and name not in IN_PARAGRAPH and not (name == "p" and tag[2])
+                    or aside == "li" and (lists < 0 or name == "li" and not tag[2] and not lists)):
+                aside = ""
+        if aside:
+            if name == aside and name not in VOID and not (name == "li" and lists):
                 depth += -1 if tag[2] else 1
                 aside = aside if depth else ""
             continue
@@ -65,10 +77,11 @@ def blocks(page: str) -> list[tuple[str, bool]]:
             text.append(" ")
         if name in ("article", "main"):
             article = max(0, article + (-1 if tag[2] else 1))
+            articles += 1
         elif not tag[2] and name not in VOID and name not in ("body", "html") and (
                 name in ASIDE or name == "header" and not article or ASIDE_WORDS.search(tag[4])):
             close()
-            aside, depth = name, 1
+            aside, depth, lists = name, 1, 0
     if not aside:
         text.append(page[at:])
     close()

@@ -203,6 +203,18 @@ def test_pages_lose_side_elements_and_lines_of_their_neighbour(spark):
     assert got == {1: "Ti&tle\n\nOne two three\n\nFour", 2: "First", 3: "Second", 4: "", 5: "", 6: "Alone\n\n&am"}
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<div class="content has-sidebar"><p>Text</p></div>', "Text"),
+    ('<form id="search"><article><p>Text</p><div class="x comments"><article>Nice</article></div></article></form>', "Text"),
+    ('<aside><main>Text</main></aside>', "Text"),
+    ('<p class="notice">Note<p>One</p><p>Two</p>', "One\n\nTwo"),
+    ('<div><p class="notice">Note <b>it</b></div>One', "One"),
+    ('<ul><li class="share">Send<ul><li>a</li></ul><li>One</ul>Two', "One\n\nTwo"),
+    ('<ul><li class="share">Send</ul>Two', "Two")])
+def test_side_elements_do_not_take_the_article_with_them(page, want):
+    assert page_text.main_text(page, []) == want
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     a, b = np.array([1, 2, 3, 4, 2, 5]), np.array([2, 9, 4, 3, 2, 5])
     assert len(page_text.shared_lines(a, b)) == 4 and page_text.shared_lines(a, b[:0]).tolist() == []
