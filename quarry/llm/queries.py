@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (contamination, curve_shards, exact_dedup, lm_scores, page_text, piece_scan, quality, simhash, token_files,
-                        toxicity)
+from quarry.llm import (contamination, curve_shards, exact_dedup, lm_scores, page_text, piece_scan, quality, resampling, simhash,
+                        token_files, toxicity)
 from quarry.llm.labels import in_fold
 from quarry.session import read_table, run_dir
 
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.extract_pages(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of one document in twenty, of words like those of the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
