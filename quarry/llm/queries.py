@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (contamination, curve_shards, exact_dedup, lm_scores, page_text, piece_scan, quality, resampling, simhash,
-                        token_files, toxicity)
+from quarry.llm import (contamination, curve_shards, exact_dedup, lm_scores, page_text, passages, piece_scan, quality, resampling,
+                        simhash, token_files, toxicity)
 from quarry.llm.labels import in_fold
 from quarry.session import read_table, run_dir
 
@@ -91,3 +91,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A draw of one document in twenty, of words like those of the benchmark."""
     return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words or more that an earlier document holds."""
+    left = passages.remove_repeats(read_table(spark, folder, "documents"), window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import code_words, column_of, steps, sums
 from quarry.operators.ordering import with_position
-from quarry.session import checkpointed, run_dir
+from quarry.session import checkpointed, saved
 
 #: Runs of 1 to RUN words are features, each in one of BUCKETS buckets.
 RUN, BUCKETS = 3, 10_000
@@ -192,9 +192,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit("")))
     chance = (F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
     scored = weigh(docs, gains, id_col, text_col).withColumn("score", F.col("weight") + F.floor(-1000.0 * F.log(-F.log(chance))))
-    path = run_dir(docs.sparkSession, "resample")
-    scored.write.parquet(path)
-    scored = docs.sparkSession.read.schema(scored.schema).parquet(path)
+    scored = saved(scored, "resample")
     able = F.col("n_words") >= least_words
     order = [(-F.col("score")).alias("a"), F.coalesce("id", F.lit(LEAST[1])).alias("b")]
     draws = scored.where(able).count() * percent // 100
