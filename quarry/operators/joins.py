@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quarry.session import run_dir
+from quarry.session import saved
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -14,7 +14,4 @@ def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner") -> Da
     knows its size in bytes. Spark then broadcasts it below
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides above.
     """
-    spark = big.sparkSession
-    path = run_dir(spark, "lookup")
-    lookup.write.parquet(path)
-    return big.join(spark.read.schema(lookup.schema).parquet(path), on, how)
+    return big.join(saved(lookup, "lookup"), on, how)
