@@ -1,11 +1,15 @@
 """Passages that documents copy from earlier ones, by relative Lempel-Ziv parsing.
 
-A document is parsed into factors, the longest runs of words that an earlier
-document also holds, and literal words between them. Every document is reference
-text for the later ones. It is indexed by blocks of BLOCK words that are picked by
-their content: each window of words names the block in it with the smallest hash,
-so equal windows name equal blocks, wherever they stand. A document is only parsed
-against the blocks it shares with others; text without a shared block holds no copy.
+A document is parsed into factors, runs of words that an earlier document also
+holds, and literal words between them. Every document is reference text for the
+later ones. Each window of words picks the block of BLOCK words in it with the
+smallest hash, so equal windows pick equal blocks, wherever they stand. The windows
+that pick one block form a stretch. Stretches are indexed by their block:
+
+- A stretch that stands as a whole in an earlier document belongs to a factor.
+- Where one block has different stretches, a factor may end inside them. Only
+  there the windows are looked up one by one, for the first holder of each stretch.
+- A block that no other document holds cannot be part of a copy.
 """
 
 from __future__ import annotations
@@ -20,29 +24,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.spread import per_salt, salt_mask, salt_of
-from quarry.llm.words import code_words, column_of, split_words, steps
+from quarry.llm.words import Words, code_words, column_of, spans, split_words, steps
 from quarry.session import saved
 
 #: Words of a reference block, and of the shortest copied run.
-BLOCK, WINDOW = 16, 50
+BLOCK, WINDOW = 10, 50
 STEP = 2 << 20
 #: An odd number, whose powers weigh the words of a run, and its inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def run_marks(values: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` values, from running sums: runs of equal values have equal hashes."""
-    if len(values) < length:
-        return np.zeros(0, np.uint64)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(BASE, len(values)), out=total[1:])
-    return (total[length:] - total[:-length]) * _powers(INVERSE, len(values) - length + 1)
+class Runs:
+    """64-bit hashes of any runs of some values, from running sums: runs of equal values have equal hashes."""
+
+    def __init__(self, values: np.ndarray):
+        self.total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers(BASE, len(values)), out=self.total[1:])
+        self.back = _powers(INVERSE, len(values) + 1)
+
+    def marks(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return (self.total[start + length] - self.total[start]) * self.back[start]
 
 
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
-    factors[0] = 1
+    factors[:1] = 1
     return np.cumprod(factors)
 
 
@@ -54,20 +61,26 @@ def least_of_runs(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(values[:len(values) - length + width], values[length - width:])
 
 
-def windows_of(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, place, hashed words (two columns) and block of every ``window`` words in a row."""
+def word_hashes(words: Words) -> np.ndarray:
+    """Two 64-bit hashes of every word."""
+    found = b"".join(map(xxhash.xxh3_128_digest, words.vocabulary.cast(pa.binary()).to_pylist()))
+    return np.frombuffer(found, np.uint64).reshape(-1, 2)[words.codes]
+
+
+def stretches(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
+    """Text, place, number of windows, block and hash of every stretch."""
     words = code_words(texts, lower=False)
-    digest = xxhash.xxh3_128_digest
-    marks = np.frombuffer(b"".join(map(digest, words.vocabulary.cast(pa.binary()).to_pylist())), np.uint64).reshape(-1, 2)[words.codes]
-    if len(marks) < window:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros((0, 2), np.uint64), np.zeros(0, np.uint64))
-    blocks = run_marks(marks[:, 0], min(BLOCK, window)) * np.uint64(BASE)
-    blocks = least_of_runs(blocks ^ blocks >> np.uint64(29), window - min(BLOCK, window) + 1)
-    owner = np.repeat(np.arange(len(texts)), words.counts)[:len(blocks)]
-    place = np.arange(len(blocks)) - words.bounds[owner]
-    whole = place + window <= words.counts[owner]  # others run into the next text
-    found = np.stack([run_marks(marks[:, k], window)[whole] for k in (0, 1)], axis=1)
-    return owner[whole], place[whole], found, blocks[whole]
+    block = min(BLOCK, window)
+    runs = Runs(word_hashes(words)[:, 0])
+    if len(words.codes) < window:
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+    marks = runs.marks(np.arange(len(words.codes) - block + 1), block) * np.uint64(BASE)
+    picked = least_of_runs(marks ^ marks >> np.uint64(29), window - block + 1)
+    owner = np.repeat(np.arange(len(texts)), words.counts)[:len(picked)]
+    whole = np.flatnonzero(np.arange(len(picked)) + window <= words.bounds[owner + 1])  # others run into the next text
+    first = np.flatnonzero(_changes(owner[whole], picked[whole]))
+    size, at = np.diff(np.append(first, len(whole))), whole[first]
+    return owner[at], at - words.bounds[owner[at]], size, picked[at], runs.marks(at, size + window - 1) ^ size.astype(np.uint64)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -78,33 +91,57 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def shared_windows(rows: DataFrame, window: int) -> DataFrame:
-    """(id, copy, place, mark, check): the hashed words of every window whose block several documents hold."""
-    kind = rows.schema["id"].dataType.simpleString()
+def judged_stretches(rows: DataFrame, window: int) -> DataFrame:
+    """(id, copy, place, size, source, mixed) of the stretches whose block several documents hold.
 
+    ``source`` is the first document that holds the whole stretch, ``mixed`` tells
+    whether the block also stands in other stretches.
+    """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text", STEP):
-            owner, _, _, blocks = windows_of(column_of(batch, "text"), window)
-            new = _changes(owner, blocks)
-            at = pa.array(owner[new])
-            yield pa.RecordBatch.from_arrays([batch["id"].take(at), batch["copy"].take(at), pa.array(blocks[new].view(np.int64))],
-                                             ["id", "copy", "block"])
+            owner, place, size, block, stretch = stretches(column_of(batch, "text"), window)
+            at = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(at), batch["copy"].take(at), pa.array(place, pa.int32()), pa.array(size, pa.int32()),
+                 pa.array(block.view(np.int64)), pa.array(stretch.view(np.int64))], ["id", "copy", "place", "size", "block", "stretch"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    found = saved(rows.mapInArrow(index, f"id {kind}, copy int, place int, size int, block long, stretch long"), "stretches")
+    found = found.withColumn("salt", salt_of("id"))
+    blocks = found.groupBy("block").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("stretch").alias("least"),
+                                        F.max("stretch").alias("most"), salt_mask("salt").alias("mask"))
+    blocks = blocks.where("first < last").select("block", F.expr("least < most").alias("mixed"), "mask")
+    shared = saved(found.join(per_salt(blocks, "mask", "salt"), ["block", "salt"]), "shared_stretches")
+    first = shared.groupBy("block", "stretch").agg(F.min("id").alias("source"), salt_mask("salt").alias("mask"))
+    return saved(shared.join(per_salt(first, "mask", "salt"), ["block", "stretch", "salt"])
+                 .select("id", "copy", "place", "size", "source", "mixed"), "judged_stretches")
+
+
+def copied_windows(rows: DataFrame, unsettled: DataFrame, window: int) -> DataFrame:
+    """(id, copy, place, size, source) of the single windows in ``unsettled`` stretches that an earlier document holds."""
+    kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text", STEP):
-            owner, place, marks, blocks = windows_of(column_of(batch, "text"), window)
-            new = _changes(owner, blocks)
-            known = np.isin(blocks[new].view(np.int64), batch["blocks"].flatten().to_numpy())[np.cumsum(new) - 1]
-            at = pa.array(owner[known])
+            words = code_words(column_of(batch, "text"), lower=False)
+            places = batch["places"]
+            start, size = (places.flatten().field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            owner = np.repeat(np.arange(len(batch)), places.value_lengths().to_numpy())
+            place, owner = spans(start, size), np.repeat(owner, size)
+            hashes, at = word_hashes(words), words.bounds[owner] + place
+            mark, check = (Runs(hashes[:, k]).marks(at, window) for k in (0, 1))
+            at = pa.array(owner)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(at), batch["copy"].take(at), pa.array(place[known], pa.int32()), pa.array(marks[known, 0].view(np.int64)),
-                 pa.array((marks[known, 1] >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["id", "copy", "place", "mark", "check"])
+                [batch["id"].take(at), batch["copy"].take(at), pa.array(place, pa.int32()), pa.array(mark.view(np.int64)),
+                 pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32))], ["id", "copy", "place", "mark", "check"])
 
-    blocks = saved(rows.mapInArrow(index, f"id {kind}, copy long, block long"), "reference_blocks").withColumn("salt", salt_of("id"))
-    shared = (blocks.groupBy("block").agg(F.min("id").alias("first"), F.max("id").alias("last"), salt_mask("salt").alias("mask"))
-              .where("first < last").select("block", "mask"))
-    wanted = blocks.join(per_salt(shared, "mask", "salt"), ["block", "salt"]).groupBy("id", "copy").agg(F.collect_set("block").alias("blocks"))
-    return rows.join(wanted, ["id", "copy"]).mapInArrow(cut, f"id {kind}, copy long, place int, mark long, check int")
+    wanted = unsettled.groupBy("id", "copy").agg(F.collect_list(F.struct("place", "size")).alias("places"))
+    found = saved(rows.join(wanted, ["id", "copy"]).mapInArrow(cut, f"id {kind}, copy int, place int, mark long, check int"), "windows")
+    found = found.withColumn("salt", salt_of("id"))
+    first = (found.groupBy("mark", "check").agg(F.min("id").alias("source"), F.max("id").alias("last"), salt_mask("salt").alias("mask"))
+             .where("source < last").drop("last"))
+    return (found.join(per_salt(first, "mask", "salt"), ["mark", "check", "salt"]).where("source < id")
+            .select("id", "copy", "place", F.lit(1).alias("size"), "source"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,13 +158,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     count as earlier than one another.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("copy", F.xxhash64("text"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("copy", F.hash("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    found = saved(shared_windows(rows.where("id IS NOT NULL"), window), "shared_windows").withColumn("salt", salt_of("id"))
-    first = (found.groupBy("mark", "check").agg(F.min("id").alias("source"), F.max("id").alias("last"), salt_mask("salt").alias("mask"))
-             .where("source < last").drop("last"))
-    copied = (found.join(per_salt(first, "mask", "salt"), ["mark", "check", "salt"]).where("source < id")
-              .groupBy("id", "copy").agg(F.collect_list(F.struct("place", "source")).alias("copied")))
+    named = rows.where("id IS NOT NULL")
+    judged = judged_stretches(named, window)
+    whole = judged.where("source < id").drop("mixed")
+    single = copied_windows(named, judged.where("source = id AND mixed"), window)
+    copied = whole.unionByName(single).groupBy("id", "copy").agg(F.collect_list(F.struct("place", "size", "source")).alias("copied"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text", STEP):
@@ -135,14 +172,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
             lists = batch["copied"]
             counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
             doc, parts = np.repeat(np.arange(len(batch)), counts), lists.flatten()
-            place, source = (parts.field(k) for k in (0, 1))
+            place, size, source = (parts.field(k) for k in range(3))
             order = np.lexsort((place.to_numpy(), doc))
-            place, doc, source = place.to_numpy()[order].astype(np.int64), doc[order], source.take(pa.array(order))
+            place, size, doc = place.to_numpy()[order].astype(np.int64), size.to_numpy()[order].astype(np.int64), doc[order]
+            source = source.take(pa.array(order))
             origin = source.dictionary_encode().indices.to_numpy(zero_copy_only=False)
             # a factor goes on while the next window stands in the same document
-            new = _changes(doc, origin, place - np.arange(len(place)))
-            starts = np.flatnonzero(new)
-            owner, start, end = doc[starts], place[starts], place[np.append(starts[1:], len(place))[:len(starts)] - 1] + window
+            starts = np.flatnonzero(_changes(doc, origin, place - np.cumsum(size) + size))
+            ends = np.append(starts[1:], len(place))[:len(starts)] - 1
+            owner, start, end = doc[starts], place[starts], place[ends] + size[ends] + window - 1
             after = owner[1:] == owner[:-1]
             start[1:][after] = np.maximum(start[1:], end[:-1])[after]
             edges = np.bincount(bounds[owner] + start, minlength=len(words) + 1) - np.bincount(bounds[owner] + end, minlength=len(words) + 1)

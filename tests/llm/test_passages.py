@@ -61,8 +61,9 @@ def test_rows_without_an_own_id(spark):
 
 def test_hashes_of_runs_depend_on_their_values_only():
     values = np.random.default_rng(0).integers(0, 1 << 63, 200).astype(np.uint64)
-    marks = passages.run_marks(np.concatenate([values, values]), 30)
+    runs = passages.Runs(np.concatenate([values, values]))
+    marks = runs.marks(np.arange(371), 30)
     assert (marks[:171] == marks[200:]).all() and len(set(marks.tolist())) == 200
-    assert (passages.run_marks(values[::-1].copy(), 30) != marks[:171]).all() and len(passages.run_marks(values[:9], 30)) == 0
+    assert runs.marks(np.array([3]), np.array([90])) == runs.marks(np.array([203]), np.array([90])) != runs.marks(np.array([3]), np.array([91]))
     for length in (1, 2, 7, 35):
         assert passages.least_of_runs(values, length).tolist() == [min(values[i:i + length].tolist()) for i in range(201 - length)]
