@@ -5,11 +5,11 @@ whole documents as little-endian unsigned 32-bit integers. A last, skippable
 frame holds the seek table:
 
     frames     per frame: offset u64, compressed bytes u64, CRC-32 of the compressed bytes u64, documents u64
-    documents  per document: id i64, ids u64
+    documents  per document: id i64 (the smallest number for a null id), ids u64
     tail       number of frames u64, number of documents u64, magic "TOKENSEEK1\\0\\0\\0\\0\\0\\0"
 
-Spark's text writer puts the rows of a partition, here the frames, into one file
-and ends each with a separator. The separator is an empty skippable frame, so a
+Spark's text writer puts the rows of a partition, here the frames, into files of
+a fixed number of frames, and ends each with a separator. The separator is an empty skippable frame, so a
 file is also a plain zstandard stream, and it is written through Spark's own
 commit protocol to any file system that Spark reaches.
 """
@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.llm.word_ids import WordIds
 from quarry.llm.words import code_words, column_of, spans, steps
@@ -34,22 +35,22 @@ TABLE_FRAME = b"Q*M\x18"
 MAGIC = b"TOKENSEEK1".ljust(16, b"\0")
 #: Ids of one frame at least, unless the file ends; a longer document is one frame.
 FRAME_IDS = 1 << 18
+#: Frames of one file, about 100 MB: a corpus of any size becomes more files, not larger ones.
+FILE_FRAMES = 255
+#: Stands for a null id in the files.
+NO_ID = -(1 << 63)
 #: Words passed to the tokenizer in one string.
 TOGETHER = 64
 #: A letter before a mark other than an apostrophe: tokenizers that split words from marks split here.
 BEFORE_MARK = r"(\p{L})([!-&(-/:-@\[-`{-~])"
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[list[int]]]:
-    """Ids of single words by a tokenizers file, without special tokens.
+def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Ids of single words by a tokenizer, without special tokens.
 
-    Words of letters alone are passed on many at a time where the file marks the
+    Words of letters alone are passed on many at a time where the tokenizer marks the
     last id of a word, which tells them apart again.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     mark = getattr(tokenizer.model, "end_of_word_suffix", None)
     last = np.zeros(tokenizer.get_vocab_size(), bool)
     last[[i for t, i in tokenizer.get_vocab().items() if mark and t.endswith(mark)]] = True
@@ -79,29 +80,36 @@ def word_encoder(tokenizer_file: str) -> Callable[[list[str]], list[list[int]]]:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
-                      text_col: str = "text", frame_ids: int = FRAME_IDS) -> None:
+                      text_col: str = "text", frame_ids: int = FRAME_IDS, file_frames: int = FILE_FRAMES) -> None:
     """Encode every whole text, append ``end_id`` and write the ids in ascending order of document id.
 
-    The tokenizer must lower-case A-Z, drop white space and split letters from marks. Null and empty texts
-    become the end id alone. Rows that repeat an id are written one after
-    the other; rows with a null id are refused, as nothing could ask for them.
+    The tokenizer must lower-case A-Z, drop white space and split letters from marks. Its added tokens, such as
+    an end mark that stands in a text, get their own ids. Null and empty texts
+    become the end id alone. Rows with a null id come first; rows that repeat an id are written one after
+    the other.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(word_encoder(tokenizer_file))
-        for frame in pack_frames(_encoded(batches, words, end_id), frame_ids):
+        for frame in pack_frames(_encoded(batches, Tokenizer.from_file(tokenizer_file), end_id), frame_ids, file_frames):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    doc = F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a document has no id")).cast("long"))
-    rows = docs.select(doc.alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).cast("string").alias("text"))
     frames = rows.repartitionByRange(partitions, "id").sortWithinPartitions("id").mapInArrow(run, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR.decode()).text(path)
+    (frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR.decode())
+     .option("maxRecordsPerFile", file_frames + 1).text(path))  # each file ends with its seek table
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], words: WordIds, end_id: int) -> Iterator[tuple]:
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[tuple]:
     """Document ids, id counts and ids, step by step."""
+    words, added = WordIds(word_encoder(tokenizer)), [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     for batch in steps(batches, "text", 4 << 20):
-        coded = code_words(column_of(batch, "text"))
+        texts = column_of(batch, "text")
+        # the tokenizer looks for added tokens in whole texts, before it sees any words
+        marked = np.zeros(len(texts), bool)
+        for token in added:
+            marked |= pc.match_substring(texts, token, ignore_case=True).to_numpy(zero_copy_only=False)
+        whole = {int(i): tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(marked)}
+        coded = code_words(pc.if_else(pa.array(marked), "", texts) if whole else texts)
         # words become parts, so that the tokenizer meets a word once whatever marks follow it
         parts = pc.split_pattern(pc.replace_substring_regex(coded.vocabulary, BEFORE_MARK, r"\1 \2"), " ")
         distinct = parts.flatten().dictionary_encode()
@@ -110,14 +118,25 @@ def _encoded(batches: Iterator[pa.RecordBatch], words: WordIds, end_id: int) ->
         counts = np.diff(limits)[coded.codes]
         ids = flat[spans(limits[:-1][coded.codes], counts)]
         bounds = np.concatenate([[0], np.cumsum(counts)])[coded.bounds]
+        if whole:
+            ids = np.concatenate([np.array(whole.get(i, ids[a:b]), np.uint32) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))])
+            sizes = np.diff(bounds)
+            sizes[list(whole)] = [len(x) for x in whole.values()]
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
         out = np.insert(ids, bounds[1:], end_id).astype("<u4")
         yield batch.column("id").to_numpy(), np.diff(bounds) + 1, out
 
 
-def pack_frames(parts: Iterator[tuple], frame_ids: int) -> Iterator[bytes]:
-    """The frames of one file and its seek table."""
+def pack_frames(parts: Iterator[tuple], frame_ids: int, file_frames: int = FILE_FRAMES) -> Iterator[bytes]:
+    """The frames of one task, with a seek table after every ``file_frames`` of them and at the end."""
     press = zstandard.ZstdCompressor(level=3, write_checksum=False)
     frames, docs, at = [], [], 0
+
+    def table() -> bytes:
+        listed = np.concatenate(docs)
+        body = np.array(frames, "<u8").tobytes() + listed.tobytes() + np.array([len(frames), len(listed)], "<u8").tobytes() + MAGIC
+        return TABLE_FRAME + len(body).to_bytes(4, "little") + body
+
     for names, counts, ids in parts:
         ends = np.cumsum(counts)
         group = (ends - 1) // frame_ids
@@ -125,14 +144,14 @@ def pack_frames(parts: Iterator[tuple], frame_ids: int) -> Iterator[bytes]:
         for a, b in zip(cuts, cuts[1:]):
             frame = press.compress(ids[ends[a] - counts[a]:ends[b - 1]].tobytes())
             frames.append((at, len(frame), zlib.crc32(frame), b - a))
+            docs.append(np.stack([names[a:b], counts[a:b]], axis=1).astype("<i8"))
             at += len(frame) + len(SEPARATOR)
             yield frame
-        docs.append(np.stack([names, counts], axis=1).astype("<i8"))
+            if len(frames) == file_frames:
+                yield table()
+                frames, docs, at = [], [], 0
     if frames:
-        listed = np.concatenate(docs)
-        body = np.array(frames, "<u8").tobytes() + listed.tobytes()
-        body += np.array([len(frames), len(listed)], "<u8").tobytes() + MAGIC
-        yield TABLE_FRAME + len(body).to_bytes(4, "little") + body
+        yield table()
 
 
 def seek_table(content: memoryview) -> tuple[np.ndarray, np.ndarray]:
@@ -193,4 +212,4 @@ def read_token_files(spark: SparkSession, path: str, wanted: set[int] | None = N
     offsets = files.mapInArrow(total, "path string, total long").select("path", before.alias("before"))  # a row per file
     found = files.mapInArrow(run, "path string, doc_id long, start long, n_tokens long, ids binary")
     return (found.join(F.broadcast(offsets), "path")
-            .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))
+            .select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quarry.llm.words import spans
 
-#: Words whose ids a task remembers; beyond it the memory is emptied and fills again.
-REMEMBERED = 600_000
+#: Words whose ids a task remembers, and their bytes; beyond either the memory is emptied and fills again.
+REMEMBERED, REMEMBERED_BYTES = 600_000, 16 << 20
 
 
 class WordIds:
@@ -22,23 +22,24 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.starts, self.lengths, self.flat = array("q"), array("q"), array("I")
+        self.words, self.bounds, self.flat = pa.array([], pa.string()), np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def learn(self, vocabulary: pa.Array) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A function from codes into ``vocabulary`` to ids: word i has ids[bounds[i]:bounds[i + 1]]."""
-        if len(self.rows) > REMEMBERED:
+        if len(self.words) > REMEMBERED or self.words.nbytes > REMEMBERED_BYTES:
             self.forget()
-        words = vocabulary.to_pylist()
-        new = [w for w in words if w not in self.rows]
-        for word, found in zip(new, self.encode(new) if new else []):
-            self.rows[word] = len(self.lengths)
-            self.starts.append(len(self.flat))
-            self.lengths.append(len(found))
-            self.flat.extend(found)
-        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-        starts, lengths = np.array(self.starts, np.int64)[at], np.array(self.lengths, np.int64)[at]
-        flat = np.array(self.flat, np.uint32)
+        at = pc.index_in(vocabulary, value_set=self.words)
+        new = at.is_null().to_numpy(zero_copy_only=False)
+        at = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        if new.any():
+            words = vocabulary.filter(pa.array(new))
+            found = self.encode(words.to_pylist())
+            at[new] = len(self.words) + np.arange(len(found))
+            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            self.words = pa.concat_arrays([self.words, words])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
+            self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.uint32, int(ends[-1]))])
+        starts, lengths, flat = self.bounds[at], np.diff(self.bounds)[at], self.flat
 
         def ids(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             counts = lengths[codes]

@@ -137,6 +137,26 @@ def test_token_files_round_trip_and_partial_reads(spark, docs, empty, scratch):
     assert token_files.read_token_files(spark, scratch + "/none").count() == 0
 
 
+def test_token_files_hold_added_tokens_null_ids_and_many_frames(spark, scratch):
+    from tokenizers import Tokenizer
+
+    path, file = scratch + "/ids", tokenizer("word_bpe_49k.json")
+    texts = ["One<|endoftext|>two", "<|EndOfText|> no mark", "a <|startoftext|>", *(f"text {i} " * i for i in range(40))]  # made-up marks
+    rows = [(None, "first"), *((i, t) for i, t in enumerate(texts))]
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), path, file, end_id=2, frame_ids=30, file_frames=3)
+    plain, want, start = Tokenizer.from_file(file), [], 0
+    for i, t in rows:
+        ids = plain.encode(t, add_special_tokens=False).ids + [2]
+        want.append((i, start, ids))
+        start += len(ids)
+    got = [(r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_token_files(spark, path).collect()]
+    assert sorted(got, key=lambda r: r[1]) == want
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    for f in files:
+        assert len(token_files.seek_table(memoryview(open(f"{path}/{f}", "rb").read()))[0]) <= 3
+    assert len(files) > 4
+
+
 def test_damaged_frame_is_reported():
     data = b"".join(f + token_files.SEPARATOR for f in token_files.pack_frames(
         iter([(np.array([1, 2]), np.array([2, 1]), np.array([7, 8, 9], "<u4"))]), 1))
