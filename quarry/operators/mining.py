@@ -15,7 +15,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import shared_dir
+from quarry.operators.features import rounded_min_count
+from quarry.session import saved, shared_dir
 
 RULE_COLUMNS = ["antecedent", "consequent", "a", "b", "ab", "confidence", "lift",
                 "leverage", "conviction"]
@@ -192,16 +193,19 @@ def itemset_level_sizes(itemsets: DataFrame) -> DataFrame:
     return itemsets.groupBy("size").agg(F.count(F.lit(1)).alias("n_itemsets"))
 
 
-def association_rules(itemsets: DataFrame, total: int) -> DataFrame:
+def association_rules(itemsets: DataFrame, total: int, upper: int | None = None) -> DataFrame:
     """Every split of each itemset (2+ items) into two non-empty sides.
 
     Each split is a bit mask 1 .. 2^k - 2 over the sorted items; the counts
     of both sides come from equi-joins to the itemset table (every subset of
     a frequent set is itself frequent). Metrics: confidence = ab/a,
     lift = ab*N/(a*b), leverage = ab/N - (a/N)(b/N), and
-    conviction = a*(N-b)/N/(a-ab+1).
+    conviction = a*(N-b)/N/(a-ab+1). With ``upper`` only rules that hold for at
+    most that many baskets are made; each side alone may be more frequent.
     """
     sets = itemsets.where(F.col("size") >= 2)
+    if upper is not None:
+        sets = sets.where(F.col("n") <= upper)
     # 64-bit masks: every split of every itemset, with no size cap
     masks = F.sequence(F.lit(1).cast("long"), F.pow(F.lit(2), F.col("size")).cast("long") - 2)
     splits = sets.select(F.col("items"), F.col("n").alias("ab"), F.explode(masks).alias("_m"))
@@ -257,14 +261,14 @@ def rules_for_target(rules: DataFrame, attribute: str) -> DataFrame:
     return rules.where(F.exists("consequent", lambda x: x.startswith(prefix)))
 
 
-def support_steps(n_baskets: int, steps: int = 20, lowest: float = 0.1) -> list[tuple[int, float, int]]:
-    """(cycle, support, min_count) for supports 1 - c/steps down to ``lowest``.
+def support_steps(n_baskets: int, steps: int = 20, lowest: float = 0.1, first: int = 1) -> list[tuple[int, float, int]]:
+    """(cycle, support, min_count) for supports 1 - c/steps down to ``lowest``, from cycle ``first`` on.
 
     Supports are exact fractions ``(steps - c) / steps``; the minimum count
     is rounded half up in exact arithmetic.
     """
     out = []
-    c = 1
+    c = first
     while True:
         num = steps - c
         support = num / steps
@@ -277,7 +281,8 @@ def support_steps(n_baskets: int, steps: int = 20, lowest: float = 0.1) -> list[
 
 
 def search_support(baskets: DataFrame, metric: str, minimum: float, n: int = 100,
-                   steps: int = 20, lowest: float = 0.1, items_col: str = "items") -> DataFrame:
+                   steps: int = 20, lowest: float = 0.1, items_col: str = "items",
+                   upper: float = 1.0, first: int = 1) -> DataFrame:
     """Lower the support step by step until ``n`` rules reach ``metric >= minimum``.
 
     The itemsets are mined once, at the lowest support; a rule exists at a
@@ -285,15 +290,17 @@ def search_support(baskets: DataFrame, metric: str, minimum: float, n: int = 100
     its subsets have larger counts). The qualifying rules are counted per
     step against a small table of steps, the first step with ``n`` rules (or
     the last step) is chosen, and its best ``n`` rules are returned with
-    ``min_support`` and ``cycles``.
+    ``min_support`` and ``cycles``. Rules that hold for a larger share than
+    ``upper`` of all baskets do not count; ``first`` is the step to begin with.
     """
     spark = baskets.sparkSession
     shared_dir(spark)
     total = baskets.count()
-    plan = support_steps(total, steps, lowest)
+    plan = support_steps(total, steps, lowest, first)
     last_min = plan[-1][2]
     itemsets = frequent_itemsets(baskets, max(last_min, 1), items_col)
-    rules = association_rules(itemsets, total).where(F.col(metric) >= minimum).persist()
+    most = rounded_min_count(upper, total)
+    rules = association_rules(itemsets, total, most).where(F.col(metric) >= minimum).persist()
     try:
         step_df = spark.createDataFrame(plan, "cycles int, min_support double, min_count long")
         # step_df: one row per support step
@@ -312,3 +319,42 @@ def search_support(baskets: DataFrame, metric: str, minimum: float, n: int = 100
         return out.checkpoint(eager=True)
     finally:
         rules.unpersist()
+
+
+def itemset_supports(itemsets: DataFrame, cells: DataFrame, names: list[str], cells_col: str = "cells") -> DataFrame:
+    """Baskets holding each given itemset: ``items, n``, for itemsets that occur; items are sorted.
+
+    ``cells`` keeps one slot per column of ``names``. Equal baskets are collapsed.
+    Each is cut to the combinations of columns that the itemsets use, and what
+    is left meets the itemsets by equality, so no basket is compared with every itemset.
+    """
+    wanted = saved(itemsets.select(F.array_sort("items").alias("items")).distinct(), "itemsets")
+    used = F.transform("items", lambda x: F.substring_index(x, "=", 1))
+    shape = sum((F.array_contains(used, name).cast("int") * (1 << p) for p, name in enumerate(names)), F.lit(0))
+    shapes = [r[0] for r in wanted.select(shape).distinct().collect()]  # 2 ** len(names) at most
+    if not shapes:
+        return wanted.select("items", F.lit(0).cast("long").alias("n"))
+    rows = (weighted(cells, cells_col).withColumn("_mask", presence_mask(F.col(cells_col), len(names)))
+            .withColumn("_shape", F.explode(F.array(*map(F.lit, shapes)))).where(F.col("_mask").bitwiseAND(F.col("_shape")) == F.col("_shape")))
+    part = F.array_compact(F.array(*[F.when(F.col("_shape").bitwiseAND(F.lit(1 << p)) != 0, F.get(cells_col, p)) for p in range(len(names))]))
+    return (rows.select(F.array_sort(part).alias("items"), "_w").groupBy("items").agg(F.sum("_w").cast("long").alias("n"))
+            .join(wanted, "items", "left_semi"))
+
+
+def retested_rules(rules: DataFrame, cells: DataFrame, names: list[str], total: int) -> DataFrame:
+    """How rules (antecedent, consequent, confidence) hold in other baskets.
+
+    One row per rule: its ``old_confidence``, the counts ``a``, ``b`` and ``ab`` of the
+    baskets holding either side and both, and ``new_confidence`` and ``new_lift``, null where a divisor is 0.
+    """
+    sides = rules.select(F.array_sort("antecedent").alias("antecedent"), F.array_sort("consequent").alias("consequent"),
+                         F.col("confidence").alias("old_confidence"))
+    sides = saved(sides.withColumn("whole", F.array_sort(F.concat("antecedent", "consequent"))), "rules")
+    every = sides.select(F.explode(F.array("antecedent", "consequent", "whole")).alias("items"))
+    counts = saved(itemset_supports(every, cells, names), "itemset_supports")
+    for side, name in (("antecedent", "a"), ("consequent", "b"), ("whole", "ab")):
+        sides = sides.join(counts.select(F.col("items").alias(side), F.col("n").alias(name)), side, "left")
+    a, b, ab = (F.coalesce(c, F.lit(0)) for c in ("a", "b", "ab"))
+    sides = sides.select("antecedent", "consequent", "old_confidence", a.alias("a"), b.alias("b"), ab.alias("ab"))
+    a, b, ab = (F.col(c).cast("double") for c in ("a", "b", "ab"))
+    return sides.select("*", F.when(a > 0, ab / a).alias("new_confidence"), F.when((a > 0) & (b > 0), ab * total / (a * b)).alias("new_lift"))

@@ -16,7 +16,7 @@ from quarry.operators.ordering import with_position
 from quarry.operators.stats import counts_with_marginals, group_summary, relative_frequency
 from quarry.plans._io import output, table
 from quarry.session import checkpointed, run_dir
-from quarry.sources.bank import classify_call_lines, read_delimited, typed_calls, write_call_tables
+from quarry.sources.bank import classify_call_lines, column_types, read_delimited, typed_calls, write_call_tables
 from quarry.sources.incremental import TARGET_SCHEMA, IncrementalCallLoader
 from quarry.sources.sinks import write_by_bucket, write_sorted_lines
 
@@ -151,3 +151,8 @@ def job_route_bucket_counts(spark: SparkSession, folder: str, catch_all: int = 1
     both = jobs.join(routes, F.col("job") == F.col("_route"), "full")
     return both.select(F.coalesce("_bucket", F.lit(catch_all)).cast("int").alias("bucket"), F.coalesce("job", "_route").alias("job"),
                        F.col("_route").isNotNull().alias("has_route"), F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+
+
+def call_file_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call file and column, the type its values suggest, to find number columns that would load as text."""
+    return column_types(_lines(spark, folder))

@@ -19,6 +19,8 @@ from quarry.operators.features import (
     equal_width_bins as width_bins, index_categories, assemble_features,
 )
 from quarry.operators.joins import join_lookup
+from quarry.operators.ordering import with_running_total
+from quarry.operators.propensity import fit_propensity, held_out_ranking, score_propensity
 from quarry.operators.stats import running_extreme_summary, sentinel_profile
 from quarry.plans._io import output, table
 from quarry.session import checkpointed
@@ -228,3 +230,42 @@ def subscription_rate_by_category(spark: SparkSession, folder: str) -> DataFrame
     base = F.sum("n_subscribed").over(one) / F.sum("n_calls").over(one)
     rate = F.col("n_subscribed") / F.col("n_calls")
     return counts.select("*", rate.alias("rate"), F.when(base > 0, rate / base).alias("lift"))
+
+
+def contact_yield_by_attempt(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clients each further contact of a campaign wins, to decide after how many contacts to stop calling."""
+    calls = distinct_calls(_calls(spark, folder), ["campaign", "y"])
+    won = F.coalesce(norm_category("y") == "yes", F.lit(False))
+    counts = checkpointed(calls.groupBy(F.col("campaign").alias("attempt")).agg(F.count("*").alias("n"), F.count_if(won).alias("n_won")))
+    n, n_won = counts.agg(F.sum("n"), F.sum("n_won")).first()
+    ranked = with_running_total(with_running_total(counts, ["attempt"], "n"), ["attempt"], "n_won", "won_before", "won_through")
+    reached = F.lit(n or 0) - F.col("total_before")
+    return ranked.select("attempt", reached.alias("n_reached"), "n_won", (F.col("n_won") / reached).alias("win_rate"),
+                         (F.col("won_through") / F.lit(n_won or None).cast("double")).alias("won_so_far"))
+
+
+def subscription_propensity_model(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each call's estimated probability of a subscription, learned from four fifths of the calls.
+
+    Calls whose id is divisible by 5 are held out. The duration is left out, as it
+    is known only after the call. ``<out>/model`` gets the fitted model and
+    ``<out>/quality`` its ranking quality on the held-out calls.
+    """
+    path = output(spark, "subscription_propensity_model", out)
+    columns = [c for c in CATEGORY_COLUMNS + SEVEN_FEATURES if c != "duration"]
+    calls = distinct_calls(_calls(spark, folder), columns)
+    prepared = calls.select("call_id", *[norm_category(c).alias(c) for c in CATEGORY_COLUMNS if c != "y"],
+                            *[c for c in columns if c not in CATEGORY_COLUMNS],
+                            F.coalesce(norm_category("y") == "yes", F.lit(False)).alias("subscribed"),
+                            (F.col("call_id") % 5 == 0).alias("held_out"))
+    # fitting adds up numbers in the order of the rows, so each call gets a fixed place
+    places = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prepared = checkpointed(prepared.repartition(places, "call_id").sortWithinPartitions("call_id"))
+    categories = [c for c in CATEGORY_COLUMNS if c != "y"]
+    numbers = [c for c in SEVEN_FEATURES if c != "duration"]
+    model = fit_propensity(prepared.where("NOT held_out"), categories, numbers, "subscribed")
+    scored = checkpointed(score_propensity(prepared, model, "subscribed").select("call_id", "held_out", "subscribed", "score"))
+    if model is not None:
+        model.write().save(f"{path}/model")
+    write_table(held_out_ranking(scored.where("held_out"), "subscribed", "score"), f"{path}/quality")
+    return scored

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.calls import norm_category
-from quarry.operators.features import rounded_min_count, tagged_cells, tagged_items
+from quarry.operators.calls import distinct_calls, norm_category
+from quarry.operators.features import bins_from_cuts, equal_frequency_cuts, rounded_min_count, tagged_cells, tagged_items
 from quarry.operators import mining as m
-from quarry.plans._io import output
-from quarry.plans.calls import binned_calls
+from quarry.plans._io import output, table
+from quarry.plans.bank import valid_calls
+from quarry.plans.calls import ARFF_COLUMNS, binned_calls, equal_width_bins
 from quarry.session import checkpointed
 from quarry.sources.sinks import write_lines
 
@@ -118,3 +119,30 @@ def apriori_high_lift_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Support lowered in steps of 0.05 until 100 rules reach lift 1.2."""
     b = baskets(spark, folder).select("items")
     return m.search_support(b, "lift", 1.2, 100, 20, 0.1)
+
+
+def subscription_rules_on_new_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The subscription rules of the known calls, tested on the valid lines of the delivered call files.
+
+    Age and balance keep the bins found in the known calls.
+    """
+    known = checkpointed(distinct_calls(table(spark, folder, "marketing_calls"), BASKET_COLUMNS))
+    cuts = equal_frequency_cuts(known, list(BINNED), 3)
+    cells = [(c, bins_from_cuts(c, cuts[c], c) if c in cuts else norm_category(c)) for c in BASKET_COLUMNS]
+    baskets_ = known.select(tagged_items(cells).alias("items"))
+    total = baskets_.count()
+    itemsets = checkpointed(m.frequent_itemsets(baskets_, rounded_min_count(MIN_SUPPORT, total)))
+    rules = m.rules_for_target(m.association_rules(itemsets, total), "y")
+    new = checkpointed(valid_calls(spark, folder).select(tagged_cells(cells).alias("cells")))
+    return m.retested_rules(rules, new, BASKET_COLUMNS, new.count())
+
+
+def apriori_bounded_support_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 most confident rules among those that hold for at most a quarter of all calls.
+
+    The support is lowered from 0.225 in steps of 0.025 until 30 rules reach confidence 0.8.
+    """
+    calls = distinct_calls(table(spark, folder, "marketing_calls"), ARFF_COLUMNS).join(equal_width_bins(spark, folder), "call_id")
+    items = tagged_items([(c, F.col(BINNED[c]) if c in BINNED else norm_category(c)) for c in ARFF_COLUMNS])
+    found = checkpointed(calls.select(items.alias("items")))
+    return m.search_support(found, "confidence", 0.8, 30, steps=40, lowest=0.05, upper=0.25, first=31)

@@ -16,6 +16,7 @@ from quarry.functions.parsing import (
     drop_trailing_cr, empty_to_null, is_blank, is_strict_int, split_outside_quotes,
     strict_int, strip_enclosing,
 )
+from quarry.session import saved
 
 # The 17 fields of a call line, in file order, with their types.
 CALL_FIELDS: list[tuple[str, str]] = [
@@ -99,10 +100,34 @@ def _regex_quote(sep: str) -> str:
 
 
 def write_call_tables(lines: DataFrame, rows_path: str, rejects_path: str) -> None:
-    """Write valid lines as typed rows and rejected ones as (line_id, file_name, value); lines are parsed once."""
-    found = classify_call_lines(lines).persist()
-    try:
-        typed_calls(found).select("line_id", "file_name", *[n for n, _ in CALL_FIELDS]).write.parquet(rows_path)
-        found.where(F.col("status") == "rejected").select("line_id", "file_name", "value").write.parquet(rejects_path)
-    finally:
-        found.unpersist()
+    """Write valid lines as typed rows and rejected ones as (line_id, file_name, value).
+
+    Lines are parsed once for each table: parsing costs less than keeping all lines in the executors' memory.
+    """
+    found = classify_call_lines(lines)
+    typed_calls(found).select("line_id", "file_name", *[n for n, _ in CALL_FIELDS]).write.parquet(rows_path)
+    found.where(F.col("status") == "rejected").select("line_id", "file_name", "value").write.parquet(rejects_path)
+
+
+def column_types(lines: DataFrame) -> DataFrame:
+    """(file_name, pos, column_name, type, n_values, n_numbers): what each column of each call file seems to hold.
+
+    A file's first line that is not blank is its header, all others are data. The
+    type is the narrowest of int, bigint and double that holds every value, and string otherwise.
+    """
+    rows = classify_call_lines(lines).where("status != 'blank'").select("file_name", F.struct("line_no", "line_id").alias("at"), "fields")
+    headers = rows.groupBy("file_name").agg(F.min_by("fields", "at").alias("names"), F.min("at").alias("first"))
+    headers = saved(headers, "headers")
+    cells = (rows.join(headers.select("file_name", "first"), "file_name").where(F.col("at") > F.col("first"))
+             .select("file_name", F.posexplode("fields").alias("pos", "value")).where("value IS NOT NULL"))
+    value, whole = F.col("value"), F.col("value").rlike(r"^-?[0-9]+\z")
+    found = cells.groupBy("file_name", "pos").agg(
+        F.count("*").alias("n_values"), F.count_if(value.rlike(r"^-?[0-9]+(\.[0-9]+)?\z")).alias("n_numbers"),
+        *[F.count_if(whole & value.try_cast(t).isNotNull()).alias(t) for t in ("int", "bigint")])
+    n = F.col("n_values")
+    kind = (F.when(n.isNull() | (F.col("n_numbers") < n), "string").when(F.col("int") == n, "int").when(F.col("bigint") == n, "bigint")
+            .otherwise("double"))
+    named = headers.select("file_name", F.posexplode("names").alias("pos", "column_name"))
+    return named.join(found, ["file_name", "pos"], "left").select(
+        "file_name", (F.col("pos") + 1).alias("pos"), "column_name", kind.alias("type"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_values", "n_numbers")])

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_running_total
-from quarry.session import checkpointed
+from quarry.session import saved
 from quarry.sources.bank import CALL_FIELDS, write_call_tables
 
 TARGET_SCHEMA = "line_id bigint, file_name string, " + ", ".join(f"{n} {t}" for n, t in CALL_FIELDS)
 REJECT_SCHEMA = "line_id bigint, file_name string, value string"
 FILE_SCHEMA = "file_name string"
+#: Batches of one run at most; another run loads the rest.
+MOST_BATCHES = 100_000
 
 
 class IncrementalCallLoader:
@@ -51,10 +53,10 @@ class IncrementalCallLoader:
         return placed.select("file_name", F.floor(F.col("total_before") / lines_per_batch).alias("batch"))
 
     def load_batch(self, lines: DataFrame, files: DataFrame) -> None:
-        """Write the lines of ``files`` (file_name) as one batch, then commit it."""
+        """Write ``lines``, those of ``files`` (file_name), as one batch, then commit it."""
         name = uuid.uuid4().hex
         folder = f"{self.state}/batches/{name}"
-        write_call_tables(lines.join(files, "file_name", "left_semi"), f"{folder}/rows", f"{folder}/rejects")
+        write_call_tables(lines, f"{folder}/rows", f"{folder}/rejects")
         files.select("file_name").write.parquet(f"{folder}/files")
         self.commit(name)
 
@@ -64,18 +66,22 @@ class IncrementalCallLoader:
             raise OSError(f"batch {name} could not be committed")
 
     def run(self, lines: DataFrame, lines_per_batch: int = 1_000_000, max_batches: int | None = None) -> int:
-        """Load pending files in batches; returns the number of batches run."""
-        todo = checkpointed(self.pending(lines, lines_per_batch))
-        last = todo.agg(F.max("batch")).first()[0]
-        done = 0
-        for number in range(0 if last is None else last + 1):
-            if max_batches is not None and done >= max_batches:
-                break
-            files = todo.where(F.col("batch") == number).select("file_name")
-            if not files.isEmpty():  # a file larger than a batch leaves numbers without files
-                self.load_batch(lines, files)
-                done += 1
-        return done
+        """Load pending files in batches; returns the number of batches run.
+
+        The lines are first dealt to one folder per batch, so that they are read a
+        fixed number of times, however many batches there are.
+        """
+        todo = saved(self.pending(lines, lines_per_batch), "pending_files")
+        numbers = [r["batch"] for r in todo.select("batch").distinct().orderBy("batch").limit(max_batches or MOST_BATCHES).collect()]
+        if not numbers:
+            return 0
+        dealt = f"{self.state}/dealt/{uuid.uuid4().hex}"
+        now = todo.where(F.col("batch") <= numbers[-1])
+        lines.join(now, "file_name").write.partitionBy("batch").parquet(dealt)
+        for number in numbers:
+            part = self.spark.read.schema(lines.schema).parquet(f"{dealt}/batch={number}")
+            self.load_batch(part, now.where(F.col("batch") == number).select("file_name"))
+        return len(numbers)
 
     def target(self) -> DataFrame:
         """The typed rows of all committed files."""

@@ -32,27 +32,32 @@ def split_document_lines(docs: DataFrame, id_col: str = "doc_id",
             .select(id_col, (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
 
 
-#: Keeps quotes, spaces, nulls and empty strings apart in delimited text.
+#: Keeps quotes, spaces and line breaks of delimited text as they are.
 CSV_RULES = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Reads a bare empty field as null and a quoted one as the empty string: no field holds the character that stands for null.
+CSV_READ_RULES = CSV_RULES | {"nullValue": "\0", "emptyValue": "", "multiLine": True}
+#: Rows of one written file, as files with line breaks in their fields are read by one task each.
+CSV_FILE_ROWS = 1_000_000
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";", known: dict[str, str] | None = None) -> DataFrame:
     """Delimited files with a header row, types inferred from the values.
 
     ``known`` names the types of columns whose values could suggest another,
-    such as codes of digits. Inference reads the data once more; for large
+    such as codes of digits. Quoted fields may hold line breaks, so each file is
+    read by one task; write large tables as many files. Inference reads the data once more; for large
     recurring loads prefer ``read_delimited`` with a declared schema.
     """
-    inferred = spark.read.csv(path, sep=sep, inferSchema=True, **CSV_RULES)
+    inferred = spark.read.csv(path, sep=sep, inferSchema=True, **CSV_READ_RULES)
     if not known:
         return inferred
     schema = ", ".join(f"`{n}` {known.get(n, t)}" for n, t in inferred.dtypes)
-    return spark.read.csv(path, sep=sep, schema=schema, **CSV_RULES)
+    return spark.read.csv(path, sep=sep, schema=schema, **CSV_READ_RULES)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Delimited text with a header row, readable by ``read_csv_inferred``."""
-    df.write.csv(path, sep=sep, **CSV_RULES)
+    df.write.option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path, sep=sep, **CSV_RULES)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

@@ -125,3 +125,15 @@ def test_read_line_table_and_arff_files(spark, scratch):
     assert len(cells) == 3 * 2 + 500
     a_x = sorted((r["line_no"], r["num_value"]) for r in cells if r["attribute"] == "x")
     assert a_x == [(6, 1.0), (7, 2.0), (8, None)]
+
+
+def test_delimited_text_gives_back_every_value(spark, scratch):
+    from quarry.sources.text_lines import write_csv
+
+    texts = ["", None, "a;b", 'say "hi"', '"', "two\nlines", "cr\r", "a\r\nb", " space ", "\\", "\\\"", "é", "null", "1"]
+    rows = [(i, t, None if i % 2 else i) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "n long, text string, some int").repartition(3)
+    write_csv(frame, scratch + "/csv")
+    back = read_csv_inferred(spark, scratch + "/csv", known=dict(frame.dtypes))
+    assert back.dtypes == frame.dtypes and sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+    assert dict(read_csv_inferred(spark, scratch + "/csv").dtypes) == {"n": "int", "text": "string", "some": "int"}

@@ -17,7 +17,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 NO_SQL = ["sample_centers", "kmeans_lloyd_five_features", "kmeans_seven_features_cost",
           "cluster_job_shares", "approx_balance_quantiles_by_job",
-          "approx_distinct_students_by_campus", "nominal_arff_export"]
+          "approx_distinct_students_by_campus", "nominal_arff_export", "subscription_propensity_model"]
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()) + NO_SQL)
@@ -98,8 +98,9 @@ def empty_folder(spark, data_root):
 
 
 # jobs whose result has fixed rows even without input: one row per profiled
-# column, the relation header, and the single cost row
-FIXED_ROWS = {"unknown_value_profile": 10, "nominal_arff_export": 15, "clustering_cost": 1}
+# column, the relation header, the single cost row, and one row per route
+FIXED_ROWS = {"unknown_value_profile": 10, "nominal_arff_export": 15, "clustering_cost": 1,
+              "job_route_bucket_counts": 12}
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()) + NO_SQL)
