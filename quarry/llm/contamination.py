@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.labels import hashed
+from quarry.llm.spread import row_key
 from quarry.llm.words import code_words, column_of, steps
 from quarry.operators.joins import join_lookup
 
-#: Words of a window, and the share of an item's windows that a document must hold.
+#: Words of a window, and the share of an item's words that must lie in windows which a document holds.
 WINDOW, SHARE = 5, 0.8
+#: So many words of an item without a break are a leak, whatever their share.
+RUN = 16
 #: Windows of benchmark items that are looked up in one pass over the documents (8 bytes each).
 PASS_WINDOWS = 4_000_000
 NUMBER = r"^[$€£]?[0-9][0-9.,:/%-]*\p{L}{0,2}$"
@@ -47,7 +50,7 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, position, mark and slot values of every template window."""
+    """Text number, position, mark and slot values of every template window that holds an ordinary word."""
     bounds, words, slots = templates(texts)
     counts = np.maximum(np.diff(bounds) - WINDOW + 1, 0)
     owner = np.repeat(np.arange(len(counts)), counts)
@@ -57,7 +60,9 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     for k in range(WINDOW):
         mark = (mark ^ words[at + k]) * np.uint64(0x9E3779B97F4A7C15)
         mark ^= mark >> np.uint64(29)
-    return owner, place, mark, at, slots
+    plain = np.concatenate([[0], np.cumsum(slots == 0)])
+    told = plain[at + WINDOW] > plain[at]  # slots alone stand for any list of numbers or names
+    return owner[told], place[told], mark[told], at[told], slots
 
 
 def _rows(ids: pa.Array, owner: np.ndarray, place: np.ndarray, mark: np.ndarray, at: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
@@ -68,28 +73,34 @@ def _rows(ids: pa.Array, owner: np.ndarray, place: np.ndarray, mark: np.ndarray,
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(item, item_place, mark, item_slots, item_windows) of every benchmark item of ``WINDOW`` words or more."""
+    """(item, item_place, mark, item_slots, item_words) of every benchmark item; ``item_words`` counts those that lie in a window."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, "text"):
             owner, place, mark, at, slots = windows(column_of(batch, "text"))
             found = _rows(batch["id"], owner, place, mark, at, slots)
-            size = np.bincount(owner, minlength=len(batch))[owner]
-            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(size, pa.int64())], ["item", "item_place", "mark", "item_slots", "item_windows"])
+            words, size = np.unique(at[:, None] + np.arange(WINDOW)), np.zeros(len(batch), np.int64)
+            if len(at):
+                np.add.at(size, owner[np.searchsorted(at, words, side="right") - 1], 1)
+            size = size[owner]
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(size, pa.int64())], ["item", "item_place", "mark", "item_slots", "item_words"])
 
     plain = items.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id IS NOT NULL").distinct()
     return plain.mapInArrow(run, f"item {plain.schema['id'].dataType.simpleString()}, item_place long, mark long, "
-                                 "item_slots array<long>, item_windows long")
+                                 "item_slots array<long>, item_words long")
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                item_text: str = "text") -> DataFrame:
-    """(id, item, share) for each document that holds at least ``SHARE`` of an item's template windows.
+    """(id, item, share) for each document that holds ``SHARE`` of an item's words, or ``RUN`` of them without a break.
+
+    Words count if they lie in template windows that the document holds, so an
+    item is found despite a changed word, and a long part of one is found alone.
 
     Numbers, names and units become typed slots, so an item with other values
     in them is found too. Along one alignment of item and document, each value of
     the item must stand for one value of the document and the reverse; an
     alignment that breaks this doesn't count. Null texts hold nothing; rows with a null id are left out; items
-    of fewer than ``WINDOW`` words are too short to tell. Rows that repeat an id count as one document.
+    of fewer than ``WINDOW`` words, or of slots alone, are too short to tell. Rows that repeat an id count as one document.
     """
     known = item_windows(items, item_col, item_text)
     passes = known.count() // PASS_WINDOWS + 1
@@ -102,10 +113,13 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda s: s["slots"] != 0)
     lined = (found.groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
              .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-                  F.first("item_windows").alias("n")))
+                  F.first("item_words").alias("n")))
     one_to_one = ((F.size(F.array_distinct("pairs.slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")))
-    share = F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.first("n")
-    return (lined.where(one_to_one).groupBy("id", "item").agg(share.alias("share")).where(F.col("share") >= SHARE)
+    covered = F.flatten(F.transform("places", lambda p: F.sequence(p, p + WINDOW - 1)))
+    whole_run = F.exists("places", lambda p: F.size(F.array_intersect("places", F.sequence(p, p + RUN - WINDOW))) > RUN - WINDOW)
+    aligned = lined.where(one_to_one).select("id", "item", "n", covered.alias("words"), whole_run.alias("run"))
+    share = F.size(F.array_distinct(F.flatten(F.collect_set("words")))) / F.first("n")
+    return (aligned.groupBy("id", "item").agg(share.alias("share"), F.bool_or("run").alias("run")).where((F.col("share") >= SHARE) | F.col("run"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share"))
 
 
@@ -126,6 +140,7 @@ def _hits(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all its columns, without the documents that hold a benchmark item."""
-    bad = find_items(docs, items, id_col, text_col).select(F.col(id_col).alias("_bad")).distinct()
-    return docs.join(bad, F.col(id_col) == F.col("_bad"), "left_anti")
+    """``docs`` with all its columns, without the rows whose text holds a benchmark item; ids may repeat or be null."""
+    rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    bad = find_items(rows, items, "row", "text").select("row").distinct()
+    return docs.join(bad, row_key(id_col, text_col) == F.col("row"), "left_anti")

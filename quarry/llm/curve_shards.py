@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import with_position
+from quarry.operators.ordering import with_position, with_running_total
 
 #: Bits per dimension: 16 steps each, so a curve over three dimensions has 4096 cells.
 CELL_BITS = 4
@@ -27,13 +27,15 @@ def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int =
         raise ValueError(f"1 to {MAX_DIMENSIONS} dimensions are supported")
     rows = docs.select(F.col(id_col).alias("_id"), *[c.alias(n) for n, c in dimensions.items()], *carry)
     kinds = dict(rows.dtypes)
-    keys = {n: _sort_number(F.col(f"`{n}`"), kinds[n]) for n in dimensions}
+    keys = {n: F.col(f"`{n}`") if kinds[n] == "string" else F.col(f"`{n}`").cast("double") for n in dimensions}
+    numbers = [n for n in dimensions if kinds[n] != "string"]
     shares = [i / (1 << CELL_BITS) for i in range(1, 1 << CELL_BITS)]
     # 15 cut points per dimension and the row count are all that reaches the driver
-    found = rows.agg(F.count("*"), *[F.percentile_approx(k, shares, 1000) for k in keys.values()]).first()
-    total, cuts = found[0], [sorted(set(c or [])) for c in found[1:]]
+    found = rows.agg(F.count("*"), *[F.percentile_approx(keys[n], shares, 1000) for n in numbers]).first()
+    total, cuts = found[0], {n: sorted(set(c or [])) for n, c in zip(numbers, found[1:])}
     cell = F.lit(0).cast("long")
-    for key, points in zip(keys.values(), cuts):
+    for name, key in keys.items():
+        points = cuts[name] if name in cuts else _string_cuts(rows, name)
         step = sum(((key > F.lit(p)).cast("long") for p in points), F.lit(0).cast("long"))
         cell = cell * (1 << CELL_BITS) + F.coalesce(step, F.lit(0))
     curve = hilbert_cells(docs, len(dimensions))
@@ -79,12 +81,15 @@ def hilbert_cells(like: DataFrame, dimensions: int, bits: int = CELL_BITS) -> Da
     return cells.select("_cell", curve.alias("curve"))
 
 
-def _sort_number(value: Column, kind: str) -> Column:
-    """A number that sorts like the value; strings by their first seven bytes."""
-    if kind != "string":
-        return value.cast("double")
-    head = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("long")
+def _string_cuts(rows: DataFrame, name: str) -> list[str]:
+    """The last strings of the steps but the highest, by the ranks of whole strings among all rows."""
+    values = rows.where(F.col(f"`{name}`").isNotNull()).groupBy(F.col(f"`{name}`").alias("value")).agg(F.count("*").alias("n"))
+    ranked = with_running_total(values, ["value"], "n")
+    total = ranked.agg(F.max("total_through")).first()[0]
+    if not total:
+        return []
+    step = F.expr(f"total_before * {1 << CELL_BITS} div {total}")
+    return sorted(r[1] for r in ranked.groupBy(step).agg(F.max("value")).collect())[:-1]
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str, id_col: str = "doc_id") -> None:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import with_position
 
 #: Comments, elements whose content is no text, and tags; a page may end inside any of them.
+#: A quote opens a value only after an equals sign. What a tag has taken is never given back, so the time grows with the page.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|option|svg|title)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-z][^\s>/]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+                    r"|<(/?)([a-z][^\s>/]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.I | re.S)
 #: Elements that do not interrupt a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -33,6 +34,8 @@ IN_PARAGRAPH = INLINE | (VOID - {"hr"}) | frozenset("audio button canvas iframe
 LISTS = frozenset("ul ol menu".split())
 #: Pages of one step of the pairing.
 GROUP = 64
+#: Cells of the largest table that compares lines.
+TABLE = 1 << 18
 
 
 def blocks(page: str) -> list[tuple[str, bool]]:
@@ -91,11 +94,46 @@ def blocks(page: str) -> list[tuple[str, bool]]:
 def shared_lines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Places in ``a`` of a longest common subsequence with ``b``."""
     here, there = np.flatnonzero(np.isin(a, b)), b[np.isin(b, a)]  # other lines cannot be part of it
-    x = a[here]
-    table = np.zeros((len(x) + 1, len(there) + 1), np.int32)
+    return here[_common(a[here], there)]
+
+
+def _common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Places in ``x`` of a longest common subsequence with ``y``, in memory that grows with their lengths.
+
+    Equal beginnings and ends are matched at once. Large rests are cut where the
+    best matches of both halves of ``x`` meet, small ones are solved by a table.
+    """
+    n = min(len(x), len(y))
+    differ = np.flatnonzero(x[:n] != y[:n])
+    head = int(differ[0]) if len(differ) else n
+    differ = np.flatnonzero(x[head:][::-1][:n - head] != y[head:][::-1][:n - head])
+    tail = int(differ[0]) if len(differ) else n - head
+    start, end = np.arange(head), np.arange(len(x) - tail, len(x))
+    x, y = x[head:len(x) - tail], y[head:len(y) - tail]
+    if not len(x) or not len(y):
+        rest = np.zeros(0, np.int64)
+    elif len(x) == 1 or len(x) * len(y) <= TABLE:
+        rest = _by_table(x, y)
+    else:
+        half = len(x) // 2
+        cut = int(np.argmax(_lengths(x[:half], y) + _lengths(x[half:][::-1], y[::-1])[::-1]))
+        rest = np.concatenate([_common(x[:half], y[:cut]), half + _common(x[half:], y[cut:])])
+    return np.concatenate([start, head + rest, end]).astype(np.int64)
+
+
+def _lengths(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of ``x`` with each beginning of ``y``."""
+    row = np.zeros(len(y) + 1, np.int32)
+    for line in x:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y == line)))
+    return row
+
+
+def _by_table(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    table = np.zeros((len(x) + 1, len(y) + 1), np.int32)
     for i, line in enumerate(x):
-        table[i + 1, 1:] = np.maximum.accumulate(np.maximum(table[i, 1:], table[i, :-1] + (there == line)))
-    i, j, out = len(x), len(there), []
+        table[i + 1, 1:] = np.maximum.accumulate(np.maximum(table[i, 1:], table[i, :-1] + (y == line)))
+    i, j, out = len(x), len(y), []
     while i and j:
         if table[i, j] == table[i - 1, j]:
             i -= 1
@@ -103,7 +141,7 @@ def shared_lines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            out.append(here[i])
+            out.append(i)
     return np.array(out[::-1], np.int64)
 
 

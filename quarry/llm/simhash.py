@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.spread import per_salt, salt_mask, salt_of
+from quarry.llm.spread import per_salt, row_key, salt_mask, salt_of
 from quarry.llm.words import column_of, split_words, steps
 from quarry.session import checkpointed
 
@@ -110,10 +110,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``docs`` with all its columns, with the document of smallest id of each group; rows with a null id stay."""
-    groups = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    """``docs`` with all its columns and one document of each group: the one with the smallest id, null first.
+
+    Rows that repeat an id are told apart by a hash of their text; rows that repeat
+    both are one document. Null texts count as empty.
+    """
+    rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    groups = near_duplicates(rows, shingle_words, max_bits, "row", "text")
+    kept = groups.where("row = component_id").select("row").distinct()
+    return docs.join(kept, row_key(id_col, text_col) == F.col("row"), "left_semi")
 
 
 def hex_fingerprint(mark: str = "fingerprint") -> Column:

@@ -27,3 +27,8 @@ def per_salt(summary: DataFrame, mask: str, salt: str) -> DataFrame:
     """One copy of each summary row per salt in its ``mask``."""
     bits = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda s: F.getbit(F.col(mask), s) == 1)
     return summary.withColumn(salt, F.explode(bits)).drop(mask)
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """What tells a document's row from others, even if ids repeat or are null: the id and a hash of the text."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("text"))

@@ -240,6 +240,56 @@ def test_shared_lines_are_a_longest_common_subsequence():
     assert len(page_text.shared_lines(a, b)) == 4 and page_text.shared_lines(a, b[:0]).tolist() == []
 
 
+def test_long_pages_share_lines_in_little_memory():
+    rng = np.random.default_rng(1)
+    for n in (30, 700):
+        a, b = rng.integers(0, 9, n), rng.integers(0, 9, n + 5)
+        found, want = page_text.shared_lines(a, b), page_text._lengths(a, b)[-1]
+        left = iter(b.tolist())
+        assert len(found) == want and (np.diff(found) > 0).all() and all(x in left for x in a[found].tolist())
+    lines = rng.integers(0, 1 << 40, 50_000)
+    assert len(page_text.shared_lines(lines, np.insert(lines, [9, 30_000], 5))) == 50_000
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<article><p title=it's>First part</p><p>This isn't lost</p></article>", "First part\n\nThis isn't lost"),
+    ('<article><p title="a > b" x = \'>\'>One</p><p>Two</p></article>', "One\n\nTwo"),
+    ('<p>One</p><a href="open>Two</a><p>Three</p>', "One"),
+    ("<a " * 200_000 + '"', "")])
+def test_quotes_in_tags(page, want):
+    assert page_text.main_text(page, []) == want
+
+
+def test_rows_that_repeat_an_id_stay_or_go_alone(spark):
+    other = " ".join(f"clean{i} words" for i in range(40))
+    item = "which of these seven old bridges was built first and still carries trains today across the wide river"
+    rows = [(3, BASE), (9, BASE + " "), (9, other), (None, item + " yes"), (None, other + " and then some more"), (4, item), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda found: sorted((str(r.doc_id), (r.text or "")[:6]) for r in found.collect())
+    assert left(simhash.drop_near_duplicates(docs.where("doc_id IN (3, 9)"))) == [("3", "word0 "), ("9", "clean0")]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert left(contamination.drop_contaminated(docs, items)) == sorted(
+        [("3", "word0 "), ("9", "word0 "), ("9", "clean0"), ("None", "clean0"), ("5", ""), ("6", "")])
+
+
+def test_parts_of_items_and_items_with_a_changed_word(spark):
+    words = [f"w{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(60)]
+    item, short = " ".join(words), " ".join(words[:20])
+    numbers = " ".join(str(i) for i in range(3000))
+    rows = [(1, "so " + " ".join(words[10:40])), (2, " ".join(words[10:20])), (3, short.replace(words[9], "other")), (4, numbers)]
+    items = [(1, item), (2, short), (3, "1 2 3 4 5 6 7 8 9"), (4, "also 5 6 7 8 9 10 11 12 13 14 15")]
+    got = contamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 1), (3, 2)}
+
+
+def test_long_strings_with_equal_beginnings_keep_their_order(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(i, f"https://site{i % 16:02d}.example/") for i in range(160)]
+    placed = curve_shards.assign_shards(spark.createDataFrame(rows, "doc_id long, source string"), {"source": F.col("source")}, shards=16)
+    assert all(r.n == 1 for r in placed.groupBy("shard").agg(F.count_distinct("source").alias("n")).collect())
+
+
 def _held_out(rows, n):
     return [(t, y) for i, (t, y) in enumerate(rows) if i % 4 == n]
 
