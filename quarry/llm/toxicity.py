@@ -22,16 +22,20 @@ OUTER = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»„“”‘’…–—"
 #: A feature marks toxic tokens if its excess in toxic documents has this log likelihood ratio and precision.
 EVIDENCE, PRECISION = 12.0, 0.9
 PASSES, BATCH, RATE, DECAY = 6, 64, 0.3, 1e-5
-#: Words of a text in which one toxic word decides.
-SHORT = 30
+#: Log odds between the most suspicious word of the clean training documents and a word that decides alone.
+MARGIN = 1.0
 
 
 @dataclass
 class Tagger:
-    """Feature weights of the toxic tag and log transition weights [from, to]; the clean tag's weights are 0."""
+    """Feature weights of the toxic tag and log transition weights [from, to]; the clean tag's weights are 0.
+
+    One word is enough for a toxic document if its log odds reach ``level``, which lies above all words of clean training documents.
+    """
 
     weights: np.ndarray
     transitions: np.ndarray
+    level: float = 0.0
 
 
 def word_features(vocabulary: pa.Array) -> np.ndarray:
@@ -133,7 +137,10 @@ def train(texts: list[str], labels: np.ndarray) -> Tagger:
             step = joint - seen
             steps_sum += step * step
             transitions = np.clip(transitions - 0.1 * step / np.sqrt(steps_sum), -2, 2)  # keeps messages short-lived
-    return Tagger((weights + bias).astype(np.float32), transitions)
+    tagger = Tagger((weights + bias).astype(np.float32), transitions)
+    top = highest(words.bounds, tag_texts(pa.array(texts, pa.string()), tagger)[1])[labels == 0]
+    tagger.level = max(0.0, float(log_odds(top).max(initial=0)) + MARGIN)
+    return tagger
 
 
 def tag_texts(texts: pa.Array, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
@@ -143,15 +150,30 @@ def tag_texts(texts: pa.Array, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
     return words.bounds, marginals(emission, words.bounds, tagger.transitions)
 
 
-def document_scores(bounds: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """The probability that a document holds two toxic words, or one if it has under ``SHORT`` words.
+def highest(bounds: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """The highest of each document's word probabilities, 0 without words."""
+    out, full = np.zeros(len(bounds) - 1), np.diff(bounds) > 0
+    if full.any():
+        out[full] = np.maximum.reduceat(p, bounds[:-1][full])
+    return out
+
 
-    One suspicious word in a long clean text is thus not enough. Texts without words score 0.
+def document_scores(bounds: np.ndarray, p: np.ndarray, level: float = 0.0) -> np.ndarray:
+    """The probability that a document holds two toxic words, or the score of its most suspicious word if that is higher.
+
+    A word scores ``THRESHOLD`` if its log odds are ``level``. Both count the same in
+    texts of any length. Texts without words score 0.
     """
     p = np.minimum(p.astype(np.float64), 1 - 1e-9)
     none = np.exp(sums(np.log1p(-p), bounds))
-    one = none * sums(p / (1 - p), bounds)
-    return np.clip(1 - none - np.where(np.diff(bounds) < SHORT, 0, one), 0, 1)
+    two = np.clip(1 - none - none * sums(p / (1 - p), bounds), 0, 1)
+    one = 1 / (1 + np.exp(level - log_odds(highest(bounds, p)) - np.log(THRESHOLD / (1 - THRESHOLD))))
+    return np.where(np.diff(bounds) > 0, np.maximum(one, two), 0)
+
+
+def log_odds(p: np.ndarray) -> np.ndarray:
+    p = np.clip(p, 1e-9, 1 - 1e-9)
+    return np.log(p / (1 - p))
 
 
 def word_offsets(text: str) -> np.ndarray:
@@ -191,7 +213,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text
                 for run_ in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
                     found[doc].append({"start": int(places[run_[0], 0]), "end": int(places[run_[-1], 1])})
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(document_scores(bounds, p)),
+                [batch.column("id"), pa.array(document_scores(bounds, p, tagger.level)),
                  pa.array(found, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["id", "score", "spans"])
 
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -302,13 +302,22 @@ def test_classifiers_on_held_out_texts():
     junk = [(" ".join(word() + ("***" if i % 2 else "") for _ in range(30)), 1 - i % 2) for i in range(200)]
     train, test = [r for k in (1, 2, 3) for r in _held_out(toxic, k) + _held_out(toxic, 0)[:0]], _held_out(toxic[1:], 0) + _held_out(toxic, 0)
     tagger = toxicity.train([t for t, _ in train], np.array([y for _, y in train], float))
-    score = toxicity.document_scores(*toxicity.tag_texts(pa.array([t for t, _ in test] + [""]), tagger))
+    score = toxicity.document_scores(*toxicity.tag_texts(pa.array([t for t, _ in test] + [""]), tagger), tagger.level)
     assert ((score[:-1] >= toxicity.THRESHOLD) == [y == 1 for _, y in test]).mean() > 0.95 and score[-1] == 0
     model = quality.train([t for t, _ in junk[:150]], np.array([y for _, y in junk[:150]], float), 0.5)
     score = quality.score_texts(pa.array([t for t, _ in junk[150:]] + [""]), model)
     assert ((score[:-1] >= quality.THRESHOLD) == [y == 1 for _, y in junk[150:]]).mean() > 0.95 and 0 < score[-1] < 1
 
 
+def test_one_toxic_word_counts_the_same_in_texts_of_any_length():
+    for words in (1, 29, 30, 20_000):
+        p = np.full(words, 1e-7)
+        p[words // 2] = 0.9999
+        assert toxicity.document_scores(np.array([0, words]), p, level=3.0)[0] == pytest.approx(0.9953, abs=1e-3)
+        p[words // 2] = 0.6
+        assert toxicity.document_scores(np.array([0, words]), p, level=3.0)[0] < 0.1
+
+
 def test_tagger_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     emission, moves = rng.normal(size=6), rng.normal(size=(2, 2))
