@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.word_ids import WordIds
+from quarry.llm.word_ids import CompactWordIds
 from quarry.llm.words import code_words, column_of, spans, steps
 
 SEPARATOR = b"P*M\x18\x00\x00\x00\x00"
@@ -101,7 +101,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[tuple]:
     """Document ids, id counts and ids, step by step."""
-    words, added = WordIds(word_encoder(tokenizer)), [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    words, added = CompactWordIds(word_encoder(tokenizer)), [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     for batch in steps(batches, "text", 4 << 20):
         texts = column_of(batch, "text")
         # the tokenizer looks for added tokens in whole texts, before it sees any words
