@@ -108,3 +108,27 @@ def sort_by_id_parts(records: DataFrame, id_col: str = "roll", pivot: int = 95,
             .withColumn("_letter", roll_campus(id_col))
             .withColumn("serial", roll_serial(id_col)))
     return with_position(recs, ["year", "_letter", "serial", id_col, *tiebreak], "pos").drop("_letter")
+
+
+def failure_risk(records: DataFrame, order_by: list[str], student: str = "roll", fail: str = "F") -> DataFrame:
+    """For every two subjects, how often students fail the later one after failing, and after passing, the earlier one.
+
+    A student's result in a subject is that of the first graded record in
+    ``order_by`` order. Students with the same results in the same order are counted
+    together before subjects are paired; a student has one result per subject at most.
+    """
+    graded = records.where(grade_points("grade").isNotNull())
+    first = graded.groupBy(student, F.upper("subject").alias("subject")).agg(
+        F.min(F.struct(*order_by, (F.upper("grade") == fail).alias("failed"))).alias("at"))
+    results = F.transform(F.array_sort(F.collect_list(F.struct("at", "subject"))),
+                          lambda r: F.struct(r["subject"].alias("subject"), r["at"]["failed"].alias("failed")))
+    courses = first.groupBy(student).agg(results.alias("results")).groupBy("results").agg(F.count("*").alias("n"))
+    pairs = (courses.select("n", "results", F.posexplode("results").alias("i", "earlier"))
+             .select("n", "earlier", F.explode(F.slice("results", F.col("i") + 2, F.size("results"))).alias("later")))
+    n, failed = F.col("n"), F.col("earlier.failed")
+    total = lambda rows: F.sum(F.when(rows, n).otherwise(0))
+    return (pairs.groupBy(F.col("earlier.subject").alias("earlier_subject"), F.col("later.subject").alias("later_subject"))
+            .agg(total(failed).alias("n_failed"), total(failed & F.col("later.failed")).alias("n_failed_both"),
+                 total(~failed).alias("n_passed"), total(~failed & F.col("later.failed")).alias("n_passed_then_failed"))
+            .withColumn("risk_after_failure", F.try_divide("n_failed_both", "n_failed"))
+            .withColumn("risk_after_pass", F.try_divide("n_passed_then_failed", "n_passed")))

@@ -1,12 +1,14 @@
-"""First-letter word histograms over text lines."""
+"""Word counts, first-letter histograms and key terms over text lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.evaluation import with_columns_once
-from quarry.functions.text import drop_last, initials_text, normalize_text, word_initials
+from quarry.functions.text import drop_last, initials_text, normalize_text, word_initials, words
+from quarry.operators.joins import join_lookup
+from quarry.session import saved
 
 
 def line_initials(lines: DataFrame, value_col: str = "value", skip_last: int = 5,
@@ -56,3 +58,25 @@ def initial_letter_counts(lines: DataFrame, value_col: str = "value", skip_last:
         F.struct(F.lit(x).alias("letter"), F.col(f"_{x}").cast("long").alias("n")) for x in LETTERS
     ])).alias("_c")).select(*by, "_c.letter", "_c.n")
     return rows.where(F.col("n") > 0)
+
+
+def word_counts(lines: DataFrame, by: list[str], value_col: str = "value") -> DataFrame:
+    """(by, word, n): how often each word of the normalised lines occurs per ``by``."""
+    found = lines.select(*by, F.explode(words(normalize_text(value_col))).alias("word"))
+    return found.groupBy(*by, "word").agg(F.count("*").alias("n"))
+
+
+def key_terms(counts: DataFrame, doc: str = "doc_id", top: int = 10) -> DataFrame:
+    """(doc, rank, word, n, n_docs, score): the words of ``word_counts`` that best tell each document apart.
+
+    The score is the word's count times the logarithm of how rare documents with
+    it are. Words that every document holds score 0 and are left out before the
+    join. Each task ranks its own rows first, so only a document's best words of each task are shuffled.
+    """
+    counts = saved(counts, "word_counts")
+    n_all = counts.agg(F.count_distinct(doc)).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") < n_all)
+    score = F.round(F.col("n") * F.log(F.lit(n_all) / F.col("n_docs")), 6)
+    scored = join_lookup(counts, spread, "word").withColumn("score", score).where("score > 0")
+    rank = F.row_number().over(Window.partitionBy(doc).orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(doc, "rank", "word", "n", "n_docs", "score")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import trimmed_decimal_text
+from quarry.operators.calls import CATEGORY_COLUMNS, norm_category
+from quarry.operators.drift import mix_drift
 from quarry.operators.joins import join_lookup
 from quarry.operators.ordering import with_position
 from quarry.operators.stats import counts_with_marginals, group_summary, relative_frequency
@@ -156,3 +158,10 @@ def job_route_bucket_counts(spark: SparkSession, folder: str, catch_all: int = 1
 def call_file_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """Per call file and column, the type its values suggest, to find number columns that would load as text."""
     return column_types(_lines(spark, folder))
+
+
+def call_file_mix_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each call file's mix of clients and outcomes departs from all earlier files, to catch unusual deliveries."""
+    rows = valid_calls(spark, folder).select("file_name", *[norm_category(c).alias(c) for c in CATEGORY_COLUMNS])
+    files = _lines(spark, folder).groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    return mix_drift(rows, files, "file_name", "arrived_at", CATEGORY_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_text
-from quarry.operators.text import initial_letter_counts
+from quarry.operators.text import initial_letter_counts, key_terms, word_counts
 from quarry.plans._io import output, table
 from quarry.session import checkpointed
 from quarry.sources.sinks import write_sorted_lines
@@ -47,3 +47,14 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_letter_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """First-letter histogram over the lines of the documents."""
     return initial_letter_counts(document_lines(spark, folder), skip_last=5)
+
+
+def corpus_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each word occurs in the corpus, and in how many documents."""
+    per_doc = word_counts(table(spark, folder, "corpus_lines"), ["doc_id"])
+    return per_doc.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("n_docs"))
+
+
+def document_key_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best tell each document apart from the rest of the corpus."""
+    return key_terms(word_counts(table(spark, folder, "corpus_lines"), ["doc_id"]))

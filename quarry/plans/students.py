@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.records import grade_points, roll_campus
+from quarry.operators.history import dated_versions
 from quarry.operators.ordering import with_position
 from quarry.operators.records import (
-    count_by_id_code, failure_counts, filter_id_year, grade_point_average, group_collect,
+    count_by_id_code, failure_counts, failure_risk, filter_id_year, grade_point_average, group_collect,
     group_first, parse_id, route_by_code, sort_by_id_parts,
 )
 from quarry.plans._io import output, table
 from quarry.sources.packed_records import explode_fields, read_packed_records as parse_records
-from quarry.sources.sinks import write_by_bucket
+from quarry.sources.sinks import write_by_bucket, write_table
 
 LINES = "roll_lines"
 
@@ -138,3 +139,26 @@ def student_retake_report(spark: SparkSession, folder: str) -> DataFrame:
     recs = records(spark, folder).select("roll", F.upper("subject").alias("subject"), F.upper("grade").alias("grade")).distinct()
     return recs.groupBy("roll", "subject").agg(F.count("*").alias("attempts"),
                                                F.max(grade_points("grade")).cast("int").alias("best_points"))
+
+
+def dated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with the moment their line arrived: arrived_at, line_id, rec_no, roll, subject, grade."""
+    lines = table(spark, folder, LINES).select(F.struct("arrived_at", "line_id").alias("at"), "value")
+    return parse_records(lines, id_col="at").select("at.*", "rec_no", "roll", "subject", "grade")
+
+
+def student_grade_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each student's grade per subject as dated versions, written as a table, for transcripts as of any moment.
+
+    Late lines take the place that their arrival time gives them.
+    """
+    recs = dated_records(spark, folder).withColumns({c: F.upper(c) for c in ("subject", "grade")})
+    history = dated_versions(recs, ["roll", "subject"], "grade", "arrived_at", ["line_id", "rec_no"])
+    path = output(spark, "student_grade_history", out)
+    write_table(history, path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def subject_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two subjects, the risk of failing the later one after failing or passing the earlier one."""
+    return failure_risk(dated_records(spark, folder), ["arrived_at", "line_id", "rec_no"])
