@@ -18,8 +18,12 @@ from quarry.llm.words import spans
 SCORED, CONTEXT = 32, 16
 WIDTH = SCORED + CONTEXT
 EMBED, KEY, HIDDEN = 24, 7, 32
-#: Windows that are scored at once.
-WINDOWS = 64
+#: Where the columns of the query, key, value and direct layers begin and end when they lie side by side.
+LAYERS = (0, KEY, 2 * KEY, 2 * KEY + HIDDEN, 2 * KEY + 2 * HIDDEN)
+#: Windows that are scored at once, and that are taught at once.
+WINDOWS, TAUGHT = 64, 32
+#: Table rows that are multiplied at once.
+STRIP = 4096
 PAD = 0
 #: Weights that do not belong to one id.
 OTHER = "qkvxhd"
@@ -135,10 +139,11 @@ class Learner:
         self.weights = p = {k: v[met] if k in "eo" else v for k, v in all_weights.items()}
         self.moments = {k: tuple(v[met] if k in "eo" else v for v in pair) for k, pair in all_moments.items()}
         others = all_weights["o"].T @ all_weights["o"] - p["o"].T @ p["o"]
+        room = {k: np.empty_like(p[k]) for k in "eo"}
         for k, part in enumerate(parts):
             at = start[part][:, None] + np.arange(WIDTH)
             grad = _gradient(p, gather(x, start[part], first[part], last[part], WIDTH), np.take(y, at, mode="clip"),
-                             at < last[part][:, None], share, others)
+                             at < last[part][:, None], share, others, room)
             self._move(grad, rate * (1 - k / len(parts) if fade else 1))
         for k in "eo":
             all_weights[k][met] = p[k]
@@ -149,16 +154,15 @@ class Learner:
     def _move(self, grad: dict, rate: float) -> None:
         self.step += 1
         pace = rate * min(1, self.step / 50) * (1 - 0.99 ** self.step) ** 0.5 / (1 - 0.9 ** self.step)
-        for k, (m, s) in self.moments.items():
+        for k, (m, s) in self.moments.items():  # sums instead of means, ten and a hundred times as large
             g = grad[k]  # reused for each product, as the tables are large
             m *= 0.9
-            m += 0.1 * g
+            m += g
             g *= g
-            g *= 0.01
             s *= 0.99
             s += g
             np.sqrt(s, out=g)
-            g += 1e-8
+            g += 1e-7
             np.divide(m, g, out=g)
             g *= pace
             self.weights[k] -= g
@@ -216,56 +220,66 @@ def train(inputs: np.ndarray, targets: np.ndarray, bounds: np.ndarray, ids: int)
     return finished(learner.weights, learner.counts)
 
 
-def _gradient(p: dict, w: np.ndarray, goal: np.ndarray, real: np.ndarray, share: np.ndarray, others: np.ndarray) -> dict:
-    """Gradient of the mean loss of one batch of windows ``w`` towards the ids ``goal``; ``others`` is G of the rows outside ``p``."""
-    flat = lambda m: m.reshape(-1, m.shape[-1])
-    e = np.take(p["e"], w, axis=0)
-    rows = flat(e)
-    q, k, v = ((rows @ p[name]).reshape(*w.shape, -1) for name in "qkv")
-    a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-    a += distance_mask(p["d"], WIDTH)
-    a += np.where(w == PAD, np.float32(-1e4), np.float32(0))[:, None, :]
-    np.exp(np.minimum(a, 60, out=a), out=a)
-    a /= a.sum(axis=2, keepdims=True) + np.float32(1e-30)
-    z = a @ v
-    h = flat(z)
-    h += rows @ p["x"]
-    h += p["h"]
-    np.tanh(h, out=h)
+def _gradient(p: dict, w: np.ndarray, goal: np.ndarray, real: np.ndarray, share: np.ndarray, others: np.ndarray,
+              room: dict) -> dict:
+    """Gradient of the mean loss of one batch of windows ``w`` towards the ids ``goal``; ``others`` is G of the rows outside ``p``.
+
+    The tables of ids get theirs in the arrays of ``room``, whose contents are lost. A few windows are worked on at a time, so that their arrays stay in the
+    processor's cache. Padding needs no mask here: it ends a window, where no real token looks.
+    """
+    o, flat = p["o"], lambda m: m.reshape(-1, m.shape[-1])
+    gram, mask, ones = o.T @ o + others, distance_mask(p["d"], WIDTH), np.ones((WIDTH, 1), np.float32)
+    layers = np.concatenate([p[name] for name in "qkvx"], axis=1)
+    q, k, v, x = (slice(a, b) for a, b in zip(LAYERS, LAYERS[1:]))
     part = (real / max(real.sum(), 1)).reshape(-1, 1).astype(np.float32)
-    goal = goal.ravel()
-    o = p["o"]
-    out = np.take(o, goal, axis=0)
-    chosen = np.einsum("ij,ij->i", h, out)[:, None]
-    spread = h @ (o.T @ o + others)
-    pull = part * 2 * chosen / (chosen * chosen + share[goal, None] + np.float32(1e-12))
-    push = part * 2 / (np.einsum("ij,ij->i", spread, h)[:, None] + 1)
-    spread *= push
-    out *= pull
-    spread -= out
-    spread *= 1 - h * h
-    dz = spread.reshape(z.shape)
-    dv = np.ascontiguousarray(a.transpose(0, 2, 1)) @ dz
-    da = dz @ np.ascontiguousarray(v.transpose(0, 2, 1))
-    da -= np.einsum("ijk,ijk->ij", da, a)[:, :, None]
-    da *= a
-    dq, dk = da @ k, np.ascontiguousarray(da.transpose(0, 2, 1)) @ q
-    de = flat(dv) @ p["v"].T
-    de += flat(dk) @ p["k"].T
-    de += spread @ p["x"].T
-    de += flat(dq) @ p["q"].T
+    w, goal = w.ravel(), goal.ravel()
+    for table in room.values():
+        table.fill(0)
+    by_layer, by_gap, spread_out, bias = np.zeros_like(layers), np.zeros_like(mask), np.zeros_like(gram), np.zeros_like(p["h"])
+    for start in range(0, len(w), TAUGHT * WIDTH):
+        at = slice(start, start + TAUGHT * WIDTH)
+        rows = np.take(p["e"], w[at], axis=0)
+        seen = (rows @ layers).reshape(-1, WIDTH, LAYERS[-1])
+        a = seen[:, :, q] @ seen[:, :, k].transpose(0, 2, 1)
+        a += mask
+        np.exp(np.minimum(a, 60, out=a), out=a)
+        a /= a @ ones
+        h = flat(a @ seen[:, :, v])
+        h += flat(seen[:, :, x])
+        h += p["h"]
+        np.tanh(h, out=h)
+        out = np.take(o, goal[at], axis=0)
+        chosen = np.einsum("ij,ij->i", h, out)[:, None]
+        spread = h @ gram
+        pull = part[at] * 2 * chosen / (chosen * chosen + share[goal[at], None] + np.float32(1e-12))
+        push = part[at] * 2 / (np.einsum("ij,ij->i", spread, h)[:, None] + 1)
+        spread_out += h.T @ (push * h)
+        _add_by(room["o"], goal[at], h * -pull)
+        spread *= push
+        out *= pull
+        spread -= out
+        h *= h
+        spread *= np.subtract(1, h, out=h)
+        dz, back = spread.reshape(-1, WIDTH, HIDDEN), np.empty_like(seen)
+        back[:, :, x] = dz
+        np.matmul(a.transpose(0, 2, 1), dz, out=back[:, :, v])
+        da = dz @ seen[:, :, v].transpose(0, 2, 1)
+        da -= np.einsum("ijk,ijk->ij", da, a)[:, :, None]
+        da *= a
+        np.matmul(da, seen[:, :, k], out=back[:, :, q])
+        np.matmul(da.transpose(0, 2, 1), seen[:, :, q], out=back[:, :, k])
+        _add_by(room["e"], w[at], flat(back) @ layers.T)
+        by_layer += rows.T @ flat(back)
+        by_gap += da.sum(axis=0)
+        bias += spread.sum(axis=0)
+    for start in range(0, len(o), STRIP):
+        room["o"][start:start + STRIP] += o[start:start + STRIP] @ spread_out
     gap = np.clip(np.arange(WIDTH)[:, None] - np.arange(WIDTH), 0, WIDTH - 1)
-    grad = {"o": o @ (h.T @ (push * h)), "e": np.zeros_like(p["e"]), "h": spread.sum(axis=0), "x": rows.T @ spread,
-            "v": rows.T @ flat(dv), "q": rows.T @ flat(dq), "k": rows.T @ flat(dk),
-            "d": np.bincount(gap.ravel(), da.sum(axis=0).ravel(), WIDTH).astype(np.float32)}
-    _add_by(grad["e"], w.ravel(), de)
-    _add_by(grad["o"], goal, -pull * h)
-    return grad
+    return {**room, "h": bias, "d": np.bincount(gap.ravel(), by_gap.ravel(), WIDTH).astype(np.float32),
+            **{name: by_layer[:, s].copy() for name, s in zip("qkvx", (q, k, v, x))}}
 
 
 def _add_by(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add each of ``values`` to its row of ``table``."""
-    order = np.argsort(rows.astype(np.min_scalar_type(len(table))), kind="stable")
-    found = rows[order]
-    cuts = np.flatnonzero(np.diff(found, prepend=-1))
-    table[found[cuts]] += np.add.reduceat(values[order], cuts, axis=0)
+    width = table.shape[1]
+    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
