@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import attention_lm
 from quarry.llm.labels import sampled_texts
-from quarry.llm.word_ids import WordIds
+from quarry.llm.word_ids import CompactWordIds
 from quarry.llm.words import Words, code_words, column_of, steps, sums
 from quarry.session import checkpointed
 
@@ -39,12 +39,12 @@ BATCH, RATE = 256, 7e-3
 SLICES, TEAM = 16, 64
 
 
-def subwords(model_file: str) -> WordIds:
+def subwords(model_file: str) -> CompactWordIds:
     """Ids of single words by a sentencepiece model file."""
     import sentencepiece
 
     pieces = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return WordIds(lambda words: pieces.encode(words, num_threads=1))
+    return CompactWordIds(lambda words: pieces.encode(words, num_threads=1))
 
 
 def sequences(words: Words, ends: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,10 +196,10 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, sample_r
                          "base_score", "score")
 
 
-_SUBWORDS: dict[str, WordIds] = {}
+_SUBWORDS: dict[str, CompactWordIds] = {}
 
 
-def subwords_once(model_file: str) -> WordIds:
+def subwords_once(model_file: str) -> CompactWordIds:
     """The subwords of this worker process, which remembers words from one block to the next."""
     if model_file not in _SUBWORDS:
         _SUBWORDS[model_file] = subwords(model_file)
