@@ -104,7 +104,11 @@ def write_call_tables(lines: DataFrame, rows_path: str, rejects_path: str) -> No
 
     Lines are parsed once for each table: parsing costs less than keeping all lines in the executors' memory.
     """
-    found = classify_call_lines(lines)
+    write_classified(classify_call_lines(lines), rows_path, rejects_path)
+
+
+def write_classified(found: DataFrame, rows_path: str, rejects_path: str) -> None:
+    """Write the two tables of ``write_call_tables`` from lines that ``classify_call_lines`` has parsed."""
     typed_calls(found).select("line_id", "file_name", *[n for n, _ in CALL_FIELDS]).write.parquet(rows_path)
     found.where(F.col("status") == "rejected").select("line_id", "file_name", "value").write.parquet(rejects_path)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_running_total
 from quarry.session import saved
-from quarry.sources.bank import CALL_FIELDS, write_call_tables
+from quarry.sources.bank import CALL_FIELDS, classify_call_lines, write_classified
 
 TARGET_SCHEMA = "line_id bigint, file_name string, " + ", ".join(f"{n} {t}" for n, t in CALL_FIELDS)
 REJECT_SCHEMA = "line_id bigint, file_name string, value string"
@@ -53,10 +53,17 @@ class IncrementalCallLoader:
         return placed.select("file_name", F.floor(F.col("total_before") / lines_per_batch).alias("batch"))
 
     def load_batch(self, lines: DataFrame, files: DataFrame) -> None:
-        """Write ``lines``, those of ``files`` (file_name), as one batch, then commit it."""
+        """Write ``lines``, those of ``files`` (file_name), as one batch, then commit it.
+
+        The lines are dealt evenly to all cores and parsed once; a batch is small enough to be kept for both tables.
+        """
         name = uuid.uuid4().hex
         folder = f"{self.state}/batches/{name}"
-        write_call_tables(lines, f"{folder}/rows", f"{folder}/rejects")
+        found = classify_call_lines(lines.repartition(self.spark.sparkContext.defaultParallelism)).persist()
+        try:
+            write_classified(found, f"{folder}/rows", f"{folder}/rejects")
+        finally:
+            found.unpersist()
         files.select("file_name").write.parquet(f"{folder}/files")
         self.commit(name)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobs import job
 from oracle import duck
+from quarry.sources import incremental
 from quarry.sources.arff import arff_cells
 from quarry.sources.incremental import IncrementalCallLoader
 from quarry.sources.sinks import write_key_value, write_sorted_lines
@@ -78,6 +79,19 @@ def test_incremental_load_resumes_without_loss_or_duplicates(spark, data_root, s
     assert len(rejected) == len(set(rejected)) > 0
 
 
+def test_a_batch_is_spread_over_all_cores_and_parsed_once(spark, data_root, scratch, monkeypatch):
+    seen, write = [], incremental.write_classified
+
+    def watched(found, *paths):
+        seen.append((found.storageLevel.useMemory, found.rdd.getNumPartitions()))
+        write(found, *paths)
+
+    monkeypatch.setattr(incremental, "write_classified", watched)
+    lines = spark.read.parquet(os.path.join(_folder(data_root), "bank_lines.parquet"))
+    IncrementalCallLoader(spark, os.path.join(scratch, "state")).run(lines)
+    assert seen == [(True, spark.sparkContext.defaultParallelism)]
+
+
 def test_ingest_writes_typed_rows_and_a_three_column_quarantine(spark, data_root, scratch):
     out = os.path.join(scratch, "ingest")
     rows = job("bank_lines_ingest")(spark, _folder(data_root), out=out)
