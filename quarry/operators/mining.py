@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.features import rounded_min_count
-from quarry.session import saved, shared_dir
+from quarry.session import partitions_for, saved, shared_dir
 
 RULE_COLUMNS = ["antecedent", "consequent", "a", "b", "ab", "confidence", "lift",
                 "leverage", "conviction"]
+#: Baskets in one partition for FP-growth, about, and equal ones that stay together.
+TASK_BASKETS, PACK = 250_000, 1000
 
 
 def weighted(baskets: DataFrame, *cols) -> DataFrame:
@@ -163,6 +165,18 @@ def chunk_pruned_counts(cells: DataFrame, min_count: int, chunk: Column, chunks:
             .select("items", F.size("items").cast("int").alias("size"), "n_lower"))
 
 
+def dealt_baskets(distinct: DataFrame, total: int, items_col: str = "items") -> DataFrame:
+    """The ``total`` baskets that ``weighted`` collapsed, one row each, in partitions of bounded size.
+
+    Copies are dealt in small packs, so a basket that most rows hold is spread like all others.
+    """
+    tasks = partitions_for(distinct.sparkSession, total, TASK_BASKETS)
+    packs = distinct.select(items_col, "_w", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_w") - 1, F.lit(PACK).cast("long"))).alias("_at"))
+    size = F.least(F.col("_w") - F.col("_at"), F.lit(PACK)).cast("int")
+    return (packs.select(items_col, size.alias("_size")).repartition(tasks)
+            .select(F.explode(F.array_repeat(items_col, F.col("_size"))).alias(items_col)))
+
+
 def frequent_itemsets(baskets: DataFrame, min_count: int, items_col: str = "items",
                       partitions: int | None = None) -> DataFrame:
     """Every itemset held by at least ``min_count`` baskets: ``items, size, n``.
@@ -170,18 +184,19 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, items_col: str = "item
     Uses MLlib's FP-growth. It keeps itemsets whose count reaches
     ``ceil(min_support * N)``, so the support passed is ``(min_count - 0.5) / N``,
     which admits exactly the counts >= ``min_count``. Items are sorted.
+    FP-growth keeps each partition of its baskets in memory, so they are dealt to more partitions as they grow in number.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    data = baskets.select(F.array_distinct(F.col(items_col)).alias("items"))
-    n = data.count()
+    distinct = saved(weighted(baskets.select(F.array_distinct(F.col(items_col)).alias("items")), "items"), "distinct_baskets")
+    n = distinct.agg(F.sum("_w")).first()[0] or 0
     if n == 0 or min_count > n:
         return baskets.sparkSession.createDataFrame([], "items array<string>, size int, n bigint")
     support = max(min_count - 0.5, 0.0) / n
     fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0)
     if partitions:
         fp = fp.setNumPartitions(partitions)
-    model = fp.fit(data)
+    model = fp.fit(dealt_baskets(distinct, n))
     sets = model.freqItemsets
     return sets.select(F.array_sort("items").alias("items"),
                        F.size("items").cast("int").alias("size"),

@@ -91,6 +91,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def partitions_for(spark: SparkSession, rows: int, each: int) -> int:
+    """Partitions for ``rows`` rows with about ``each`` in one at most, and one per core at least."""
+    return max(spark.sparkContext.defaultParallelism, rows // each + 1)
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to a new run folder and read back, so that later steps read only the columns they use."""
     path = run_dir(df.sparkSession, job)

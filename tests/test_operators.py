@@ -266,3 +266,15 @@ def test_initial_letter_counts_match_brute_force(spark, skip):
     got = {r["letter"]: r["n"] for r in initial_letter_counts(df, skip_last=skip).collect()}
     got_doc = {(r["doc"], r["letter"]): r["n"] for r in initial_letter_counts(df, skip_last=skip, by=["doc"]).collect()}
     assert got == want and got_doc == want_doc
+
+
+def test_equal_baskets_are_dealt_to_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(m, "TASK_BASKETS", 100)
+    monkeypatch.setattr(m, "PACK", 10)
+    baskets = spark.range(1000).select(F.when(F.col("id") < 900, F.array(F.lit("a=1"), F.lit("b=1"))).otherwise(F.array(F.lit("a=1"))).alias("items"))
+    dealt = m.dealt_baskets(m.weighted(baskets, "items"), 1000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 8 and max(sizes) <= 200
+    assert {tuple(r["items"]): r["count"] for r in dealt.groupBy("items").count().collect()} == {("a=1", "b=1"): 900, ("a=1",): 100}
+    got = {tuple(r["items"]): r["n"] for r in m.frequent_itemsets(baskets, 900).collect()}
+    assert got == {("a=1",): 1000, ("b=1",): 900, ("a=1", "b=1"): 900}
