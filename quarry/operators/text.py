@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.evaluation import with_columns_once
-from quarry.functions.text import drop_last, initials_text, normalize_text, word_initials, words
+from quarry.functions.text import drop_last, initials_text, normalize_text, word_initials
 from quarry.operators.joins import join_lookup
-from quarry.session import saved
+from quarry.session import partitions_for, saved
+
+#: Lines whose words one task counts, and scored words that it ranks, about.
+TASK_LINES, TASK_WORDS = 250_000, 2_000_000
+#: Lines of one document that are counted together.
+STRETCH = 1000
 
 
 def line_initials(lines: DataFrame, value_col: str = "value", skip_last: int = 5,
@@ -62,21 +67,28 @@ def initial_letter_counts(lines: DataFrame, value_col: str = "value", skip_last:
 
 def word_counts(lines: DataFrame, by: list[str], value_col: str = "value") -> DataFrame:
     """(by, word, n): how often each word of the normalised lines occurs per ``by``."""
-    found = lines.select(*by, F.explode(words(normalize_text(value_col))).alias("word"))
+    # the outer form keeps Spark from adding a filter that normalises every line again
+    found = lines.select(*by, F.explode_outer(F.split(normalize_text(value_col), " ")).alias("word")).where("word != ''")
     return found.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
+def dealt_lines(lines: DataFrame, doc: str = "doc_id", line_no: str = "line_no") -> DataFrame:
+    """Lines in partitions of bounded size, a document's neighbouring lines together, so that counting their words takes bounded memory."""
+    return lines.repartition(partitions_for(lines.sparkSession, lines.count(), TASK_LINES), doc, F.floor(F.col(line_no) / STRETCH))
+
+
 def key_terms(counts: DataFrame, doc: str = "doc_id", top: int = 10) -> DataFrame:
     """(doc, rank, word, n, n_docs, score): the words of ``word_counts`` that best tell each document apart.
 
     The score is the word's count times the logarithm of how rare documents with
     it are. Words that every document holds score 0 and are left out before the
-    join. Each task ranks its own rows first, so only a document's best words of each task are shuffled.
+    join. Whole documents are dealt to more tasks as the words grow in number, so that each sorts a bounded part.
     """
     counts = saved(counts, "word_counts")
-    n_all = counts.agg(F.count_distinct(doc)).first()[0]
+    n_all, rows = counts.agg(F.count_distinct(doc), F.count("*")).first()
     spread = counts.groupBy("word").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") < n_all)
     score = F.round(F.col("n") * F.log(F.lit(n_all) / F.col("n_docs")), 6)
     scored = join_lookup(counts, spread, "word").withColumn("score", score).where("score > 0")
+    scored = scored.repartition(partitions_for(counts.sparkSession, rows, TASK_WORDS), doc)
     rank = F.row_number().over(Window.partitionBy(doc).orderBy(F.desc("score"), "word"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= top).select(doc, "rank", "word", "n", "n_docs", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import normalize_text
-from quarry.operators.text import initial_letter_counts, key_terms, word_counts
+from quarry.operators.text import dealt_lines, initial_letter_counts, key_terms, word_counts
 from quarry.plans._io import output, table
 from quarry.session import checkpointed
 from quarry.sources.sinks import write_sorted_lines
@@ -57,4 +57,4 @@ def corpus_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_key_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The ten words that best tell each document apart from the rest of the corpus."""
-    return key_terms(word_counts(table(spark, folder, "corpus_lines"), ["doc_id"]))
+    return key_terms(word_counts(dealt_lines(table(spark, folder, "corpus_lines")), ["doc_id"]))

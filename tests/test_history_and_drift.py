@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import text
 from quarry.operators.drift import mix_drift
 from quarry.operators.history import as_of, dated_versions
 from quarry.operators.records import failure_risk
@@ -90,3 +91,15 @@ def test_word_counts_equal_plain_counting(spark):
     got = word_counts(spark.createDataFrame(list(texts.items()), "doc_id int, value string"), ["doc_id"]).collect()
     want = Counter((k, w.replace("-", "").lower()) for k, text in texts.items() for w in text.split())
     assert {(r.doc_id, r.word): r.n for r in got} == want
+
+
+def test_key_terms_count_and_rank_words_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(text, "TASK_LINES", 20)
+    monkeypatch.setattr(text, "STRETCH", 5)
+    rows = [(d, n, f"common own{chr(97 + d)} part{chr(97 + n % 7)}") for d in range(4) for n in range(100)]
+    lines = spark.createDataFrame(rows, "doc_id int, line_no int, value string")
+    dealt = text.dealt_lines(lines)
+    assert dealt.rdd.getNumPartitions() == 400 // 20 + 1
+    assert max(dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 100    # no task holds a whole document
+    got = key_terms(word_counts(dealt, ["doc_id"])).collect()
+    assert sorted((r["doc_id"], r["word"], r["n"], r["n_docs"]) for r in got) == [(d, f"own{chr(97 + d)}", 100, 1) for d in range(4)]
