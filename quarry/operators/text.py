@@ -67,8 +67,7 @@ def initial_letter_counts(lines: DataFrame, value_col: str = "value", skip_last:
 
 def word_counts(lines: DataFrame, by: list[str], value_col: str = "value") -> DataFrame:
     """(by, word, n): how often each word of the normalised lines occurs per ``by``."""
-    # the outer form keeps Spark from adding a filter that normalises every line again
-    found = lines.select(*by, F.explode_outer(F.split(normalize_text(value_col), " ")).alias("word")).where("word != ''")
+    found = lines.select(*by, F.explode(F.split(normalize_text(value_col), " ")).alias("word")).where("word != ''")
     return found.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
