@@ -23,12 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.word_ids import WordIds
+from quarry.llm.word_ids import CompactWordIds
 from quarry.llm.words import column_of, steps
 from quarry.session import checkpointed
 
 #: Characters from which a text is cut into chunks, and characters of a chunk.
 GIANT, CHUNK = 1 << 15, 1 << 14
+#: Bytes of text that a task cuts into Python strings at once; these take many times the memory of the text.
+STEP = 1 << 20
 #: A place that no piece crosses: around a line break, before spaces, and between a Latin letter and a mark.
 FIXED = re.compile(r"(?<=\n)|(?=\n)|(?<=[^ ])(?= )|(?<=[A-Za-zÀ-ɏ])(?=[.,!*%$&#|])")
 #: Units of a text, each from one such place to a later one.
@@ -67,7 +69,7 @@ class Pieces:
         self.table = {p[:n]: None for p in self.ids for n in range(1, len(p))} | self.scores
         text = {i: p.encode() for p, i in self.ids.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
         self.text = pa.array([text.get(i, b"") for i in ids], pa.binary())
-        self.words = WordIds(lambda units: [self._unit(u) for u in units])
+        self.words = CompactWordIds(lambda units: [self._unit(u) for u in units])
 
     def _steps(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
         """For each place, counted from ``start``: its best score from there, and where its last piece starts.
@@ -154,11 +156,17 @@ class Pieces:
 
     def trace(self, text: str, start: int, end: int, enter: int, leave: int) -> list[int]:
         """Ids of the best path between two states."""
-        fixed = self.borders(text, start, end)
-        if not fixed:
-            return self.path(text, start + enter, end, leave)
-        _, middle = self._of_units(UNITS.findall(text[fixed[0]:fixed[1]]))
-        return self.path(text, start + enter, fixed[0], 0) + middle.tolist() + self.path(text, fixed[1], end, leave)
+        return self.traces([(text, start, end, enter, leave)])[0]
+
+    def traces(self, chunks: list[tuple[str, int, int, int, int]]) -> list[list[int]]:
+        """Ids of the best path through each (text, start, end, enter, leave) between its two states."""
+        fixed = [self.borders(*c[:3]) for c in chunks]
+        units = [UNITS.findall(c[0][f[0]:f[1]]) if f else [] for c, f in zip(chunks, fixed)]
+        ends, ids = self._of_units([u for us in units for u in us])
+        cuts = ends[np.cumsum([0] + [len(us) for us in units])]
+        return [self.path(text, start + enter, f[0], 0) + ids[a:b].tolist() + self.path(text, f[1], end, leave) if f
+                else self.path(text, start + enter, end, leave)
+                for (text, start, end, enter, leave), f, a, b in zip(chunks, fixed, cuts, cuts[1:])]
 
 
 _PIECES: dict[str, Pieces] = {}
@@ -202,7 +210,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     """
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_once(model_file)
-        for batch in steps(batches, "text", 4 << 20):
+        for batch in steps(batches, "text", STEP):
             texts = column_of(batch, "text")
             bounds, ids = pieces.encode(texts.to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(bounds, ids), pc.equal(pieces.decode(bounds, ids), texts)],
@@ -215,11 +223,23 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     return done.unionByName(_encode_giants(rows.where(F.length("text") >= giant), model_file, chunk)).withColumnRenamed("id", id_col)
 
 
+def traced_chunks(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of each chunk (row, id, part, size, text, enter, leave) of a text between its two states."""
+    for batch in steps(batches, "text", STEP):
+        rows, same = batch.to_pylist(), []
+        found = pieces.traces([(r["text"], 1, 1 + r["size"], r["enter"], r["leave"]) for r in rows])
+        for r, ids in zip(rows, found):
+            back = pieces.decode(np.array([0, len(ids) + 1]), np.array([pieces.ids[" "], *ids]))[0].as_py()
+            same.append(back == r["text"][1 + r["enter"]:1 + r["size"] + r["leave"]])
+        yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], batch["part"], pa.array(found, pa.list_(pa.int32())),
+                                          pa.array(same, pa.bool_())], ["row", "id", "part", "ids", "restored"])
+
+
 def _encode_giants(rows: DataFrame, model_file: str, chunk: int) -> DataFrame:
     """``encode_pieces`` for texts of several chunks."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest = pieces_once(model_file).longest
-        for batch in batches:
+        for batch in steps(batches, "text", STEP):
             for row in batch.to_pylist():
                 text, starts = "\n " + row["text"], range(1, len(row["text"]) + 2, chunk)
                 yield pa.RecordBatch.from_pylist([
@@ -228,7 +248,7 @@ def _encode_giants(rows: DataFrame, model_file: str, chunk: int) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_once(model_file)
-        for batch in batches:
+        for batch in steps(batches, "text", STEP):
             found = [pieces.transfer(t, 1, 1 + n).tobytes() for t, n in zip(batch["text"].to_pylist(), batch["size"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["row"], batch["part"], pa.array(found, pa.binary())], ["row", "part", "matrix"])
 
@@ -239,16 +259,7 @@ def _encode_giants(rows: DataFrame, model_file: str, chunk: int) -> DataFrame:
         return pa.table({"row": table["row"], "part": table["part"], "enter": states[:-1], "leave": states[1:]})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_once(model_file)
-        for batch in batches:
-            found, same = [], []
-            for r in batch.to_pylist():
-                ids = pieces.trace(r["text"], 1, 1 + r["size"], r["enter"], r["leave"])
-                back = pieces.decode(np.array([0, len(ids) + 1]), np.array([pieces.ids[" "], *ids]))[0].as_py()
-                found.append(ids)
-                same.append(back == r["text"][1 + r["enter"]:1 + r["size"] + r["leave"]])
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["id"], batch["part"], pa.array(found, pa.list_(pa.int32())),
-                                              pa.array(same, pa.bool_())], ["row", "id", "part", "ids", "restored"])
+        yield from traced_chunks(pieces_once(model_file), batches)
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     kind = rows.schema["id"].dataType.simpleString()

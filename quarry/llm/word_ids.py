@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -15,41 +14,11 @@ from quarry.llm.words import spans
 REMEMBERED, REMEMBERED_BYTES = 600_000, 16 << 20
 
 
-class WordIds:
-    """Turns words into token ids and asks the tokenizer once per distinct word."""
-
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
-        self.forget()
-
-    def forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.starts, self.lengths, self.flat = array("q"), array("q"), array("I")
-
-    def learn(self, vocabulary: pa.Array) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-        """A function from codes into ``vocabulary`` to ids: word i has ids[bounds[i]:bounds[i + 1]]."""
-        if len(self.rows) > REMEMBERED:
-            self.forget()
-        words = vocabulary.to_pylist()
-        new = [w for w in words if w not in self.rows]
-        for word, found in zip(new, self.encode(new) if new else []):
-            self.rows[word] = len(self.lengths)
-            self.starts.append(len(self.flat))
-            self.lengths.append(len(found))
-            self.flat.extend(found)
-        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
-        starts, lengths = np.array(self.starts, np.int64)[at], np.array(self.lengths, np.int64)[at]
-        flat = np.array(self.flat, np.uint32)
-
-        def ids(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            counts = lengths[codes]
-            return np.concatenate([[0], np.cumsum(counts)]), flat[spans(starts[codes], counts)]
-
-        return ids
-
-
 class CompactWordIds:
-    """``WordIds`` in a fraction of the memory, for steps of many words: each step builds a look-up table of all remembered words."""
+    """Turns words into token ids and asks the tokenizer once per distinct word.
+
+    Made for steps of many words: each step builds a look-up table of all remembered words, which take little memory in between.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode

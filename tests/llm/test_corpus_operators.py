@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -201,6 +202,20 @@ def test_giant_texts_encode_like_short_ones(docs, empty):
     assert piece_scan.encode_pieces(empty, file).count() == 0
 
 
+def test_piece_encoding_holds_little_at_once():
+    pieces = piece_scan.Pieces(tokenizer("piece_bpe_32k.model"))
+    tracemalloc.start()
+    pieces.encode([" ".join(f"w{i}" for i in range(k, k + 5000)) for k in range(0, 50_000, 5000)])
+    remembered = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert remembered < 50 * 50_000  # bytes for 50,000 words
+    chunk = "\n" + "some words " * 1500
+    rows = [{"row": 1, "id": 1, "part": i, "size": len(chunk) - 1, "text": chunk, "enter": 0, "leave": 0} for i in range(200)]
+    found = list(piece_scan.traced_chunks(pieces, iter([pa.RecordBatch.from_pylist(rows)])))
+    assert sum(b.num_rows for b in found) == 200 and max(b.num_rows for b in found) * len(chunk) < 2 * piece_scan.STEP
+    assert all(b["restored"].to_pylist() == [True] * b.num_rows for b in found)
+
+
 def test_items_are_found_with_other_numbers_and_names(spark):
     item = "A train leaves for Boston with 40 people and after 3 hours it meets Anna who counts 40 bags for Boston today"
     other = item.replace("Boston", "Denver").replace("40", "75").replace("Anna", "Maria")
