@@ -80,9 +80,9 @@ def log_probabilities(model: AttentionModel, inputs: np.ndarray, targets: np.nda
         now = ids[:, CONTEXT:]
         weight = take(model.query, now) @ np.ascontiguousarray(take(model.key, ids).transpose(0, 2, 1))
         weight += mask
-        np.exp(np.minimum(weight, 60, out=weight), out=weight)
+        np.exp(_at_most_60(weight), out=weight)
         hidden = weight @ take(model.value, ids)
-        hidden /= weight @ ones
+        hidden *= 1 / (weight @ ones)
         hidden += take(model.own, now)
         hidden = np.tanh(hidden, out=hidden).reshape(-1, HIDDEN)
         at = (start[part][:, None] + steps).ravel()
@@ -224,7 +224,8 @@ def _gradient(p: dict, w: np.ndarray, goal: np.ndarray, real: np.ndarray, share:
               room: dict) -> dict:
     """Gradient of the mean loss of one batch of windows ``w`` towards the ids ``goal``; ``others`` is G of the rows outside ``p``.
 
-    The tables of ids get theirs in the arrays of ``room``, whose contents are lost. A few windows are worked on at a time, so that their arrays stay in the
+    The tables of ids get theirs in the arrays of ``room``, whose contents are lost. Each id goes through the layers once a batch,
+    there and back, however often it occurs. A few windows are worked on at a time, so that their arrays stay in the
     processor's cache. Padding needs no mask here: it ends a window, where no real token looks.
     """
     o, flat = p["o"], lambda m: m.reshape(-1, m.shape[-1])
@@ -235,26 +236,33 @@ def _gradient(p: dict, w: np.ndarray, goal: np.ndarray, real: np.ndarray, share:
     w, goal = w.ravel(), goal.ravel()
     for table in room.values():
         table.fill(0)
-    by_layer, by_gap, spread_out, bias = np.zeros_like(layers), np.zeros_like(mask), np.zeros_like(gram), np.zeros_like(p["h"])
+    met = np.flatnonzero(np.bincount(w))
+    place = np.zeros(len(o), np.int64)
+    place[met] = np.arange(len(met))
+    w, rows = place[w], p["e"][met]
+    passed = rows @ layers
+    passed[:, x] += p["h"]
+    returned, by_gap, spread_out = np.zeros_like(passed), np.zeros_like(mask), np.zeros_like(gram)
+    into, onto = _pairs(returned), _pairs(o)
     for start in range(0, len(w), TAUGHT * WIDTH):
         at = slice(start, start + TAUGHT * WIDTH)
-        rows = np.take(p["e"], w[at], axis=0)
-        seen = (rows @ layers).reshape(-1, WIDTH, LAYERS[-1])
+        seen = np.take(passed, w[at], axis=0).reshape(-1, WIDTH, LAYERS[-1])
         a = seen[:, :, q] @ seen[:, :, k].transpose(0, 2, 1)
         a += mask
-        np.exp(np.minimum(a, 60, out=a), out=a)
-        a /= a @ ones
-        h = flat(a @ seen[:, :, v])
-        h += flat(seen[:, :, x])
-        h += p["h"]
+        np.exp(_at_most_60(a), out=a)
+        scale = 1 / (a @ ones)
+        mean = a @ seen[:, :, v]
+        mean *= scale
+        h = flat(mean + seen[:, :, x])
         np.tanh(h, out=h)
         out = np.take(o, goal[at], axis=0)
         chosen = np.einsum("ij,ij->i", h, out)[:, None]
         spread = h @ gram
         pull = part[at] * 2 * chosen / (chosen * chosen + share[goal[at], None] + np.float32(1e-12))
         push = part[at] * 2 / (np.einsum("ij,ij->i", spread, h)[:, None] + 1)
-        spread_out += h.T @ (push * h)
-        _add_by(room["o"], goal[at], h * -pull)
+        by_window = h.reshape(mean.shape)
+        spread_out += (by_window.transpose(0, 2, 1) @ (push * h).reshape(mean.shape)).sum(axis=0)
+        _add_at(room["o"], np.take(onto, goal[at], axis=0), h * -pull)
         spread *= push
         out *= pull
         spread -= out
@@ -262,24 +270,34 @@ def _gradient(p: dict, w: np.ndarray, goal: np.ndarray, real: np.ndarray, share:
         spread *= np.subtract(1, h, out=h)
         dz, back = spread.reshape(-1, WIDTH, HIDDEN), np.empty_like(seen)
         back[:, :, x] = dz
+        dz *= scale
         np.matmul(a.transpose(0, 2, 1), dz, out=back[:, :, v])
         da = dz @ seen[:, :, v].transpose(0, 2, 1)
-        da -= np.einsum("ijk,ijk->ij", da, a)[:, :, None]
+        da -= np.einsum("ijk,ijk->ij", dz, mean)[:, :, None]
         da *= a
         np.matmul(da, seen[:, :, k], out=back[:, :, q])
         np.matmul(da.transpose(0, 2, 1), seen[:, :, q], out=back[:, :, k])
-        _add_by(room["e"], w[at], flat(back) @ layers.T)
-        by_layer += rows.T @ flat(back)
+        _add_at(returned, np.take(into, w[at], axis=0), back)
         by_gap += da.sum(axis=0)
-        bias += spread.sum(axis=0)
+    room["e"][met] = returned @ layers.T
+    by_layer = rows.T @ returned
     for start in range(0, len(o), STRIP):
         room["o"][start:start + STRIP] += o[start:start + STRIP] @ spread_out
     gap = np.clip(np.arange(WIDTH)[:, None] - np.arange(WIDTH), 0, WIDTH - 1)
-    return {**room, "h": bias, "d": np.bincount(gap.ravel(), by_gap.ravel(), WIDTH).astype(np.float32),
+    return {**room, "h": returned[:, x].sum(axis=0), "d": np.bincount(gap.ravel(), by_gap.ravel(), WIDTH).astype(np.float32),
             **{name: by_layer[:, s].copy() for name, s in zip("qkvx", (q, k, v, x))}}
 
 
-def _add_by(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add each of ``values`` to its row of ``table``."""
-    width = table.shape[1]
-    np.add.at(table.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+def _at_most_60(scores: np.ndarray) -> np.ndarray:
+    """The scores cut at 60 in place, where their powers of e still have room in single precision."""
+    return np.minimum(scores, 60, out=scores) if scores.max() > 60 else scores
+
+
+def _pairs(table: np.ndarray) -> np.ndarray:
+    """The numbers of each row's pairs of neighbours in a table."""
+    return np.arange(table.size // 2).reshape(len(table), -1)
+
+
+def _add_at(table: np.ndarray, pairs: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to those pairs of ``table``: as complex numbers, which takes half as many steps."""
+    np.add.at(table.view(np.complex64).reshape(-1), pairs.ravel(), values.view(np.complex64).ravel())

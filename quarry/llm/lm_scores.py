@@ -115,9 +115,10 @@ def _read_move(move: bytes, met: bytes) -> tuple[np.ndarray, np.ndarray]:
 def word_marks(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """64-bit hashes of the words, and the order and limits of their buckets."""
     digest = xxhash.xxh3_64_intdigest
-    marks = np.fromiter(map(digest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
+    marks = np.fromiter(map(digest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64, len(vocabulary))
     bucket = (marks % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((marks, bucket))
+    order = np.argsort(marks)
+    order = order[np.argsort(bucket[order], kind="stable")]
     return marks, order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,12 @@ class CompactWordIds:
         at = pc.fill_null(at, 0).to_numpy().astype(np.int64)
         if new.any():
             words = vocabulary.filter(pa.array(new))
-            found = self.encode(words.to_pylist())
+            found = self.encode(words.to_numpy(zero_copy_only=False).tolist())
             at[new] = len(self.words) + np.arange(len(found))
             ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
             self.words = pa.concat_arrays([self.words, words])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + ends])
-            self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.uint32, int(ends[-1]))])
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]))])
         starts, lengths, flat = self.bounds[at], np.diff(self.bounds)[at], self.flat
 
         def ids(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -63,3 +63,21 @@ def test_gradient_equals_small_differences_of_the_loss(made):
         step = 1e-4 * way
         slope = (loss({**p, name: p[name] + step}) - loss({**p, name: p[name] - step})) / 2e-4
         assert float((grad[name] * way).sum()) == pytest.approx(slope, rel=1e-2, abs=1e-4), name
+
+
+def test_repeated_ids_pass_the_layers_once_a_batch(made):
+    _, p, _, share = made
+    multiplied = []
+
+    class Watched(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            plain = [np.asarray(v) for v in inputs]
+            if ufunc is np.matmul:
+                multiplied.append(max(map(len, plain)))
+            return getattr(ufunc, method)(*plain, **options)
+
+    some = single(p)
+    rows = np.resize([1, 2, 3], (lm.TAUGHT, lm.WIDTH))
+    room = {k: np.empty_like(some[k]) for k in "eo"}
+    lm._gradient({**some, "e": some["e"].view(Watched)}, rows, rows, rows > 0, share, np.zeros((lm.HIDDEN, lm.HIDDEN), np.float32), room)
+    assert multiplied and max(multiplied) <= lm.EMBED  # the layers' own rows; the batch has 1536 places
